@@ -28,7 +28,7 @@ def clean_measures(df):
 def report_cell(c: Column | str) -> Column:
     """A report cell as a number: trimmed plain decimal text, else null."""
     col = F.col(c) if isinstance(c, str) else c
-    text = F.trim(col)
+    text = F.regexp_replace(col, r"^\s+|\s+$", "")
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import stations as st
+from milpa.operators.tables import append_new_rows
+from milpa.schemas import STATIONS
+from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 
 
@@ -177,3 +180,25 @@ newest AS (
   FROM clean GROUP BY station_id)
 SELECT station_id, n.t AS last_temp, n.w AS last_wind_speed, n.p AS last_precip, date_time
 FROM newest"""
+
+
+def load_stations_into(spark: SparkSession, entries: DataFrame, table_path: str,
+                       rejects_path: str) -> DataFrame:
+    """Load station-list entries into the station table at ``table_path``.
+
+    Entries failing the not-null or 256-character checks, and later entries of
+    an already kept station_id, go to ``rejects_path`` with their reason. Only
+    station ids the table lacks are appended, so a second load adds nothing.
+    Returns the station table after the load.
+    """
+    st.rejected_station_entries(entries).write.mode("append").parquet(rejects_path)
+    append_new_rows(spark, st.station_table(entries), table_path, ["station_id"], ["station_id"],
+                    schema=STATIONS)
+    return spark.read.schema(STATIONS).parquet(table_path)
+
+
+def load_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the station table from empty in a fresh folder and return it."""
+    work = new_work_dir(spark, "stations")
+    return load_stations_into(spark, read_table(spark, folder, "weather_stations"),
+                              f"{work}/stations", f"{work}/rejected_stations")

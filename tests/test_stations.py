@@ -105,3 +105,20 @@ def test_station_load_rules(spark):
     rejected = {r.entry_no: r.reason for r in st.rejected_station_entries(entries).collect()}
     assert rejected == {2: "duplicate_id", 3: "too_long", 5: "null_field"}
     assert st.station_lookup(st.station_table(entries), 12345).count() == 0
+
+
+def test_load_twice_changes_nothing(spark, sf_mid, scratch):
+    from milpa.sources.tables import read_table
+    entries = read_table(spark, sf_mid, "weather_stations")
+    first = jobs.load_stations_into(spark, entries, f"{scratch}/t", f"{scratch}/r1")
+    before = sorted(first.collect())
+    again = jobs.load_stations_into(spark, entries, f"{scratch}/t", f"{scratch}/r2")
+    assert sorted(again.collect()) == before
+    assert len(before) == len({r.station_id for r in before})
+    kept = spark.read.parquet(f"{scratch}/r1").count()
+    assert kept + len(before) == entries.count()
+
+
+def test_load_station_catalog_job(spark, sf_mid):
+    from conftest import assert_same_rows
+    assert_same_rows(jobs.load_station_catalog(spark, sf_mid), sf_mid, jobs.STATION_LOOKUP_SQL)
