@@ -91,7 +91,7 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, bytearray):
         return bytes(v)
     try:
@@ -110,11 +110,7 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    frame = con.execute(sql).df()
-    out = []
-    for rec in frame.itertuples(index=False):
-        out.append(tuple(_norm_value(x) for x in rec))
-    return out
+    return [tuple(_norm_value(x) for x in rec) for rec in con.execute(sql).fetchall()]
 
 
 def _key(row):
