@@ -98,26 +98,35 @@ def parse_report_time(text: Column | str, zone: str = REPORT_TIME_ZONE) -> Colum
 _LIVE_FECHA = r"^(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 
 
-def infer_year(fecha: Column | str, received_at: Column | str, zone: str = "UTC") -> Column:
-    """Live-feed 'dd-mm hh:mm' (day first, no year) as an instant, or null.
+def fecha_parts(fecha: Column | str) -> Column:
+    """[day, month, hour, minute] of a live-feed 'dd-mm hh:mm' text, or null."""
+    f = _col(fecha)
+    return F.when(f.rlike(_LIVE_FECHA), F.split(f, "[- :]").cast("array<int>"))
+
+
+def infer_year(parts: Column | str, received_at: Column | str) -> Column:
+    """Instant of ``fecha_parts`` in UTC, with the year inferred from ``received_at``.
 
     The year is that of ``received_at`` (UTC); if the result would be later
     than ``received_at`` it is the year before. A day missing from a year
-    tried (29 February) gives null, as does any other text.
+    tried (29 February) gives null, as do null parts.
     """
-    f = _col(fecha)
+    p = _col(parts)
     rec = _col(received_at)
     year = F.year(utc_date(rec))
 
     def at(y: Column) -> Column:
-        return F.try_make_timestamp(
-            y, _part(f, _LIVE_FECHA, 2), _part(f, _LIVE_FECHA, 1),
-            _part(f, _LIVE_FECHA, 3), _part(f, _LIVE_FECHA, 4), F.lit(0), F.lit(zone))
+        return _ntz_as_utc(F.try_make_timestamp_ntz(y, p[1], p[0], p[2], p[3], F.lit(0)))
 
     this_year = at(year)
-    last_year = at(year - 1)
-    return F.when(f.rlike(_LIVE_FECHA),
-                  F.when(this_year > rec, last_year).otherwise(this_year))
+    return F.when(this_year > rec, at(year - 1)).otherwise(this_year)
+
+
+def _ntz_as_utc(ntz: Column) -> Column:
+    """A wall-clock timestamp_ntz read as UTC, independent of the session zone."""
+    days = F.unix_date(F.to_date(ntz))
+    micros_in_day = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long") * 1_000_000
+    return F.timestamp_micros(days.cast("long") * 86_400_000_000 + micros_in_day)
 
 
 MAX_REQUEST_DAYS = 12
