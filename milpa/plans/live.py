@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import live
 from milpa.plans.stations import station_table
-from milpa.sources.tables import read_table
+from milpa.session import new_work_dir
+from milpa.sources.tables import read_table, table_path
+from milpa.streaming import live as streaming
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +31,41 @@ def ingest_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """Batch form of the live ingest over the whole landed message table."""
     return live.ingest_batch(_messages(spark, folder), station_table(spark, folder),
                              read_table(spark, folder, "station_registers"))
+
+
+_RUNS: dict[tuple[str, str], str] = {}
+
+
+def run_live_ingest(spark: SparkSession, folder: str) -> str:
+    """Run the streaming ingest over the landed messages once per session; return its output folder.
+
+    The stream reads the landed message table as a file source with an
+    ``availableNow`` trigger, keeps its checkpoint and outputs in a fresh
+    folder under the checkpoint root, and stops when all landed files are
+    processed.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _RUNS:
+        work = new_work_dir(spark, "live")
+        query = streaming.start_ingest(
+            spark, folder, station_table(spark, folder),
+            read_table(spark, folder, "station_registers"), f"{work}/out", f"{work}/checkpoint",
+            glob=table_path("", "station_messages").lstrip("/"))
+        query.awaitTermination()
+        _RUNS[key] = f"{work}/out"
+    return _RUNS[key]
+
+
+def ingest_live_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Register rows the streaming ingest appends from the landed messages."""
+    return streaming.appended_rows(spark, run_live_ingest(spark, folder))
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the streaming ingest refuses, one row per seq with its reason."""
+    return streaming.rejected_rows(spark, run_live_ingest(spark, folder))
+
+
+def live_hourly_avg_temp(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly average temperature over the rows the streaming ingest appended."""
+    return streaming.hourly_avg_temp(spark, run_live_ingest(spark, folder))
