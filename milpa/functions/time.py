@@ -36,6 +36,11 @@ def time_bucket(width: str, ts: Column | str) -> Column:
     return F.timestamp_micros(micros - offset)
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """Midnight UTC at the start of a date, as an instant."""
+    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(86_400_000_000))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
@@ -49,7 +54,7 @@ def as_timestamp(value: str | dt.datetime | Column) -> Column:
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
         return F.lit(value)
-    return F.to_utc_timestamp(F.lit(value).cast("timestamp_ntz"), "UTC")
+    return _ntz_as_utc(F.lit(value).cast("timestamp_ntz"))
 
 
 def check_range(start, end) -> None:

@@ -28,7 +28,7 @@ from milpa.functions.images import (
     content_etag, download_name, image_key, key_date, key_parts, member_date,
     normalized_etag, storage_tier,
 )
-from milpa.functions.time import utc_date
+from milpa.functions.time import utc_date, utc_midnight
 from milpa.operators.joins import small_side
 from milpa.operators.tables import first_per_key
 
@@ -145,8 +145,8 @@ def new_images(archives: DataFrame, areas_df: DataFrame, area_products_df: DataF
 
 def index_rows(images: DataFrame) -> DataFrame:
     """Image-index rows for stored images: midnight UTC of the image date, quoted-free etag."""
-    midnight = F.to_utc_timestamp(F.col("image_date").cast("timestamp_ntz"), "UTC")
-    return images.select("product_id", "area_id", midnight.alias("date_time"), "image_etag")
+    return images.select("product_id", "area_id", utc_midnight("image_date").alias("date_time"),
+                         "image_etag")
 
 
 def list_images(store: DataFrame, area_name: str | None = None, product_name: str | None = None,
