@@ -214,6 +214,7 @@ def last_registers(registers: DataFrame) -> DataFrame:
 
 
 def latest_reading_time(registers: DataFrame) -> dt.datetime | None:
-    """The newest date_time in the table (one scalar)."""
-    return registers.agg(F.max("date_time")).first()[0]
+    """The newest date_time in the table (one scalar), as an aware UTC datetime."""
+    newest = registers.agg(F.max("date_time")).first()[0]
+    return None if newest is None else newest.astimezone(dt.timezone.utc)
 

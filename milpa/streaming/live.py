@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType, DoubleType, StringType, StructField, StructType, TimestampType,
+    BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from milpa.functions.time import time_bucket
@@ -45,7 +45,8 @@ PARSED = StructType([
     *[StructField(m, DoubleType(), True) for m in MEASURES],
 ])
 FRESH = StructType([*PARSED.fields, StructField("passed", BooleanType(), True)])
-MARK = StructType([StructField("last_time", TimestampType(), True)])
+# Per-station state: epoch microseconds of the newest reading time passed so far.
+MARK = StructType([StructField("last_time_us", LongType(), True)])
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -71,24 +72,22 @@ def _apply_mark(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     batch = batch[batch["status"] != "empty"].sort_values("seq", kind="stable")
     if batch.empty:
         return
-    mark = state.get[0] if state.exists else None
-    times = pd.to_datetime(batch["date_time"])
-    ns = times.astype("int64").to_numpy(copy=True)
-    valid = times.notna().to_numpy()
-    ns[~valid] = np.iinfo(np.int64).min
-    seed = np.iinfo(np.int64).min if mark is None else pd.Timestamp(mark).value
-    running = np.maximum.accumulate(np.concatenate([[seed], ns]))[:-1]
-    passed = np.where(valid, ns > running, None)
-    newest = max(seed, int(ns.max()))
-    if newest != np.iinfo(np.int64).min:
-        state.update((pd.Timestamp(newest).to_pydatetime(),))
+    lowest = np.iinfo(np.int64).min
+    seed = int(state.get[0]) if state.exists else lowest
+    valid = batch["time_us"].notna().to_numpy()
+    us = batch["time_us"].fillna(lowest).astype("int64").to_numpy()
+    running = np.maximum.accumulate(np.concatenate([[seed], us]))[:-1]
+    passed = np.where(valid, us > running, None)
+    newest = max(seed, int(us.max()))
+    if newest != lowest:
+        state.update((newest,))
     out = batch.assign(passed=passed)
     yield out[[f.name for f in FRESH.fields]]
 
 
 def fresh_messages(messages: DataFrame) -> DataFrame:
     """Parsed stream rows (empty ones dropped) with the freshness rule applied."""
-    parsed = live.parse_messages(messages)
+    parsed = live.parse_messages(messages).withColumn("time_us", F.unix_micros("date_time"))
     return parsed.groupBy("station_id").applyInPandasWithState(
         _apply_mark, FRESH, MARK, "append", GroupStateTimeout.NoTimeout)
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows
+from compare import assert_same_rows
 from milpa.operators import catalog as cat
 from milpa.plans import catalog as jobs
 from milpa.schemas import IMAGE_RESPONSES, IMAGERY_CATALOG

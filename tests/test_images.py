@@ -15,7 +15,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 from milpa.plans import images as jobs
 from milpa.plans import maintenance
 from milpa.plans.images import NAMED_SQL

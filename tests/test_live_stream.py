@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of_spark
+from compare import rows_of_spark
 from milpa.operators import live
 from milpa.plans import live as jobs
 from milpa.plans.stations import station_table

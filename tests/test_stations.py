@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from compare import assert_same_rows
 from milpa.functions.time import time_bucket
 from milpa.operators import stations as st
 from milpa.plans import stations as jobs
@@ -120,5 +120,5 @@ def test_load_twice_changes_nothing(spark, sf_mid, scratch):
 
 
 def test_load_station_catalog_job(spark, sf_mid):
-    from conftest import assert_same_rows
+    from compare import assert_same_rows
     assert_same_rows(jobs.load_station_catalog(spark, sf_mid), sf_mid, jobs.STATION_LOOKUP_SQL)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows
+from compare import assert_same_rows
 from milpa.operators import volume as vol
 from milpa.plans import volume as jobs
 
