@@ -110,9 +110,14 @@ def classified_members(archives: DataFrame, areas_df: DataFrame, area_products_d
 
 
 def rejected_archive_members(archives: DataFrame, areas_df: DataFrame,
-                             area_products_df: DataFrame, year_partition: int = 2024) -> DataFrame:
-    """Archives and members the image load refuses: path, member, reason."""
-    classified = classified_members(archives, areas_df, area_products_df, year_partition)
+                             area_products_df: DataFrame, year_partition: int = 2024,
+                             classified: DataFrame | None = None) -> DataFrame:
+    """Archives and members the image load refuses: path, member, reason.
+
+    ``classified`` may pass members already unpacked by ``classified_members``.
+    """
+    if classified is None:
+        classified = classified_members(archives, areas_df, area_products_df, year_partition)
     refused = classified.filter(F.col("reason").isNotNull())
     whole = (refused.filter(F.col("reason") != "bad_name")
              .select("path", F.lit(None).cast("string").alias("member"), "reason").distinct())
@@ -121,14 +126,17 @@ def rejected_archive_members(archives: DataFrame, areas_df: DataFrame,
 
 
 def new_images(archives: DataFrame, areas_df: DataFrame, area_products_df: DataFrame,
-               index: DataFrame | None, year_partition: int) -> DataFrame:
+               index: DataFrame | None, year_partition: int,
+               classified: DataFrame | None = None) -> DataFrame:
     """Images an archive load adds: first member per (area, product, date), new dates only.
 
     Archives are taken by landed_at then path, members in archive order.
     Dates the index already holds are skipped. Columns: area_id, product_id,
-    image_date, object_key, tier, image_etag, size, content.
+    image_date, object_key, tier, image_etag, size, content. ``classified``
+    may pass members already unpacked by ``classified_members``.
     """
-    classified = classified_members(archives, areas_df, area_products_df, year_partition)
+    if classified is None:
+        classified = classified_members(archives, areas_df, area_products_df, year_partition)
     valid = classified.filter(F.col("reason").isNull() & F.col("member").isNotNull())
     cols = ["area_id", "product_id", "image_date", "object_key", "tier", "content",
             "landed_at", "path", "member_pos"]

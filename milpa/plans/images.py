@@ -33,13 +33,18 @@ def load_archives_into(spark: SparkSession, archives: DataFrame, areas_df: DataF
     index = appended if base_index is None else (
         base_index if appended is None else base_index.unionByName(appended))
     load_id = new_work_dir(spark, "load").rsplit("/", 1)[-1]
-    images = im.new_images(archives, areas_df, area_products_df, index, year_partition)
-    images.withColumn("load_id", F.lit(load_id)).write.mode("append") \
-        .partitionBy("tier").parquet(store_path)
-    batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
-    im.index_rows(batch).write.mode("append").parquet(index_path)
-    im.rejected_archive_members(archives, areas_df, area_products_df, year_partition) \
-        .write.mode("append").parquet(rejects_path)
+    # Archives are unpacked once; both the images and the refusals read these members.
+    classified = im.classified_members(archives, areas_df, area_products_df, year_partition).persist()
+    try:
+        images = im.new_images(archives, areas_df, area_products_df, index, year_partition, classified)
+        images.withColumn("load_id", F.lit(load_id)).write.mode("append") \
+            .partitionBy("tier").parquet(store_path)
+        batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
+        im.index_rows(batch).write.mode("append").parquet(index_path)
+        im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, classified) \
+            .write.mode("append").parquet(rejects_path)
+    finally:
+        classified.unpersist()
     return batch.select("area_id", "product_id", "image_date", "object_key", "tier",
                         "image_etag", "size")
 
