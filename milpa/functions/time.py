@@ -109,6 +109,17 @@ def fecha_parts(fecha: Column | str) -> Column:
     return F.when(f.rlike(_LIVE_FECHA), F.split(f, "[- :]").cast("array<int>"))
 
 
+def fecha_at_year(parts: Column | str, year: Column) -> Column:
+    """Instant (UTC) of ``fecha_parts`` in ``year``; null if that day does not exist."""
+    p = _col(parts)
+    return F.try_make_timestamp(year, p[1], p[0], p[2], p[3], F.lit(0), F.lit("UTC"))
+
+
+def received_year(received_at: Column | str) -> Column:
+    """UTC calendar year of an instant."""
+    return F.year(utc_date(_col(received_at)))
+
+
 def infer_year(parts: Column | str, received_at: Column | str) -> Column:
     """Instant of ``fecha_parts`` in UTC, with the year inferred from ``received_at``.
 
@@ -116,15 +127,10 @@ def infer_year(parts: Column | str, received_at: Column | str) -> Column:
     than ``received_at`` it is the year before. A day missing from a year
     tried (29 February) gives null, as do null parts.
     """
-    p = _col(parts)
     rec = _col(received_at)
-    year = F.year(utc_date(rec))
-
-    def at(y: Column) -> Column:
-        return _ntz_as_utc(F.try_make_timestamp_ntz(y, p[1], p[0], p[2], p[3], F.lit(0)))
-
-    this_year = at(year)
-    return F.when(this_year > rec, at(year - 1)).otherwise(this_year)
+    year = received_year(rec)
+    this_year = fecha_at_year(parts, year)
+    return F.when(this_year > rec, fecha_at_year(parts, year - 1)).otherwise(this_year)
 
 
 def _ntz_as_utc(ntz: Column) -> Column:

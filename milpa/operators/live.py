@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.readings import reading_value
-from milpa.functions.time import fecha_parts, infer_year, time_bucket
+from milpa.functions.time import fecha_at_year, fecha_parts, received_year, time_bucket
 from milpa.operators.joins import small_side
 from milpa.schemas import MEASURES
 
@@ -74,10 +74,16 @@ def parse_messages(messages: DataFrame, missing: float | None = 0.0) -> DataFram
         F.coalesce(F.when(nothing & F.col("body").isNotNull(), F.try_parse_json("body").isNull()),
                    F.lit(False)).alias("_bad_json"),
         F.col("_j.lecturas").alias("_r"), fecha_parts(F.col("_j.fecha")).alias("_p"))
-    valued = fields.select(
+    candidate = fields.select(
+        "seq", "station_id", "received_at", "_bad_json", "_r", "_p",
+        fecha_at_year("_p", received_year("received_at")).alias("_t1"))
+    # A time later than its arrival belongs to the previous year (see infer_year).
+    inferred = F.when(F.col("_t1") > F.col("received_at"),
+                      fecha_at_year("_p", received_year("received_at") - 1)).otherwise(F.col("_t1"))
+    valued = candidate.select(
         "seq", "station_id", "received_at", "_bad_json", "_r",
         (F.coalesce(F.size("_r"), F.lit(0)) <= 0).alias("_empty"),
-        infer_year("_p", "received_at").alias("_t"),
+        inferred.alias("_t"),
         *[_reading(F.col("_r"), k, missing).alias(m) for m, k in READING_KEYS.items()])
     any_bad = F.lit(False)
     for m in MEASURES:
