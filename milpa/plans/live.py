@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import live
-from milpa.plans.stations import station_table
+from milpa.plans.stations import STATION_TABLE_SQL, station_table
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table, table_path
 from milpa.streaming import live as streaming
@@ -69,3 +69,94 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 def live_hourly_avg_temp(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly average temperature over the rows the streaming ingest appended."""
     return streaming.hourly_avg_temp(spark, run_live_ingest(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# ---------------------------------------------------------------------------
+
+def _reading_sql(key: str) -> str:
+    value = f"json_extract_string(lect, '$.{key}')"
+    return (f"CASE WHEN json_type(lect, '$.{key}') IS NULL THEN 0.0 "
+            f"WHEN regexp_matches({value}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$') "
+            f"THEN CAST(trim({value}) AS DOUBLE) END")
+
+
+_FECHA = r"^(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+
+
+def _at_year_sql(year: str) -> str:
+    parts = ", ".join(f"CAST(regexp_extract(fecha, '{_FECHA}', {i}) AS INTEGER)" for i in (2, 1, 3, 4))
+    return (f"timezone('UTC', try_strptime(printf('%04d-%02d-%02d %02d:%02d', {year}, {parts}), "
+            f"'%Y-%m-%d %H:%M'))")
+
+
+PARSED_SQL = f"""
+m AS (
+  SELECT seq, station_id, received_at,
+         body IS NOT NULL AND NOT coalesce(json_valid(body), false) AS bad_json,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.lecturas') END AS lect,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.fecha') END AS fecha
+  FROM station_messages),
+y AS (
+  SELECT *, NOT coalesce(json_type(lect) = 'OBJECT' AND len(json_keys(lect)) > 0, false) AS empty,
+         CASE WHEN regexp_matches(fecha, '{_FECHA}')
+              THEN {_at_year_sql("year(timezone('UTC', received_at))")} END AS t1,
+         CASE WHEN regexp_matches(fecha, '{_FECHA}')
+              THEN {_at_year_sql("year(timezone('UTC', received_at)) - 1")} END AS t0
+  FROM m),
+v AS (
+  SELECT seq, station_id, received_at, bad_json, empty,
+         CASE WHEN t1 > received_at THEN t0 ELSE t1 END AS t,
+         {", ".join(f"{_reading_sql(k)} AS {m}" for m, k in live.READING_KEYS.items())}
+  FROM y),
+s AS (
+  SELECT *, CASE WHEN bad_json THEN 'unparseable' WHEN empty THEN 'empty'
+                 WHEN t IS NULL THEN 'bad_time'
+                 WHEN {" OR ".join(f"{m} IS NULL" for m in live.READING_KEYS)} THEN 'bad_reading'
+                 ELSE 'ok' END AS status
+  FROM v),
+parsed AS (
+  SELECT seq, station_id, received_at, status,
+         CASE WHEN NOT bad_json AND NOT empty THEN t END AS date_time,
+         {", ".join(f"CASE WHEN status = 'ok' THEN {m} END AS {m}" for m in live.READING_KEYS)}
+  FROM s),
+scanned AS (
+  SELECT *, max(date_time) OVER (PARTITION BY station_id ORDER BY seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM parsed),
+passing AS (
+  SELECT * FROM scanned WHERE date_time IS NOT NULL AND (prior IS NULL OR date_time > prior))"""
+
+PARSE_LIVE_MESSAGES_SQL = f"WITH {PARSED_SQL} SELECT {', '.join(live.PARSED_COLUMNS)} FROM parsed"
+
+KEEP_NEWER_READINGS_SQL = f"WITH {PARSED_SQL} SELECT seq, station_id, date_time FROM passing"
+
+STATION_FRESHNESS_SQL = f"""WITH {PARSED_SQL}
+SELECT station_id, max(date_time) AS last_updated,
+       max(CASE WHEN date_time IS NOT NULL THEN received_at END) AS last_checked
+FROM parsed GROUP BY station_id HAVING max(date_time) IS NOT NULL"""
+
+_ROUTED_SQL = f"""{PARSED_SQL},
+{STATION_TABLE_SQL},
+routed AS (
+  SELECT p.*,
+         CASE WHEN p.status = 'bad_reading' THEN 'bad_reading'
+              WHEN p.station_id NOT IN (SELECT station_id FROM station_table) THEN 'unknown_station'
+              WHEN EXISTS (SELECT 1 FROM station_registers r
+                           WHERE r.station_id = p.station_id AND r.date_time = p.date_time)
+                THEN 'duplicate_key' END AS reason
+  FROM passing p)"""
+
+INGEST_LIVE_MESSAGES_SQL = f"""WITH {_ROUTED_SQL}
+SELECT station_id, date_time, {", ".join(live.READING_KEYS)} FROM routed WHERE reason IS NULL"""
+
+REJECTED_MESSAGES_SQL = f"""WITH {_ROUTED_SQL}
+SELECT seq, station_id, reason FROM routed WHERE reason IS NOT NULL
+UNION
+SELECT DISTINCT seq, station_id, status FROM parsed WHERE status IN ('unparseable', 'bad_time')"""
+
+LIVE_HOURLY_AVG_TEMP_SQL = f"""WITH {_ROUTED_SQL}
+SELECT station_id, timezone('UTC', time_bucket(INTERVAL '1 hour', timezone('UTC', date_time))) AS hour,
+       avg(temperature) AS avg_temp, count(*) AS readings
+FROM routed WHERE reason IS NULL GROUP BY 1, 2"""
