@@ -20,6 +20,41 @@ DOWNLOAD_URL_PREFIX = "https://drive.usercontent.google.com/uc?id="
 DOWNLOAD_URL_SUFFIX = "&export=download"
 
 
+AREA_PAYLOAD = "areas array<struct<id:int,nombre:string,titulo:string,activo:boolean>>"
+PRODUCT_PAYLOAD = "array<struct<id:int,nombre:string,titulo:string>>"
+
+
+def parse_areas(payloads: DataFrame, body: str = "body") -> DataFrame:
+    """Active areas from raw area payloads ``{"areas": [{id, nombre, titulo, activo}]}``.
+
+    Keeps every other column of ``payloads`` (for instance the landing time)
+    and adds area_id, area_name and title, one row per active area.
+    """
+    others = [c for c in payloads.columns if c != body]
+    areas_col = F.from_json(F.col(body), AREA_PAYLOAD)["areas"]
+    rows = payloads.select(*others, F.explode(areas_col).alias("_a"))
+    return rows.filter(F.col("_a.activo")).select(
+        *others, F.col("_a.id").alias("area_id"), F.col("_a.nombre").alias("area_name"),
+        F.col("_a.titulo").alias("title"))
+
+
+def parse_products(payloads: DataFrame, body: str = "body") -> DataFrame:
+    """Products of one area per row from raw product payloads (a JSON array of {id, nombre, titulo}).
+
+    Keeps every other column (such as area_id) and adds product_id,
+    product_name and title, with the list position as ``pos``.
+    """
+    others = [c for c in payloads.columns if c != body]
+    rows = payloads.select(*others, F.posexplode(F.from_json(F.col(body), PRODUCT_PAYLOAD)))
+    return rows.select(*others, "pos", F.col("col.id").alias("product_id"),
+                       F.col("col.nombre").alias("product_name"), F.col("col.titulo").alias("title"))
+
+
+def list_areas(areas_df: DataFrame) -> DataFrame:
+    """Every area: area_id and area_name."""
+    return areas_df.select("area_id", "area_name")
+
+
 class EmptySnapshotError(ValueError):
     """A landed snapshot lists no active area."""
 

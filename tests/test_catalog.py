@@ -96,3 +96,16 @@ def test_download_urls(spark):
     out = cat.image_download_urls(spark.createDataFrame(rows, IMAGE_RESPONSES)).collect()
     assert [(r.request_id, r.file_id) for r in out] == [(1, "ABC")]
     assert out[0].download_url == cat.DOWNLOAD_URL_PREFIX + "ABC" + cat.DOWNLOAD_URL_SUFFIX
+
+
+def test_parse_raw_payloads(spark):
+    # Made-up payloads in the imagery service's shape.
+    areas_body = ('{"areas": [{"id": 1, "nombre": "Norte", "titulo": "N", "activo": true},'
+                  ' {"id": 2, "nombre": "Sur", "titulo": "S", "activo": false}]}')
+    areas_df = cat.parse_areas(spark.createDataFrame([("2024-09-01", areas_body)], "landed string, body string"))
+    assert [(r.landed, r.area_id, r.area_name) for r in areas_df.collect()] == [("2024-09-01", 1, "Norte")]
+    products_body = '[{"id": 10, "nombre": "ndvi", "titulo": "Indice"}, {"id": 11, "nombre": "msi", "titulo": "M"}]'
+    products = cat.parse_products(spark.createDataFrame([(1, products_body)], "area_id int, body string"))
+    assert [(r.area_id, r.pos, r.product_id, r.product_name) for r in products.collect()] == [
+        (1, 0, 10, "ndvi"), (1, 1, 11, "msi")]
+    assert cat.list_areas(areas_df).columns == ["area_id", "area_name"]
