@@ -78,15 +78,19 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                     order: Sequence[str | Column], partition_by: Sequence[str] = (),
-                    schema=None) -> DataFrame:
+                    schema=None, sort_within: Sequence[str] = ()) -> DataFrame:
     """Insert-if-absent: append the first row of each key that ``path`` lacks.
 
-    Returns the rows appended (read back from what was written in this call is
-    not needed: the returned frame is the computed batch, cached nowhere). Safe
-    for one writer at a time; running it again with the same batch adds nothing.
+    Returns the lazy frame of rows to append; it reads ``path``, so evaluate it
+    before, not after, the append if the rows themselves are needed. Safe for
+    one writer at a time; running it again with the same batch adds nothing.
+    ``sort_within`` orders rows inside each written file so Parquet row-group
+    statistics let later key and range predicates skip data.
     """
     existing = read_if_exists(spark, path, schema)
     fresh = new_rows(first_per_key(batch, keys, order), existing, keys)
+    if sort_within:
+        fresh = fresh.sortWithinPartitions(*sort_within)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

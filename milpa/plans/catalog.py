@@ -59,17 +59,20 @@ def catalog_area_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area product with its area name."""
     areas_df, products_df = catalog_tables(spark, folder)
     return cat.list_products(products_df, areas_df)
 
 
 def area_with_products(spark: SparkSession, folder: str, area_id: int | None = None) -> DataFrame:
+    """Each area (or one) with its products nested and sorted by id."""
     areas_df, products_df = catalog_tables(spark, folder)
     return cat.area_with_products(areas_df, products_df, area_id)
 
 
 def product_name_lookup(spark: SparkSession, folder: str, area_id: int | None = None,
                         product_id: int | None = None) -> DataFrame:
+    """Name of a product within an area; all pairs by default."""
     _, products_df = catalog_tables(spark, folder)
     return cat.product_name_lookup(products_df, area_id, product_id)
 
@@ -96,15 +99,18 @@ def plan_image_requests(spark: SparkSession, folder: str, start_date=None, end_d
 
 
 def image_download_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct download URLs for successful imagery responses."""
     return cat.image_download_urls(read_table(spark, folder, "image_responses"))
 
 
 def etags_in_range(spark: SparkSession, folder: str, start=None, end=None,
                    area_id: int | None = None, product_id: int | None = None) -> DataFrame:
+    """Image etags of area products in an inclusive time range, newest first."""
     return cat.etags_in_range(read_table(spark, folder, "image_index"), start, end, area_id, product_id)
 
 
 def orphan_image_index_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Image-index rows whose area or area product is not catalogued."""
     areas_df, products_df = catalog_tables(spark, folder)
     return cat.orphan_image_index_rows(read_table(spark, folder, "image_index"), areas_df, products_df)
 

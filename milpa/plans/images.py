@@ -62,6 +62,7 @@ def load_image_archives(spark: SparkSession, folder: str,
 
 def rejected_archive_members(spark: SparkSession, folder: str,
                              year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+    """Archives and ZIP members the image load refuses, with a reason."""
     areas_df, products_df = catalog_tables(spark, folder)
     return im.rejected_archive_members(read_table(spark, folder, "image_archives"), areas_df,
                                        products_df, year_partition)
@@ -69,6 +70,7 @@ def rejected_archive_members(spark: SparkSession, folder: str,
 
 def list_images(spark: SparkSession, folder: str, area_name: str | None = None,
                 product_name: str | None = None, bucket: str | None = None) -> DataFrame:
+    """Stored image objects with area, product and date read from each key."""
     return im.list_images(read_table(spark, folder, "image_store"), area_name, product_name, bucket)
 
 
@@ -83,11 +85,13 @@ def get_images(spark: SparkSession, folder: str, requests: DataFrame | None = No
 
 def export_image_zip(spark: SparkSession, folder: str,
                      year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+    """One deflated ZIP per area product and tier of the stored images."""
     return im.export_image_zip(read_table(spark, folder, "image_store"), year_partition)
 
 
 def audit_image_etags(spark: SparkSession, folder: str,
                       year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+    """Every image-index row checked against the stored object's MD5."""
     areas_df, products_df = catalog_tables(spark, folder)
     return im.audit_image_etags(read_table(spark, folder, "image_index"),
                                 read_table(spark, folder, "image_store"), areas_df, products_df,

@@ -16,14 +16,17 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_live_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed live message with its status, reading time and measures."""
     return live.parse_messages(_messages(spark, folder))
 
 
 def keep_newer_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Live messages that pass the per-station freshness rule."""
     return live.keep_newer_readings(live.parse_messages(_messages(spark, folder)))
 
 
 def station_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: latest accepted reading time and latest poll with data."""
     return live.station_freshness(live.parse_messages(_messages(spark, folder)))
 
 

@@ -16,15 +16,18 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def resolve_report_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report row with the station id its exact name resolves to."""
     reports, entries = _inputs(spark, folder)
     return rp.resolve_report_stations(reports, entries).select("file_name", "row_no", "estacion", "station_id")
 
 
 def parse_report_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Report wall-clock times as UTC instants."""
     return rp.parse_report_times(read_table(spark, folder, "station_reports"))
 
 
 def rejected_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows refused for an unknown station or an unreadable time."""
     reports, entries = _inputs(spark, folder)
     return rp.rejected_report_rows(reports, entries)
 
@@ -52,7 +55,7 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
     rp.rejected_report_rows(reports, entries).write.mode("append").parquet(rejects_path)
     batch = spark.read.schema(REGISTERS).parquet(staged)
     append_new_rows(spark, batch, registers_path, ["station_id", "date_time"], ["date_time"],
-                    schema=REGISTERS)
+                    schema=REGISTERS, sort_within=["station_id", "date_time"])
     return batch
 
 

@@ -38,6 +38,7 @@ def registers_in_range(spark: SparkSession, folder: str, start=None, end=None,
 
 def daily_avg_temp_precip(spark: SparkSession, folder: str, start=None, end=None,
                           station_id: int | None = None) -> DataFrame:
+    """Per station and UTC day: mean temperature and total precipitation."""
     return st.daily_avg_temp_precip(_registers(spark, folder), start, end, station_id)
 
 
@@ -55,26 +56,32 @@ def hourly_avg_temp_last_day(spark: SparkSession, folder: str, as_of=None) -> Da
 
 def daily_extremes(spark: SparkSession, folder: str, start=None, end=None,
                    station_id: int | None = None) -> DataFrame:
+    """Per station and UTC day: highest/lowest temperature, highest wind speed, lowest radiation."""
     return st.daily_extremes(_registers(spark, folder), start, end, station_id)
 
 
 def weekly_precipitation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Per station and Monday-aligned UTC week: total precipitation."""
     return st.weekly_precipitation(_registers(spark, folder), start, end)
 
 
 def hourly_station_comparison(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Per station and UTC hour: mean temperature, for comparing stations."""
     return st.hourly_station_comparison(_registers(spark, folder), start, end)
 
 
 def hourly_heat_index(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Per station and UTC hour: mean of the stored heat index."""
     return st.hourly_heat_index(_registers(spark, folder), start, end)
 
 
 def last_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: temperature, wind speed and precipitation of its newest row."""
     return st.last_values(_registers(spark, folder))
 
 
 def last_registers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: newest register time with that row's temperature, wind and precipitation."""
     return st.last_registers(_registers(spark, folder))
 
 

@@ -15,18 +15,22 @@ VOLUME_TABLES = [
 
 
 def table_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and stored bytes of each landed table."""
     return vol.table_volume({name: read_table(spark, folder, name) for name in VOLUME_TABLES})
 
 
 def growth_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per UTC day of the register table with running totals of rows and bytes."""
     return vol.growth_curve(read_table(spark, folder, "station_registers"))
 
 
 def growth_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of cumulative register rows against the day iteration."""
     return vol.growth_regression(growth_curve(spark, folder))
 
 
 def growth_fits(spark: SparkSession, folder: str) -> DataFrame:
+    """The three growth lines: rows and bytes by day, rows by bytes."""
     return vol.growth_fits(growth_curve(spark, folder))
 
 

@@ -103,7 +103,8 @@ def _route(stations: DataFrame, registers: DataFrame | None, out: str):
                        .select("seq", "station_id", F.col("status").alias("reason")))
             passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
                 f"{out}/passing/batch_id={batch_id}")
-            appended.write.mode("overwrite").parquet(f"{out}/appended/batch_id={batch_id}")
+            appended.sortWithinPartitions("station_id", "date_time").write.mode("overwrite") \
+                .parquet(f"{out}/appended/batch_id={batch_id}")
             refused.unionByName(untimed).write.mode("overwrite").parquet(
                 f"{out}/rejected/batch_id={batch_id}")
             spark = batch.sparkSession
