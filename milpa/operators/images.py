@@ -67,7 +67,7 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in MEMBERS.fields])
 
 
-def explode_archives(archives: DataFrame) -> DataFrame:
+def explode_image_archives(archives: DataFrame) -> DataFrame:
     """One row per ZIP member in archive order; an unreadable archive gives one row.
 
     ``readable`` is false for content that is not a readable ZIP (its member
@@ -97,7 +97,7 @@ def classified_members(archives: DataFrame, areas_df: DataFrame, area_products_d
     archive's area product is not catalogued), 'bad_name' (member name is
     not a real YYYYMMDD date). Whole-archive refusals keep a null member.
     """
-    members = explode_archives(archives)
+    members = explode_image_archives(archives)
     names = small_side(named_pairs(areas_df, area_products_df))
     tagged = members.join(names, on=["area_id", "product_id"], how="left")
     day = member_date("member")

@@ -103,6 +103,15 @@ def parse_messages(messages: DataFrame, missing: float | None = 0.0) -> DataFram
         *[F.when(F.col("status") == "ok", F.col(m)).alias(m) for m in MEASURES])
 
 
+def drop_empty_messages(parsed: DataFrame) -> DataFrame:
+    """Parsed messages without the empty polls (null body or no readings).
+
+    Place it after a shuffle or aggregate of the parsed rows where possible:
+    Catalyst pushes a filter on a parsed column into the parsing projection.
+    """
+    return parsed.filter(F.col("status") != "empty")
+
+
 def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior_max",
               rows_per_chunk: int = 2_000_000, bounds: tuple | None = None,
               first_flag: str | None = None) -> DataFrame:

@@ -86,9 +86,9 @@ def station_lookup(stations: DataFrame, station_id: int | None = None) -> DataFr
     return stations.filter(F.col("station_id") == F.lit(station_id)).limit(1)
 
 
-def station_ids(stations: DataFrame) -> DataFrame:
-    """Station ids only, as the live feed polls them."""
-    return stations.select("station_id")
+def list_stations(stations: DataFrame, ids_only: bool = False) -> DataFrame:
+    """All stored stations, or only their ids (the list the live feed polls)."""
+    return stations.select("station_id") if ids_only else stations
 
 
 # ---------------------------------------------------------------------------

@@ -127,3 +127,23 @@ def orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFra
 def delete_keys(table: DataFrame, deleted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``table`` whose key is not among ``deleted`` keys."""
     return table.join(deleted.select(*keys), on=list(keys), how="left_anti")
+
+
+REGISTER_KEY = ["station_id", "date_time"]
+
+
+def merge_registers(spark: SparkSession, batch: DataFrame, path: str,
+                    order: Sequence[str | Column], schema=None) -> DataFrame:
+    """Insert-if-absent into the register table at ``path``: the first row per key wins.
+
+    ``order`` is the batch's arrival order; keys already stored are skipped,
+    within the batch the row that sorts first by ``order`` is kept.
+    """
+    return append_new_rows(spark, batch, path, REGISTER_KEY, order, schema=schema,
+                           sort_within=REGISTER_KEY)
+
+
+def enforce_foreign_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]
+                         ) -> tuple[DataFrame, DataFrame]:
+    """(rows with a parent, orphan rows) of ``child`` for the key ``keys`` of ``parent``."""
+    return with_parents(child, parent, keys), orphans(child, parent, keys)

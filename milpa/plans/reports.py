@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import reports as rp
-from milpa.operators.tables import append_new_rows, read_if_exists
+from milpa.operators.tables import merge_registers, read_if_exists
 from milpa.schemas import REGISTERS
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
@@ -54,8 +54,7 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
     rows.write.parquet(staged)
     rp.rejected_report_rows(reports, entries).write.mode("append").parquet(rejects_path)
     batch = spark.read.schema(REGISTERS).parquet(staged)
-    append_new_rows(spark, batch, registers_path, ["station_id", "date_time"], ["date_time"],
-                    schema=REGISTERS, sort_within=["station_id", "date_time"])
+    merge_registers(spark, batch, registers_path, ["date_time"], schema=REGISTERS)
     return batch
 
 

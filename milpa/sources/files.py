@@ -66,7 +66,7 @@ def read_report_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         *[f.name for f in schemas.STATION_REPORTS.fields])
 
 
-def read_report_files(spark: SparkSession, path: str,
+def read_report_xls(spark: SparkSession, path: str,
                       decoder: Callable[[bytes], pd.DataFrame],
                       glob: str = "*.xls") -> DataFrame:
     """Report spreadsheets decoded inside tasks by ``decoder``.

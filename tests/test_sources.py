@@ -61,7 +61,7 @@ def test_report_files_with_decoder(spark, scratch):
 
     def decode(data: bytes) -> pd.DataFrame:
         return pd.read_csv(io.BytesIO(data), dtype=str)
-    rows = files.read_report_files(spark, folder, decode).collect()
+    rows = files.read_report_xls(spark, folder, decode).collect()
     assert len(rows) == 1 and rows[0].fecha == "1/10/24 0:00" and rows[0].row_no == 1
 
 

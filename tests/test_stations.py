@@ -122,3 +122,20 @@ def test_load_twice_changes_nothing(spark, sf_mid, scratch):
 def test_load_station_catalog_job(spark, sf_mid):
     from compare import assert_same_rows
     assert_same_rows(jobs.load_station_catalog(spark, sf_mid), sf_mid, jobs.STATION_LOOKUP_SQL)
+
+
+def test_merge_registers_first_write_wins(spark, scratch):
+    from milpa.operators.tables import enforce_foreign_keys, merge_registers
+    rows = [(1, _t(2024, 1, 1, 0, 0), 1.0), (1, _t(2024, 1, 1, 0, 0), 2.0), (2, _t(2024, 1, 1), 3.0)]
+    batch = _reg(spark, rows).withColumn("arrival", F.monotonically_increasing_id())
+    path = f"{scratch}/regs"
+    merge_registers(spark, batch.filter("temperature = 1.0").drop("arrival"), path, ["date_time"])
+    merge_registers(spark, batch.drop("arrival"), path, ["temperature"])
+    stored = sorted((r.station_id, r.temperature) for r in spark.read.parquet(path).collect())
+    assert stored == [(1, 1.0), (2, 3.0)]
+    merge_registers(spark, batch.drop("arrival"), path, ["temperature"])
+    assert spark.read.parquet(path).count() == 2
+    stations = spark.createDataFrame([(1,)], "station_id int")
+    kept, orphaned = enforce_foreign_keys(spark.read.parquet(path), stations, ["station_id"])
+    assert [r.station_id for r in kept.collect()] == [1]
+    assert [r.station_id for r in orphaned.collect()] == [2]
