@@ -12,6 +12,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows handed to Python per Arrow batch; archive and photo rows carry whole files.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
 }
 
@@ -36,14 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming state or write intermediate tables
     put them here, because on a cluster it is the one location every executor
-    and a restarted driver can reach. Raises if the session names none.
+    and a restarted driver can reach. When the session names no checkpoint
+    folder, a ``_milpa_work`` folder inside the warehouse directory (the
+    cluster's shared table storage) is used instead.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = f"{warehouse.rstrip('/')}/_milpa_work"
     return root.rstrip("/")
 
 
