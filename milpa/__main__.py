@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from milpa.plans import catalog, images, leaf, live, maintenance, reports, stations, volume
+from milpa.plans import catalog, images, leaf, live, maintenance, quality, reports, stations, volume
 
-MODULES = [stations, reports, catalog, images, maintenance, live, volume, leaf]
+MODULES = [stations, reports, catalog, images, maintenance, live, volume, quality, leaf]
 
 
 def jobs() -> dict:
