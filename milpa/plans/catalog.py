@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from milpa.functions.time import utc_date
 from milpa.operators import catalog as cat
 from milpa.operators.tables import append_new_rows
-from milpa.schemas import AREA_PRODUCTS, AREAS
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 

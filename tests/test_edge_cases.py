@@ -134,3 +134,20 @@ def test_bad_member_refused_alone(spark):
     refused = sorted(map(tuple, im.rejected_archive_members(archives, areas, products).collect()), key=str)
     assert refused == [("a.zip", "notes.txt", "bad_name"), ("b.zip", None, "bad_archive"),
                        ("c.zip", None, "unknown_product")]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 5), st.integers(0, 9)), min_size=1, max_size=25))
+def test_insert_if_absent_is_idempotent_and_first_wins(spark, tmp_path_factory, rows):
+    from milpa.operators.tables import append_new_rows
+    path = str(tmp_path_factory.mktemp("merge") / "t")
+    batch = spark.createDataFrame([(k, v, pos) for pos, (k, _, v) in enumerate(rows)],
+                                  "k int, v int, pos int")
+    append_new_rows(spark, batch, path, ["k"], ["pos"])
+    first = {r.k: r.v for r in spark.read.parquet(path).collect()}
+    want = {}
+    for k, _, v in rows:
+        want.setdefault(k, v)
+    assert first == want
+    append_new_rows(spark, batch, path, ["k"], ["pos"])
+    assert spark.read.parquet(path).count() == len(want)
