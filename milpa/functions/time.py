@@ -36,6 +36,20 @@ def time_bucket(width: str, ts: Column | str) -> Column:
     return F.timestamp_micros(micros - offset)
 
 
+def utc_month(ts: Column | str) -> Column:
+    """'yyyy-MM' of an instant's UTC date: the partition value of register tables."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
+
+
+def month_of(value) -> str:
+    """'yyyy-MM' (UTC) of a Python bound given as text or datetime."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc)
+    return f"{value.year:04d}-{value.month:02d}"
+
+
 def utc_midnight(day: Column | str) -> Column:
     """Midnight UTC at the start of a date, as an instant."""
     return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(86_400_000_000))

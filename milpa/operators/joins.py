@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,15 @@ def prune_to_range(large: DataFrame, batch: DataFrame, column: str) -> DataFrame
 
     Two scalars from the batch become a literal range filter, which Parquet
     row-group statistics (and month partitions, when present) use to skip
-    the rest of the large table before an anti join.
+    the rest of the large table before an anti join. A month-partitioned
+    table also gets the matching ``month`` predicate, pruning partitions.
     """
     lo, hi = batch.agg(F.min(column), F.max(column)).first()
     if lo is None:
         return large.limit(0)
-    return large.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
+    pruned = large.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
+    if "month" in large.columns:
+        from milpa.functions.time import month_of
+        pruned = pruned.filter(F.col("month").between(F.lit(month_of(lo.astimezone(dt.timezone.utc))),
+                                                      F.lit(month_of(hi.astimezone(dt.timezone.utc)))))
+    return pruned

@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milpa.functions.readings import clean_measures, nan_to_null
-from milpa.functions.time import as_timestamp, check_range, time_bucket
+from milpa.functions.time import as_timestamp, check_range, month_of, time_bucket
 from milpa.operators.tables import first_per_key, mark_first, split_checked
+from milpa.schemas import MEASURES
 
 NAME_LIMIT = 256
+REGISTER_COLUMNS = ["station_id", "date_time", *MEASURES]
 
 
 # ---------------------------------------------------------------------------
@@ -106,6 +108,12 @@ def _in_range(registers: DataFrame, start, end, station_id: int | None = None) -
         cond = cond & (F.col("date_time") <= as_timestamp(end))
     if station_id is not None:
         cond = cond & (F.col("station_id") == F.lit(station_id))
+    if "month" in registers.columns:
+        # Month-partitioned register tables: a partition predicate Catalyst cannot derive itself.
+        if start is not None and not isinstance(start, Column):
+            cond = cond & (F.col("month") >= F.lit(month_of(start)))
+        if end is not None and not isinstance(end, Column):
+            cond = cond & (F.col("month") <= F.lit(month_of(end)))
     return registers.filter(cond)
 
 
@@ -123,7 +131,7 @@ def registers_in_range(registers: DataFrame, start, end, station_id: int | None
 
     Ordered by date_time then station_id unless ``order`` is None.
     """
-    rows = clean_measures(_in_range(registers, start, end, station_id))
+    rows = clean_measures(_in_range(registers, start, end, station_id)).select(*REGISTER_COLUMNS)
     return _ordered(rows, ["date_time", "station_id"], order)
 
 
@@ -145,6 +153,9 @@ def hourly_avg_temp_last_day(registers: DataFrame, as_of=None, order: str | None
     """
     ref = F.current_timestamp() if as_of is None else as_timestamp(as_of)
     rows = registers.filter(F.col("date_time") >= ref - F.expr("INTERVAL 24 HOURS"))
+    if "month" in registers.columns and as_of is not None:
+        first = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+        rows = rows.filter(F.col("month") >= F.lit(month_of(first - dt.timedelta(hours=24))))
     out = (rows.groupBy(time_bucket("hour", "date_time").alias("bucket"), "station_id")
            .agg(F.avg(nan_to_null("temperature")).alias("avg_temp")))
     return _ordered(out, ["bucket", "station_id"], order)

@@ -137,9 +137,13 @@ def merge_registers(spark: SparkSession, batch: DataFrame, path: str,
     """Insert-if-absent into the register table at ``path``: the first row per key wins.
 
     ``order`` is the batch's arrival order; keys already stored are skipped,
-    within the batch the row that sorts first by ``order`` is kept.
+    within the batch the row that sorts first by ``order`` is kept. The table
+    is partitioned by UTC ``month`` and sorted by key inside each file, so
+    time-range queries prune partitions and row groups.
     """
-    return append_new_rows(spark, batch, path, REGISTER_KEY, order, schema=schema,
+    from milpa.functions.time import utc_month
+    monthly = batch.withColumn("month", utc_month("date_time"))
+    return append_new_rows(spark, monthly, path, REGISTER_KEY, order, partition_by=["month"],
                            sort_within=REGISTER_KEY)
 
 

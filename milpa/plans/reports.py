@@ -48,13 +48,13 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
     go to ``rejects_path`` with their reason. Returns the rows appended.
     Running it again with the same reports appends nothing.
     """
-    existing = read_if_exists(spark, registers_path, REGISTERS)
+    existing = read_if_exists(spark, registers_path)
     rows = rp.backfill_rows(reports, entries, existing)
     staged = new_work_dir(spark, "backfill")
     rows.write.parquet(staged)
     rp.rejected_report_rows(reports, entries).write.mode("append").parquet(rejects_path)
     batch = spark.read.schema(REGISTERS).parquet(staged)
-    merge_registers(spark, batch, registers_path, ["date_time"], schema=REGISTERS)
+    merge_registers(spark, batch, registers_path, ["date_time"])
     return batch
 
 

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
     BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from milpa.functions.time import time_bucket
+from milpa.functions.time import time_bucket, utc_month
 from milpa.operators import live
 from milpa.operators.joins import prune_to_range
 from milpa.operators.tables import first_per_key, read_if_exists
@@ -103,8 +103,9 @@ def _route(stations: DataFrame, registers: DataFrame | None, out: str):
                        .select("seq", "station_id", F.col("status").alias("reason")))
             passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
                 f"{out}/passing/batch_id={batch_id}")
-            appended.sortWithinPartitions("station_id", "date_time").write.mode("overwrite") \
-                .parquet(f"{out}/appended/batch_id={batch_id}")
+            appended.withColumn("month", utc_month("date_time")) \
+                .sortWithinPartitions("station_id", "date_time").write.mode("overwrite") \
+                .partitionBy("month").parquet(f"{out}/appended/batch_id={batch_id}")
             refused.unionByName(untimed).write.mode("overwrite").parquet(
                 f"{out}/rejected/batch_id={batch_id}")
             spark = batch.sparkSession
@@ -137,7 +138,7 @@ def appended_rows(spark: SparkSession, out: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "station_id int, date_time timestamp, "
                                      + ", ".join(f"{m} double" for m in MEASURES))
-    return rows.drop("batch_id")
+    return rows.drop("batch_id", "month")
 
 
 def passing_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -139,3 +139,18 @@ def test_merge_registers_first_write_wins(spark, scratch):
     kept, orphaned = enforce_foreign_keys(spark.read.parquet(path), stations, ["station_id"])
     assert [r.station_id for r in kept.collect()] == [1]
     assert [r.station_id for r in orphaned.collect()] == [2]
+
+
+def test_month_partitions_are_pruned(spark, scratch):
+    from milpa.operators.tables import merge_registers
+    rows = [(1, _t(2024, m, 5, 12, 0), float(m)) for m in (1, 2, 3)]
+    path = f"{scratch}/monthly"
+    merge_registers(spark, _reg(spark, rows), path, ["date_time"])
+    table = spark.read.parquet(path)
+    assert sorted(r.month for r in table.select("month").distinct().collect()) == ["2024-01", "2024-02", "2024-03"]
+    query = st.daily_avg_temp_precip(table, "2024-02-01 00:00:00", "2024-02-29 23:59:59")
+    plan = query._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2024-02" in plan
+    assert [r.avg_temp for r in query.collect()] == [2.0]
+    in_range = st.registers_in_range(table, "2024-01-01 00:00:00", "2024-03-31 00:00:00")
+    assert in_range.columns == REGISTERS.fieldNames() and in_range.count() == 3
