@@ -39,6 +39,7 @@ def _t(*a):
 
 
 def _catalog(spark):
+    """Area payload rows made up for the test."""
     p = lambda i, n: (i, n, "t")
     rows = [
         (_t(2024, 9, 1), 1, "Norte", "T", True, [p(10, "ndvi"), p(11, None), p(10, "otro")]),
@@ -84,6 +85,7 @@ def test_request_window_rules(spark):
 
 
 def test_download_urls(spark):
+    # Responses and links made up for the test.
     rows = [
         (1, _t(2024, 1, 1), 1, 1, "n", "2024-01-01", "2024-01-02", 200,
          '{"download_link": "https://host/file/d/ABC/view?usp=sharing"}'),

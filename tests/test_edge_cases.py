@@ -16,6 +16,7 @@ from milpa.operators import live
 from milpa.schemas import AREA_PRODUCTS, AREAS, IMAGE_ARCHIVES, STATION_MESSAGES
 
 UTC = dt.timezone.utc
+# Readings, messages and archives below are made up for the tests.
 READINGS = {"temperatura": "20.5", "radiacion": 0, "humedad_relativa": "90", "precipitacion": 0.0,
             "velocidad_viento": 1, "mojadura": 2, "direccion_viento": 10, "indice_calor": "21"}
 
@@ -122,7 +123,7 @@ def test_bad_member_refused_alone(spark):
     good = _zip([("20241001.tif", b"uno"), ("notes.txt", b"texto"), ("20241002.tif", b"")])
     archives = spark.createDataFrame([
         ("a.zip", 1, 1, 10, _t(2024, 10, 3), len(good), good),
-        ("b.zip", 2, 1, 10, _t(2024, 10, 4), 5, b"PK\x03\x04roto"),
+        ("b.zip", 2, 1, 10, _t(2024, 10, 4), 5, b"PK\x03\x04roto"),  # deliberately broken archive
         ("c.zip", 3, 1, 99, _t(2024, 10, 4), len(good), good),
     ], IMAGE_ARCHIVES)
     areas = spark.createDataFrame([(1, "Norte")], AREAS)

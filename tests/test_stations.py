@@ -90,6 +90,7 @@ def test_newest_null_stays_null(spark):
 
 
 def test_station_load_rules(spark):
+    # Station entries made up for the test.
     rows = [
         (7, 1, "Uno", 14.0, -91.0, 12.9, "Alto"),
         (7, 2, "Uno otra", 14.0, -91.0, 99.0, "Alto"),
