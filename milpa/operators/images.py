@@ -31,6 +31,7 @@ from milpa.functions.images import (
 from milpa.functions.time import utc_date, utc_midnight
 from milpa.operators.joins import small_side
 from milpa.operators.tables import first_per_key
+from milpa.session import ship_to_workers
 
 MEMBERS = StructType([
     StructField("path", StringType(), True),
@@ -74,6 +75,7 @@ def explode_image_archives(archives: DataFrame) -> DataFrame:
     is null). An archive with no members gives one readable row with a null
     member. Archives are unpacked inside tasks, one batch of rows at a time.
     """
+    ship_to_workers(archives.sparkSession)
     cols = ["path", "request_id", "area_id", "product_id", "landed_at", "content"]
     return archives.select(*cols).mapInPandas(_unzip, MEMBERS)
 
@@ -242,6 +244,7 @@ def export_image_zip(store: DataFrame, year_partition: int) -> DataFrame:
     objects = _unique_objects(store, "content")
     fetched = wanted.join(objects, on=["bucket", "object_key"], how="left").select(
         "area_name", "product_name", "tier", "member", "content")
+    ship_to_workers(store.sparkSession)
     return fetched.groupBy("area_name", "product_name", "tier").applyInPandas(_zip_group, ZIP_OUT)
 
 

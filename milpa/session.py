@@ -55,3 +55,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Operators with Python steps (unzipping, photo checks, streaming state)
+    run functions defined in this package on the executors, which need to
+    import it. The package's sources are zipped once per application and
+    distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="milpa-pyfiles-"), "milpa.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    rel = os.path.relpath(path, os.path.dirname(package_dir))
+                    zf.write(path, rel)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from milpa import schemas
+from milpa.session import ship_to_workers
 
 STATION_JSON = StructType([
     StructField("station_id", IntegerType(), True),
@@ -90,6 +91,7 @@ def read_report_xls(spark: SparkSession, path: str,
                     out[cell] = [None if pd.isna(v) else str(v) for v in values]
                 yield out
 
+    ship_to_workers(spark)
     return files.mapInPandas(decode, schemas.STATION_REPORTS)
 
 

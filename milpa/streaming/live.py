@@ -37,6 +37,7 @@ from milpa.operators import live
 from milpa.operators.joins import prune_to_range
 from milpa.operators.tables import first_per_key, read_if_exists
 from milpa.schemas import MEASURES, STATION_MESSAGES
+from milpa.session import ship_to_workers
 
 PARSED = StructType([
     *[f for f in STATION_MESSAGES.fields if f.name != "body"],
@@ -87,6 +88,7 @@ def _apply_mark(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 
 def fresh_messages(messages: DataFrame) -> DataFrame:
     """Parsed stream rows (empty ones dropped) with the freshness rule applied."""
+    ship_to_workers(messages.sparkSession)
     parsed = live.parse_messages(messages).withColumn("time_us", F.unix_micros("date_time"))
     return parsed.groupBy("station_id").applyInPandasWithState(
         _apply_mark, FRESH, MARK, "append", GroupStateTimeout.NoTimeout)
