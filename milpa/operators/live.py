@@ -184,14 +184,21 @@ def station_freshness(parsed: DataFrame) -> DataFrame:
     return agg.filter(F.col("last_updated").isNotNull())
 
 
-def route_passing(passing: DataFrame, stations: DataFrame, registers: DataFrame | None
-                  ) -> tuple[DataFrame, DataFrame]:
+def known_stations(stations: DataFrame) -> DataFrame:
+    """Distinct station ids flagged ``_known``, broadcast when their count allows."""
+    return small_side(stations.select("station_id").distinct().withColumn("_known", F.lit(True)))
+
+
+def route_passing(passing: DataFrame, stations: DataFrame, registers: DataFrame | None,
+                  known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split messages that passed the freshness rule into (appended rows, refusals).
 
     Refusals: 'bad_reading', else 'unknown_station' (not in the station
     table), else 'duplicate_key' ((station_id, date_time) already stored).
+    ``known`` may pass the result of ``known_stations`` computed once.
     """
-    known = small_side(stations.select("station_id").distinct().withColumn("_known", F.lit(True)))
+    if known is None:
+        known = known_stations(stations)
     tagged = passing.join(known, on="station_id", how="left")
     if registers is not None:
         stored = registers.select("station_id", "date_time").withColumn("_stored", F.lit(True))

@@ -95,12 +95,15 @@ def fresh_messages(messages: DataFrame) -> DataFrame:
 
 
 def _route(stations: DataFrame, registers: DataFrame | None, out: str):
+    # The station ids are checked and cached once per stream, not per micro-batch.
+    known = live.known_stations(stations.select("station_id").distinct().persist())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             passing = batch.filter(F.col("passed"))
             stored = None if registers is None else prune_to_range(registers, passing, "date_time")
-            appended, refused = live.route_passing(passing, stations, stored)
+            appended, refused = live.route_passing(passing, stations, stored, known)
             untimed = (batch.filter(F.col("status").isin("unparseable", "bad_time"))
                        .select("seq", "station_id", F.col("status").alias("reason")))
             passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
