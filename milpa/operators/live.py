@@ -124,6 +124,9 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
     carried in from earlier chunks, and the two combine. Only one shuffle of
     the rows happens: the chunk maxima are read from the windowed rows, which
     are already partitioned by (key, chunk). Null values are skipped.
+    Chunks are equal-width ranges of ``order``; a feed whose arrivals are
+    spread over the seq range (one poll per station per interval) gives
+    chunks of similar size, and a burst only makes its chunk larger.
     ``bounds`` is (row count, min, max) of ``order`` when already known.
     ``first_flag``, if given, names a column that is true on the first of
     rows sharing one ``order`` value. Rows with equal ``order`` are taken in
