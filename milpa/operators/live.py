@@ -158,7 +158,7 @@ def freshness(parsed: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
     their ``date_time`` is null, which the running maximum skips) and
     ``first_copy`` is false on redelivered copies of a seq. Filters on status
     belong after this scan: a filter on parsed columns placed before it would
-    be pushed into the parsing projection and re-evaluate it per reference.
+    be pushed into the parsing projection and re-evaluate it once per use.
     """
     bounds = parsed.select("seq").agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
     scanned = prior_max(parsed, "station_id", "seq", "date_time", rows_per_chunk=rows_per_chunk,

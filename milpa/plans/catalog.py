@@ -115,7 +115,7 @@ def orphan_image_index_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# DuckDB statements of what the jobs above return, over views named after the tables.
 # ---------------------------------------------------------------------------
 
 CATALOG_TABLES_SQL = """

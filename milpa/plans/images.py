@@ -99,7 +99,7 @@ def audit_image_etags(spark: SparkSession, folder: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# DuckDB statements of what the jobs above return, over views named after the tables.
 # ---------------------------------------------------------------------------
 
 def _key_date_sql(file_expr: str) -> str:

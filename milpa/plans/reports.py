@@ -59,7 +59,7 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# DuckDB statements of what the jobs above return, over views named after the tables.
 # ---------------------------------------------------------------------------
 
 REPORT_TIME_SQL = r"""CASE

@@ -86,7 +86,7 @@ def last_registers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return with default
+# DuckDB statements of what the jobs above return with default
 # parameters, over views named after the landed tables.
 # ---------------------------------------------------------------------------
 
