@@ -9,6 +9,8 @@ from milpa.operators import images as im
 from milpa.operators.tables import read_if_exists
 from milpa.plans.catalog import CATALOG_TABLES_SQL, catalog_tables
 from milpa.schemas import IMAGE_INDEX
+
+REQUESTS = "area_name string, product_name string, image_date date"
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 
@@ -74,9 +76,15 @@ def list_images(spark: SparkSession, folder: str, area_name: str | None = None,
     return im.list_images(read_table(spark, folder, "image_store"), area_name, product_name, bucket)
 
 
-def get_images(spark: SparkSession, folder: str, requests: DataFrame | None = None,
+def get_images(spark: SparkSession, folder: str, requests: DataFrame | list | None = None,
                year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
-    """Image bytes for the given requests, by default one per image-index row."""
+    """Image bytes for the given requests, by default one per image-index row.
+
+    ``requests`` may be a DataFrame or a list of (area_name, product_name,
+    image_date) tuples.
+    """
+    if isinstance(requests, list):
+        requests = spark.createDataFrame(requests, REQUESTS)
     if requests is None:
         areas_df, products_df = catalog_tables(spark, folder)
         requests = im.index_requests(read_table(spark, folder, "image_index"), areas_df, products_df)

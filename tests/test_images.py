@@ -149,3 +149,15 @@ def test_export_holds_every_listed_image(spark, sf_mid):
     got = {(r.area_name, r.product_name, r.tier): set(r.members)
            for r in jobs.export_image_zip(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_get_images_from_a_list(spark, sf_mid):
+    store = pq.read_table(os.path.join(sf_mid, "image_store.parquet")).to_pylist()
+    hot = next(r for r in store if r["bucket"] == "hot" and "copia" not in r["object_key"]
+               and r["object_key"].rsplit("/", 1)[1][:4] >= str(YEAR))
+    area, product, file_part = hot["object_key"].split("/", 2)
+    day = dt.date.fromisoformat(file_part[:10])
+    rows = jobs.get_images(spark, sf_mid, [(area, product, day), (area, product, dt.date(1999, 1, 1))]).collect()
+    got = {r.image_date: r for r in rows}
+    assert got[day].content == hot["content"] and got[day].download_name == f"{area}_{product}_{file_part}"
+    assert got[dt.date(1999, 1, 1)].content is None
