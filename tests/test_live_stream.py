@@ -9,6 +9,8 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from compare import rows_of_spark
 from milpa.operators import live
@@ -107,3 +109,26 @@ def test_every_seq_accounted_once(spark, sf_mid):
               .select("seq").collect()} - appended_seqs - set(refused_seqs)
     assert appended_seqs | set(refused_seqs) | silent == seqs
     assert not appended_seqs & set(refused_seqs)
+
+
+@settings(max_examples=3, deadline=None)
+@given(parts=st.integers(1, 5), stop_after=st.integers(0, 5), per_trigger=st.integers(1, 3))
+def test_any_split_and_restart_equals_batch(spark, sf_small, tmp_path_factory, parts, stop_after,
+                                             per_trigger):
+    scratch = str(tmp_path_factory.mktemp("split"))
+    staged = _land(sf_small, os.path.join(scratch, "staged"), parts)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    stations = station_table(spark, sf_small)
+    registers = read_table(spark, sf_small, "station_registers")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    cut = min(stop_after, len(staged))
+    for group in (staged[:cut], staged[cut:]):
+        for path in group:
+            shutil.copy2(path, landing)
+        streaming.start_ingest(spark, landing, stations, registers, out, ck,
+                               max_files_per_trigger=per_trigger).awaitTermination()
+    messages = spark.read.parquet(landing)
+    appended, refused = live.ingest_batch(messages, stations, registers)
+    assert _sorted(streaming.appended_rows(spark, out)) == _sorted(appended)
+    assert _sorted(streaming.rejected_rows(spark, out)) == _sorted(refused)
