@@ -113,8 +113,7 @@ def drop_empty_messages(parsed: DataFrame) -> DataFrame:
 
 
 def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior_max",
-              rows_per_chunk: int = 2_000_000, bounds: tuple | None = None,
-              first_flag: str | None = None) -> DataFrame:
+              rows_per_chunk: int = 2_000_000, bounds: tuple | None = None) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows (by ``order``) of the same ``key``.
 
     A prefix maximum computed as a two-level scan so that no key is held by a
@@ -128,9 +127,7 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
     spread over the seq range (one poll per station per interval) gives
     chunks of similar size, and a burst only makes its chunk larger.
     ``bounds`` is (row count, min, max) of ``order`` when already known.
-    ``first_flag``, if given, names a column that is true on the first of
-    rows sharing one ``order`` value. Rows with equal ``order`` are taken in
-    any order.
+    Rows with equal ``order`` are taken in any order.
     """
     n, lo, hi = bounds or df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
     if not n or lo is None:
@@ -138,12 +135,8 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
     chunks = max(1, math.ceil(n / rows_per_chunk))
     width = max(1, (hi - lo) // chunks + 1)
     chunked = df.withColumn("_chunk", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-    by_order = Window.partitionBy(key, "_chunk").orderBy(order)
-    inside = by_order.rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = chunked.withColumn("_inside", F.max(value).over(inside))
-    if first_flag:
-        previous = F.lag(order).over(by_order)
-        scanned = scanned.withColumn(first_flag, F.coalesce(previous != F.col(order), F.lit(True)))
     per_chunk = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(key, "_chunk", F.max("_cmax").over(before).alias("_carry"))
@@ -152,17 +145,21 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
 
 
 def freshness(parsed: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
-    """All parsed messages with ``passed`` (freshness rule) and ``first_copy`` flags.
-
-    ``passed`` is null for messages without a valid time (they take no part:
-    their ``date_time`` is null, which the running maximum skips) and
-    ``first_copy`` is false on redelivered copies of a seq. Filters on status
-    belong after this scan: a filter on parsed columns placed before it would
-    be pushed into the parsing projection and re-evaluate it once per use.
+    """Distinct parsed messages (one per seq) with the ``passed`` freshness flag.
+
+    Redelivered copies share a seq and are identical, so they are collapsed
+    first, by an aggregate that combines copies map-side; a message copied
+    many times therefore never lands whole in one task. ``passed`` is null
+    for messages without a valid time (they take no part: their
+    ``date_time`` is null, which the running maximum skips). Filters on
+    status belong after this scan: a filter on parsed columns placed before
+    it would be pushed into the parsing projection and re-evaluate it once
+    per use.
     """
     bounds = parsed.select("seq").agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
-    scanned = prior_max(parsed, "station_id", "seq", "date_time", rows_per_chunk=rows_per_chunk,
-                        bounds=tuple(bounds), first_flag="first_copy")
+    distinct = parsed.dropDuplicates(["seq"])
+    scanned = prior_max(distinct, "station_id", "seq", "date_time", rows_per_chunk=rows_per_chunk,
+                        bounds=tuple(bounds))
     passed = F.when(F.col("date_time").isNotNull(),
                     F.col("prior_max").isNull() | (F.col("date_time") > F.col("prior_max")))
     return scanned.withColumn("passed", passed).drop("prior_max")
@@ -226,7 +223,7 @@ def ingest_batch(messages: DataFrame, stations: DataFrame, registers: DataFrame
     """
     scanned = freshness(parse_messages(messages))
     appended, refused = route_passing(scanned.filter(F.col("passed")), stations, registers)
-    untimed = (scanned.filter(F.col("first_copy") & F.col("status").isin("unparseable", "bad_time"))
+    untimed = (scanned.filter(F.col("status").isin("unparseable", "bad_time"))
                .select("seq", "station_id", F.col("status").alias("reason")))
     return appended, refused.unionByName(untimed)
 
