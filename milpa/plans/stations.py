@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import stations as st
-from milpa.operators.tables import append_new_rows
-from milpa.schemas import STATIONS
+from milpa.operators.tables import append_new_rows, read_if_exists
+from milpa.schemas import REGISTERS, STATIONS
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 
@@ -209,3 +209,20 @@ def load_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stations")
     return load_stations_into(spark, read_table(spark, folder, "weather_stations"),
                               f"{work}/stations", f"{work}/rejected_stations")
+
+
+def register_table(spark: SparkSession, folder: str, added: list[str] = ()) -> DataFrame:
+    """The register table: landed rows plus rows appended later under ``added`` folders.
+
+    ``added`` lists folders written by the report backfill (``backfill_into``)
+    or by the live stream (its ``appended`` folder); their partition columns
+    are dropped. The result feeds any rollup in ``milpa.operators.stations``.
+    Appends only ever add keys the table lacked, so the union has one row per
+    key.
+    """
+    table = read_table(spark, folder, "station_registers")
+    for path in added:
+        rows = read_if_exists(spark, path)
+        if rows is not None:
+            table = table.unionByName(rows.select(*REGISTERS.fieldNames()))
+    return table

@@ -132,3 +132,19 @@ def test_any_split_and_restart_equals_batch(spark, sf_small, tmp_path_factory, p
     appended, refused = live.ingest_batch(messages, stations, registers)
     assert _sorted(streaming.appended_rows(spark, out)) == _sorted(appended)
     assert _sorted(streaming.rejected_rows(spark, out)) == _sorted(refused)
+
+
+def test_register_table_includes_appended_rows(spark, sf_small, scratch):
+    from milpa.operators import stations as st
+    from milpa.plans.stations import register_table
+    landing = os.path.join(scratch, "landing")
+    _land(sf_small, landing, 2)
+    stations = station_table(spark, sf_small)
+    registers = read_table(spark, sf_small, "station_registers")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    streaming.start_ingest(spark, landing, stations, registers, out, ck).awaitTermination()
+    table = register_table(spark, sf_small, [os.path.join(out, "appended"), os.path.join(scratch, "none")])
+    added = streaming.appended_rows(spark, out).count()
+    assert table.count() == registers.count() + added
+    assert table.select("station_id", "date_time").distinct().count() == table.count()
+    assert st.daily_avg_temp_precip(table, None, None).count() >= st.daily_avg_temp_precip(registers, None, None).count()
