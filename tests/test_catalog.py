@@ -40,7 +40,8 @@ def _t(*a):
 
 def _catalog(spark):
     """Area payload rows made up for the test."""
-    p = lambda i, n: (i, n, "t")
+    def p(i, n):
+        return (i, n, "t")
     rows = [
         (_t(2024, 9, 1), 1, "Norte", "T", True, [p(10, "ndvi"), p(11, None), p(10, "otro")]),
         (_t(2024, 11, 1), 1, "Norte nuevo", "T", True, [p(12, "msi")]),
