@@ -21,7 +21,7 @@ from milpa.llm.text import Words, word_chunks
 from milpa.llm.training import Adam, bounded_sample
 from milpa.session import ship_to_workers
 
-#: Labelled documents to learn from, at most.
+#: Labelled documents to learn from, about.
 TRAINING_TEXTS = 2000
 STATES, STEPS, BATCH = 12, 900, 512
 PIECE_BYTES = 32
@@ -187,7 +187,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Predict the language of every document.
 
-    Learns from at most TRAINING_TEXTS of the documents that have a language (and
+    Learns from about TRAINING_TEXTS of the documents that have a language (and
     meet ``learn_from``), by text alone. Returns, per input row: ``document`` (a
     struct of the columns ``carry``), ``lang_pred`` and ``score``, the language's
     mean probability over the whole text. Null texts, texts without a letter, and all texts where nothing can be
@@ -195,10 +195,11 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
     rows get equal results; an empty table gives an empty result.
     """
     ship_to_workers(docs.sparkSession)
-    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    known = docs.filter(F.col(lang_col).isNotNull())
     known = known if learn_from is None else known.filter(learn_from)
-    sample = bounded_sample(known.select(id_col, text_col, lang_col), TRAINING_TEXTS, id_col)
-    network = train_network([row[text_col] for row in sample], [row[lang_col] for row in sample])
+    sample = sorted(bounded_sample(known.select(id_col, text_col, lang_col), TRAINING_TEXTS, id_col).collect(),
+                    key=lambda row: (row[id_col], row[text_col] or ""))
+    network = train_network([row[text_col] or "" for row in sample], [row[lang_col] for row in sample])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, names = WordLabels(network), np.array([*network.languages, UNKNOWN], dtype=object)

@@ -19,7 +19,7 @@ from milpa.llm.text import binary_parts, chunks, split_words
 from milpa.llm.training import Adam, bounded_sample
 from milpa.session import ship_to_workers
 
-#: Labelled documents to learn from, at most.
+#: Labelled documents to learn from, about.
 TRAINING_TEXTS = 3000
 STEPS, RATE, SHRINK = 250, 0.05, 1e-3
 
@@ -159,15 +159,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality") -> DataFrame:
     """Quality of every document: ``id_col`` and ``score``, from 0 to 1.
 
-    Learns from at most TRAINING_TEXTS of the documents that ``labels`` (``id_col``,
+    Learns from about TRAINING_TEXTS of the documents that ``labels`` (``id_col``,
     ``label_col`` 1 for good, 0 for bad) marks, by text alone. Null texts are scored
     as empty ones, which are a single empty line; repeated rows get equal scores.
     Without labelled documents every score is 0.5.
     """
     ship_to_workers(docs.sparkSession)
     marked = labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).alias("_label"))
-    known = docs.select(id_col, text_col).join(marked, id_col)
-    sample = bounded_sample(known, TRAINING_TEXTS, id_col)
+    # The sample is bounded by a parameter, so it can be sent to every task.
+    chosen = F.broadcast(bounded_sample(marked, TRAINING_TEXTS, id_col))
+    sample = sorted(docs.select(id_col, text_col).join(chosen, id_col).collect(),
+                    key=lambda row: (row[id_col], row[text_col] or ""))
     model = train_lines([row[text_col] or "" for row in sample], [row["_label"] for row in sample]) if sample else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

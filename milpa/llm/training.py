@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(labelled: DataFrame, rows: int, id_col: str) -> list:
-    """At most ``rows`` labelled rows for training, chosen by a hash of their id and so the same on every run."""
-    return labelled.orderBy(F.xxhash64(id_col), id_col).limit(rows).collect()
+def bounded_sample(labelled: DataFrame, rows: int, id_col: str) -> DataFrame:
+    """About ``rows`` labelled rows for training (all, if fewer), the same on every run.
+
+    A hash of the id decides for each row by itself, so nothing but the sample leaves
+    the tasks. The count reads only the columns that ``labelled`` filters by.
+    """
+    total = labelled.count()
+    if total <= rows:
+        return labelled
+    return labelled.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 32)) < int(rows / total * (1 << 32)))
 
 
 class Adam:
