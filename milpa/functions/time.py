@@ -61,14 +61,12 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def as_timestamp(value: str | dt.datetime | Column) -> Column:
-    """A timestamp literal; naive strings and datetimes are read as UTC."""
+    """A timestamp literal of a datetime or ISO text; without a UTC offset it is read as UTC."""
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return F.lit(value)
-    return _ntz_as_utc(F.lit(value).cast("timestamp_ntz"))
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
 
 
 def check_range(start, end) -> None:
@@ -147,13 +145,6 @@ def infer_year(parts: Column | str, received_at: Column | str) -> Column:
     return F.when(this_year > rec, fecha_at_year(parts, year - 1)).otherwise(this_year)
 
 
-def _ntz_as_utc(ntz: Column) -> Column:
-    """A wall-clock timestamp_ntz read as UTC, independent of the session zone."""
-    days = F.unix_date(F.to_date(ntz))
-    micros_in_day = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long") * 1_000_000
-    return F.timestamp_micros(days.cast("long") * 86_400_000_000 + micros_in_day)
-
-
 MAX_REQUEST_DAYS = 12
 INCREMENTAL_LOOKBACK_DAYS = 10
 

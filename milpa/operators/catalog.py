@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milpa.functions.json_text import only_json
 from milpa.functions.time import as_timestamp, request_window, utc_date
-from milpa.operators.joins import small_side
 from milpa.operators.tables import first_per_key
 
 # Direct-download address for a shared-drive file id: prefix, file id, suffix.
@@ -95,7 +95,7 @@ def area_products(catalog: DataFrame) -> DataFrame:
 
 def list_products(area_products_df: DataFrame, areas_df: DataFrame) -> DataFrame:
     """Every area product whose area exists, with the area name."""
-    return area_products_df.join(small_side(areas_df), on="area_id", how="inner").select(
+    return area_products_df.join(areas_df, on="area_id", how="inner").select(
         "area_id", "product_id", "product_name", "area_name")
 
 
@@ -156,7 +156,7 @@ def image_download_urls(responses: DataFrame) -> DataFrame:
     link_v = F.try_variant_get(body, "$.download_link", "variant")
     link = F.try_variant_get(body, "$.download_link", "string")
     parts = F.split(link, "/")
-    ok = ((F.col("status") == 200) & F.schema_of_variant(body).startswith("OBJECT")
+    ok = ((F.col("status") == 200) & only_json("body") & F.schema_of_variant(body).startswith("OBJECT")
           & (F.schema_of_variant(link_v) == "STRING") & (F.size(parts) >= 2))
     file_id = F.try_element_at(parts, F.lit(-2))
     return (responses.filter(F.coalesce(ok, F.lit(False)))
@@ -188,9 +188,8 @@ def etags_in_range(index: DataFrame, start, end, area_id: int | None = None,
 def orphan_image_index_rows(index: DataFrame, areas_df: DataFrame,
                             area_products_df: DataFrame) -> DataFrame:
     """Index rows whose area, or (area, product) pair, is missing from the catalog."""
-    known_area = small_side(areas_df.select("area_id").withColumn("_area", F.lit(True)))
-    known_pair = small_side(area_products_df.select("area_id", "product_id")
-                            .withColumn("_pair", F.lit(True)))
+    known_area = areas_df.select("area_id").withColumn("_area", F.lit(True))
+    known_pair = area_products_df.select("area_id", "product_id").withColumn("_pair", F.lit(True))
     tagged = (index.join(known_area, on="area_id", how="left")
               .join(known_pair, on=["area_id", "product_id"], how="left"))
     reason = (F.when(F.col("_area").isNull(), F.lit("unknown_area"))

@@ -29,7 +29,6 @@ from milpa.functions.images import (
     normalized_etag, storage_tier,
 )
 from milpa.functions.time import utc_date, utc_midnight
-from milpa.operators.joins import small_side
 from milpa.operators.tables import first_per_key
 from milpa.session import ship_to_workers
 
@@ -100,7 +99,7 @@ def classified_members(archives: DataFrame, areas_df: DataFrame, area_products_d
     not a real YYYYMMDD date). Whole-archive refusals keep a null member.
     """
     members = explode_image_archives(archives)
-    names = small_side(named_pairs(areas_df, area_products_df))
+    names = named_pairs(areas_df, area_products_df)
     tagged = members.join(names, on=["area_id", "product_id"], how="left")
     day = member_date("member")
     reason = (F.when(~F.col("readable"), F.lit("bad_archive"))
@@ -195,7 +194,7 @@ def get_images(requests: DataFrame, store: DataFrame, year_partition: int) -> Da
 
 def index_requests(index: DataFrame, areas_df: DataFrame, area_products_df: DataFrame) -> DataFrame:
     """One image request per index row that the catalog can name."""
-    names = small_side(named_pairs(areas_df, area_products_df))
+    names = named_pairs(areas_df, area_products_df)
     return index.join(names, on=["area_id", "product_id"], how="inner").select(
         "area_name", "product_name", utc_date("date_time").alias("image_date"))
 
@@ -251,13 +250,14 @@ def export_image_zip(store: DataFrame, year_partition: int) -> DataFrame:
 def audit_image_etags(index: DataFrame, store: DataFrame, areas_df: DataFrame,
                       area_products_df: DataFrame, year_partition: int) -> DataFrame:
     """Each index row checked against its stored object: match, mismatch, missing, unknown_product."""
-    names = small_side(named_pairs(areas_df, area_products_df))
+    names = named_pairs(areas_df, area_products_df)
     day = utc_date("date_time")
     keyed = (index.join(names, on=["area_id", "product_id"], how="left")
              .withColumn("object_key", image_key("area_name", "product_name", day))
              .withColumn("bucket", storage_tier(day, year_partition)))
-    hashes = _unique_objects(store, "content").select(
-        "bucket", "object_key", content_etag("content").alias("_md5"))
+    # Hashed in the scan: only keys and digests are shuffled.
+    hashes = store.select("bucket", "object_key", content_etag("content").alias("_md5"))
+    hashes = hashes.groupBy("bucket", "object_key").agg(F.min("_md5").alias("_md5"))
     checked = keyed.join(hashes, on=["bucket", "object_key"], how="left")
     status = (F.when(F.col("area_name").isNull(), F.lit("unknown_product"))
               .when(F.col("_md5").isNull(), F.lit("missing"))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and range pruning of a large side."""
+"""Range pruning of the large side of a join."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides at or under this many rows are broadcast; larger ones shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The count runs first (a cheap job over a dimension table), so a dimension
-    that grows past the bound falls back to a shuffle join instead of
-    overflowing executor memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def prune_to_range(large: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Rows of ``large`` whose ``column`` lies within the min..max of ``batch``.
 

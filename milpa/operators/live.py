@@ -21,9 +21,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milpa.functions.json_text import STRICT_JSON, beside_nothing, only_json
 from milpa.functions.readings import reading_value
 from milpa.functions.time import fecha_at_year, fecha_parts, received_year, time_bucket
-from milpa.operators.joins import small_side
 from milpa.schemas import MEASURES
 
 # Body key of each register measure, in register order.
@@ -42,7 +42,7 @@ VALID_TIME = ["ok", "bad_reading"]
 PARSED_COLUMNS = ["seq", "station_id", "received_at", "status", "date_time", *MEASURES]
 
 
-BODY_SCHEMA = "fecha string, lecturas map<string,string>"
+BODY_FIELDS = "fecha:string,lecturas:map<string,string>"
 
 
 def _reading(readings: Column, key: str, missing: float | None) -> Column:
@@ -59,19 +59,23 @@ def parse_messages(messages: DataFrame, missing: float | None = 0.0) -> DataFram
     ``missing`` is the value of an absent key. Works on batch and streaming
     frames alike.
 
-    Validity is judged by ``try_parse_json``; the fields come from
-    ``from_json``, which reads a JSON number in ``lecturas`` as its text,
+    The body is read as the first of two elements of a JSON array, so text after
+    it cannot pass. Where that finds no fields, ``only_json`` judges validity.
+    ``from_json`` reads a JSON number in ``lecturas`` as its text,
     keeps a JSON null as a null entry (unlike an absent key), and gives a null
     map for ``[]``, ``null`` or any non-object. Each stage is its own
     projection so the body is decoded once per row.
     """
     decoded = messages.select(
-        "seq", "station_id", "received_at", "body", F.from_json("body", BODY_SCHEMA).alias("_j"))
+        "seq", "station_id", "received_at", "body",
+        F.from_json(beside_nothing("body"), f"array<struct<{BODY_FIELDS}>>", STRICT_JSON).alias("_a"))
+    decoded = decoded.select("seq", "station_id", "received_at", "body",
+                             F.when(F.size("_a") == 2, F.col("_a")[0]).alias("_j"))
     nothing = F.col("_j").isNull() | (F.col("_j.fecha").isNull() & F.col("_j.lecturas").isNull())
     fields = decoded.select(
         "seq", "station_id", "received_at",
         # The second, validating parse runs only where from_json found no field.
-        F.coalesce(F.when(nothing & F.col("body").isNotNull(), F.try_parse_json("body").isNull()),
+        F.coalesce(F.when(nothing & F.col("body").isNotNull(), ~only_json("body")),
                    F.lit(False)).alias("_bad_json"),
         F.col("_j.lecturas").alias("_r"), fecha_parts(F.col("_j.fecha")).alias("_p"))
     candidate = fields.select(
@@ -113,7 +117,7 @@ def drop_empty_messages(parsed: DataFrame) -> DataFrame:
 
 
 def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior_max",
-              rows_per_chunk: int = 2_000_000, bounds: tuple | None = None) -> DataFrame:
+              rows_per_chunk: int = 2_000_000) -> DataFrame:
     """Add ``out``: the max of ``value`` over earlier rows (by ``order``) of the same ``key``.
 
     A prefix maximum computed as a two-level scan so that no key is held by a
@@ -123,18 +127,15 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
     carried in from earlier chunks, and the two combine. Only one shuffle of
     the rows happens: the chunk maxima are read from the windowed rows, which
     are already partitioned by (key, chunk). Null values are skipped.
-    Chunks are equal-width ranges of ``order``; a feed whose arrivals are
-    spread over the seq range (one poll per station per interval) gives
-    chunks of similar size, and a burst only makes its chunk larger.
-    ``bounds`` is (row count, min, max) of ``order`` when already known.
-    Rows with equal ``order`` are taken in any order.
+    Chunks end at approximate quantiles of ``order``, so gaps and stray values
+    do not make them uneven. Rows with equal ``order`` are taken in any order.
     """
-    n, lo, hi = bounds or df.agg(F.count(F.lit(1)), F.min(order), F.max(order)).first()
-    if not n or lo is None:
-        lo, hi, n = 0, 0, 1
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    width = max(1, (hi - lo) // chunks + 1)
-    chunked = df.withColumn("_chunk", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    chunks = max(1, math.ceil(df.select(order).count() / rows_per_chunk))
+    borders = df.select(order).approxQuantile(order, [i / chunks for i in range(1, chunks)], 0.1 / chunks) \
+        if chunks > 1 else []
+    chunk = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(borders))]), lambda b: b <= F.col(order))) \
+        if borders else F.lit(0)
+    chunked = df.withColumn("_chunk", chunk)
     inside = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = chunked.withColumn("_inside", F.max(value).over(inside))
     per_chunk = chunked.groupBy(key, "_chunk").agg(F.max(value).alias("_cmax"))
@@ -144,7 +145,7 @@ def prior_max(df: DataFrame, key: str, order: str, value: str, out: str = "prior
     return joined.withColumn(out, F.greatest("_inside", "_carry")).drop("_chunk", "_inside", "_carry")
 
 
-def freshness(parsed: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def freshness(parsed: DataFrame, rows_per_chunk: int = 2_000_000, marks: DataFrame | None = None) -> DataFrame:
     """Distinct parsed messages (one per seq) with the ``passed`` freshness flag.
 
     Redelivered copies share a seq and are identical, so they are collapsed
@@ -154,12 +155,14 @@ def freshness(parsed: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
     ``date_time`` is null, which the running maximum skips). Filters on
     status belong after this scan: a filter on parsed columns placed before
     it would be pushed into the parsing projection and re-evaluate it once
-    per use.
+    per use. ``marks`` (station_id, last_time) holds the newest time that each
+    station passed in earlier batches.
     """
-    bounds = parsed.select("seq").agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
     distinct = parsed.dropDuplicates(["seq"])
-    scanned = prior_max(distinct, "station_id", "seq", "date_time", rows_per_chunk=rows_per_chunk,
-                        bounds=tuple(bounds))
+    scanned = prior_max(distinct, "station_id", "seq", "date_time", rows_per_chunk=rows_per_chunk)
+    if marks is not None:
+        scanned = (scanned.join(marks, "station_id", "left")
+                   .withColumn("prior_max", F.greatest("prior_max", "last_time")).drop("last_time"))
     passed = F.when(F.col("date_time").isNotNull(),
                     F.col("prior_max").isNull() | (F.col("date_time") > F.col("prior_max")))
     return scanned.withColumn("passed", passed).drop("prior_max")
@@ -185,8 +188,8 @@ def station_freshness(parsed: DataFrame) -> DataFrame:
 
 
 def known_stations(stations: DataFrame) -> DataFrame:
-    """Distinct station ids flagged ``_known``, broadcast when their count allows."""
-    return small_side(stations.select("station_id").distinct().withColumn("_known", F.lit(True)))
+    """Distinct station ids flagged ``_known``."""
+    return stations.select("station_id").distinct().withColumn("_known", F.lit(True))
 
 
 def route_passing(passing: DataFrame, stations: DataFrame, registers: DataFrame | None,

@@ -23,18 +23,20 @@ def register_gaps(registers: DataFrame, min_gap_minutes: int = READING_INTERVAL_
     """Gaps longer than ``min_gap_minutes`` between consecutive readings of a station.
 
     One row per gap: station_id, gap_start (the reading before the gap),
-    gap_end (the next reading), gap_minutes and missed_readings (grid slots
-    of 15 minutes with no reading in between). Repeated times count once.
+    gap_end (the next reading), gap_minutes and missed_readings (times of
+    the 15-minute grid strictly between the two). Repeated times count once.
     """
     times = registers.select("station_id", "date_time").filter(F.col("date_time").isNotNull())
     keyed = times.withColumn("_us", F.unix_micros("date_time"))
     scanned = prior_max(keyed, "station_id", "_us", "_us", out="_prev_us", rows_per_chunk=rows_per_chunk)
     minutes = (F.col("_us") - F.col("_prev_us")) / F.lit(60_000_000)
     gaps = scanned.filter(F.col("_prev_us").isNotNull() & (minutes > F.lit(min_gap_minutes)))
+    slot = READING_INTERVAL_MINUTES * 60_000_000
     return gaps.select(
         "station_id", F.timestamp_micros("_prev_us").alias("gap_start"),
         F.col("date_time").alias("gap_end"), minutes.alias("gap_minutes"),
-        (F.ceil(minutes / F.lit(READING_INTERVAL_MINUTES)) - 1).cast("long").alias("missed_readings"),
+        (F.floor((F.col("_us") - 1) / F.lit(slot)) - F.floor(F.col("_prev_us") / F.lit(slot)))
+        .cast("long").alias("missed_readings"),
     ).distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from milpa.functions.readings import report_cell
 from milpa.functions.time import REPORT_TIME_ZONE, parse_report_time
-from milpa.operators.joins import prune_to_range, small_side
+from milpa.operators.joins import prune_to_range
 from milpa.operators.tables import first_per_key, new_rows, split_checked
 
 # Report cell and the register measure it fills; eto has no register column.
@@ -41,7 +41,7 @@ def station_names(entries: DataFrame) -> DataFrame:
 
 def resolve_report_stations(reports: DataFrame, entries: DataFrame) -> DataFrame:
     """Every report row with the station id its exact ``estacion`` name gives (or null)."""
-    names = small_side(station_names(entries).withColumnRenamed("name", "estacion"))
+    names = station_names(entries).withColumnRenamed("name", "estacion")
     return reports.join(names, on="estacion", how="left")
 
 

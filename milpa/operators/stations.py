@@ -198,34 +198,20 @@ def hourly_heat_index(registers: DataFrame, start, end, order: str | None = "asc
     return _ordered(out, ["hour", "station_id"], order)
 
 
-def _newest(registers: DataFrame) -> DataFrame:
-    newest = F.max_by(
-        F.struct(nan_to_null("temperature").alias("t"), nan_to_null("wind_speed").alias("w"),
-                 nan_to_null("precipitation").alias("p")),
-        "date_time")
-    return registers.groupBy("station_id").agg(newest.alias("_n"), F.max("date_time").alias("date_time"))
-
-
-def last_values(registers: DataFrame) -> DataFrame:
-    """Per station: temperature, wind speed and precipitation of its newest row.
+def last_registers(registers: DataFrame) -> DataFrame:
+    """Per station: newest date_time with that row's temperature, wind and precipitation.
 
-    A null (or NaN) in the newest row stays null. One map-side-combined
-    aggregate, no self-join.
+    A null (or NaN) in the newest row stays null. Each value has its own
+    ``max_by``, which keeps the map-side-combined aggregate a hash aggregate.
     """
-    return _newest(registers).select(
-        "station_id", F.col("_n.t").alias("last_temp"), F.col("_n.w").alias("last_wind_speed"),
-        F.col("_n.p").alias("last_precip"))
+    def newest(measure: str) -> Column:
+        return F.max_by(nan_to_null(measure), "date_time")
 
-
-def last_registers(registers: DataFrame) -> DataFrame:
-    """Per station: newest date_time with that row's temperature, wind and precipitation."""
-    return _newest(registers).select(
-        "station_id", F.col("_n.t").alias("last_temp"), F.col("_n.w").alias("last_wind_speed"),
-        F.col("_n.p").alias("last_precip"), "date_time")
+    return (registers.groupBy("station_id")
+            .agg(newest("temperature").alias("last_temp"), newest("wind_speed").alias("last_wind_speed"),
+                 newest("precipitation").alias("last_precip"), F.max("date_time").alias("date_time")))
 
 
-def latest_reading_time(registers: DataFrame) -> dt.datetime | None:
-    """The newest date_time in the table (one scalar), as an aware UTC datetime."""
-    newest = registers.agg(F.max("date_time")).first()[0]
-    return None if newest is None else newest.astimezone(dt.timezone.utc)
-
+def last_values(registers: DataFrame) -> DataFrame:
+    """Per station: temperature, wind speed and precipitation of its newest row."""
+    return last_registers(registers).drop("date_time")

@@ -98,6 +98,12 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequ
     return fresh
 
 
+def append_refusals(spark: SparkSession, refused: DataFrame, path: str) -> None:
+    """Append refused rows to the table at ``path``, but for those that an earlier load wrote there."""
+    written = read_if_exists(spark, path, refused.schema)
+    (refused if written is None else refused.exceptAll(written)).write.mode("append").parquet(path)
+
+
 def split_checked(df: DataFrame, checks: Sequence[tuple[str, Column]],
                   reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Split rows by ordered checks: the first failing check names the reason.

@@ -21,8 +21,8 @@ def table_volume(tables: dict[str, DataFrame]) -> DataFrame:
         per_file = (df.select(F.col("_metadata.file_path").alias("f"),
                               F.col("_metadata.file_size").alias("s"))
                     .groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s")))
-        parts.append(per_file.agg(F.sum("n").cast("long").alias("row_count"),
-                                  F.sum("s").cast("long").alias("size_in_bytes"))
+        parts.append(per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+                                  F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("size_in_bytes"))
                      .select(F.lit(name).alias("table_name"), "row_count", "size_in_bytes"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -34,12 +34,12 @@ def growth_curve(registers: DataFrame) -> DataFrame:
     cumulative_bytes is the stored size of the rows counted so far. The
     running totals are a window over one row per day.
     """
-    with_file = registers.select(utc_date("date_time").alias("day"),
-                                 F.col("_metadata.file_path").alias("f"),
-                                 F.col("_metadata.file_size").alias("s"))
-    per_file = with_file.groupBy("f").agg(F.count(F.lit(1)).alias("file_rows"))
-    charged = with_file.join(per_file, on="f").withColumn("b", F.col("s") / F.col("file_rows"))
-    days = charged.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"), F.sum("b").alias("day_bytes"))
+    # One row per file and day is all that leaves the scan.
+    parts = (registers.groupBy(utc_date("date_time").alias("day"), F.col("_metadata.file_path").alias("f"),
+                               F.col("_metadata.file_size").alias("s")).agg(F.count(F.lit(1)).alias("n")))
+    file_rows = F.sum("n").over(Window.partitionBy("f"))
+    charged = parts.withColumn("b", F.col("s") * F.col("n") / file_rows)
+    days = charged.groupBy("day").agg(F.sum("n").alias("day_rows"), F.sum("b").alias("day_bytes"))
     ordered = Window.orderBy("day")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     return days.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milpa.operators import images as im
-from milpa.operators.tables import read_if_exists
+from milpa.operators.tables import append_refusals, read_if_exists
 from milpa.plans.catalog import CATALOG_TABLES_SQL, catalog_tables
 from milpa.schemas import IMAGE_INDEX
 
@@ -43,8 +43,8 @@ def load_archives_into(spark: SparkSession, archives: DataFrame, areas_df: DataF
             .partitionBy("tier").parquet(store_path)
         batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
         im.index_rows(batch).write.mode("append").parquet(index_path)
-        im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, classified) \
-            .write.mode("append").parquet(rejects_path)
+        refused = im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, classified)
+        append_refusals(spark, refused, rejects_path)
     finally:
         classified.unpersist()
     return batch.select("area_id", "product_id", "image_date", "object_key", "tier",

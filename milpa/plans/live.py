@@ -21,8 +21,8 @@ def parse_live_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_newer_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Live messages that pass the per-station freshness rule."""
-    return live.keep_newer_readings(live.parse_messages(_messages(spark, folder)))
+    """Messages that pass the per-station freshness rule in the streaming ingest."""
+    return streaming.passing_rows(spark, run_live_ingest(spark, folder))
 
 
 def station_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,27 +36,20 @@ def ingest_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
                              read_table(spark, folder, "station_registers"))
 
 
-_RUNS: dict[tuple[str, str], str] = {}
+def run_live_ingest(spark: SparkSession, folder: str, registers: DataFrame | None = None) -> str:
+    """Run the streaming ingest over all landed messages into a fresh work folder; return its output folder.
 
-
-def run_live_ingest(spark: SparkSession, folder: str) -> str:
-    """Run the streaming ingest over the landed messages once per session; return its output folder.
-
-    The stream reads the landed message table as a file source with an
-    ``availableNow`` trigger, keeps its checkpoint and outputs in a fresh
-    folder under the checkpoint root, and stops when all landed files are
-    processed.
+    ``registers`` is the table whose keys are taken, by default the landed one.
+    For a feed that goes on, call ``start_ingest`` with a checkpoint that is kept.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _RUNS:
-        work = new_work_dir(spark, "live")
-        query = streaming.start_ingest(
-            spark, folder, station_table(spark, folder),
-            read_table(spark, folder, "station_registers"), f"{work}/out", f"{work}/checkpoint",
-            glob=table_path("", "station_messages").lstrip("/"))
-        query.awaitTermination()
-        _RUNS[key] = f"{work}/out"
-    return _RUNS[key]
+    work = new_work_dir(spark, "live")
+    # As a pattern, the path names the table whether it is one file or a folder of part files.
+    messages = table_path(folder, "station_messages")
+    if registers is None:
+        registers = read_table(spark, folder, "station_registers")
+    streaming.start_ingest(spark, f"{messages[:-1]}[{messages[-1]}]", station_table(spark, folder), registers,
+                           f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return f"{work}/out"
 
 
 def ingest_live_messages(spark: SparkSession, folder: str) -> DataFrame:

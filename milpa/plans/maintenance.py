@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from milpa.operators.joins import small_side
 from milpa.operators.tables import delete_keys
 from milpa.plans.catalog import catalog_tables
 from milpa.plans.stations import station_table
@@ -32,7 +31,7 @@ _PAIRS = StructType([StructField("area_id", IntegerType(), False),
 def delete_stations(stations: DataFrame, registers: DataFrame,
                     deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(stations, registers) without the deleted station ids."""
-    ids = small_side(deleted.select("station_id").distinct())
+    ids = deleted.select("station_id").distinct()
     return delete_keys(stations, ids, ["station_id"]), delete_keys(registers, ids, ["station_id"])
 
 
@@ -40,8 +39,8 @@ def delete_areas(areas_df: DataFrame, area_products_df: DataFrame, index: DataFr
                  deleted_areas: DataFrame, deleted_pairs: DataFrame
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(areas, area products, image index) without deleted areas and area products."""
-    areas_gone = small_side(deleted_areas.select("area_id").distinct())
-    pairs_gone = small_side(deleted_pairs.select("area_id", "product_id").distinct())
+    areas_gone = deleted_areas.select("area_id").distinct()
+    pairs_gone = deleted_pairs.select("area_id", "product_id").distinct()
     keep_areas = delete_keys(areas_df, areas_gone, ["area_id"])
     keep_products = delete_keys(delete_keys(area_products_df, areas_gone, ["area_id"]),
                                 pairs_gone, ["area_id", "product_id"])

@@ -24,7 +24,7 @@ p AS (SELECT station_id, date_time,
              lag(date_time) OVER (PARTITION BY station_id ORDER BY date_time) AS prev FROM t)
 SELECT station_id, prev AS gap_start, date_time AS gap_end,
        (epoch_us(date_time) - epoch_us(prev)) / 60000000.0 AS gap_minutes,
-       CAST(ceil((epoch_us(date_time) - epoch_us(prev)) / 60000000.0 / 15) - 1 AS BIGINT) AS missed_readings
+       (epoch_us(date_time) - 1) // 900000000 - epoch_us(prev) // 900000000 AS missed_readings
 FROM p WHERE prev IS NOT NULL AND (epoch_us(date_time) - epoch_us(prev)) / 60000000.0 > 15"""
 
 DAILY_COVERAGE_SQL = """

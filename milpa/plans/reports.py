@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import reports as rp
-from milpa.operators.tables import merge_registers, read_if_exists
+from milpa.operators.tables import append_refusals, merge_registers, read_if_exists
 from milpa.schemas import REGISTERS
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
@@ -33,26 +33,35 @@ def rejected_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_station_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Register rows the backfill of the landed reports appends to station_registers."""
+    """Append the landed reports to the register table, in a fresh folder beside the landed rows.
+
+    Refused report rows are written next to it. Returns the rows appended.
+    """
     reports, entries = _inputs(spark, folder)
-    registers = read_table(spark, folder, "station_registers")
-    return rp.backfill_rows(reports, entries, registers)
+    work = new_work_dir(spark, "registers")
+    return backfill_into(spark, reports, entries, f"{work}/registers", f"{work}/rejected",
+                         landed=read_table(spark, folder, "station_registers"))
 
 
 def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
-                  registers_path: str, rejects_path: str) -> DataFrame:
+                  registers_path: str, rejects_path: str, landed: DataFrame | None = None) -> DataFrame:
     """Append a report batch to the register table at ``registers_path``.
 
-    The rows to add are first written to a fresh folder under the checkpoint
-    root (cutting lineage and fixing the batch), then appended; refused rows
-    go to ``rejects_path`` with their reason. Returns the rows appended.
-    Running it again with the same reports appends nothing.
+    ``landed`` holds further register rows whose keys are taken. The rows to add
+    are first written to a fresh folder under the checkpoint root (cutting lineage
+    and fixing the batch), then appended; refused rows go to ``rejects_path`` with
+    their reason. Returns the rows appended. Running it again with the same
+    reports appends nothing to either table.
     """
     existing = read_if_exists(spark, registers_path)
+    if existing is not None:
+        existing = existing.select(*REGISTERS.fieldNames())
+    if landed is not None:
+        existing = landed if existing is None else landed.unionByName(existing)
     rows = rp.backfill_rows(reports, entries, existing)
     staged = new_work_dir(spark, "backfill")
     rows.write.parquet(staged)
-    rp.rejected_report_rows(reports, entries).write.mode("append").parquet(rejects_path)
+    append_refusals(spark, rp.rejected_report_rows(reports, entries), rejects_path)
     batch = spark.read.schema(REGISTERS).parquet(staged)
     merge_registers(spark, batch, registers_path, ["date_time"])
     return batch

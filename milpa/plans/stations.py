@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import stations as st
-from milpa.operators.tables import append_new_rows, read_if_exists
+from milpa.operators.tables import append_refusals, append_new_rows, read_if_exists
 from milpa.schemas import REGISTERS, STATIONS
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
@@ -43,15 +43,8 @@ def daily_avg_temp_precip(spark: SparkSession, folder: str, start=None, end=None
 
 
 def hourly_avg_temp_last_day(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Hourly means of the last day of readings.
-
-    Without ``as_of`` the reference instant is the table's newest reading, so
-    the job reports the most recent day the table holds.
-    """
-    registers = _registers(spark, folder)
-    if as_of is None:
-        as_of = st.latest_reading_time(registers)
-    return st.hourly_avg_temp_last_day(registers, as_of)
+    """Hourly means from one day before ``as_of`` (default: the current time) onward."""
+    return st.hourly_avg_temp_last_day(_registers(spark, folder), as_of)
 
 
 def daily_extremes(spark: SparkSession, folder: str, start=None, end=None,
@@ -144,7 +137,7 @@ HOURLY_AVG_TEMP_LAST_DAY_SQL = f"""
 WITH {CLEAN_REGISTERS_SQL}
 SELECT {_bucket_sql('1 hour')} AS bucket, station_id, avg(temperature) AS avg_temp
 FROM clean
-WHERE date_time >= (SELECT max(date_time) FROM station_registers) - INTERVAL 24 HOURS
+WHERE date_time >= now() - INTERVAL 24 HOURS
 GROUP BY 1, 2 ORDER BY 1 DESC, 2"""
 
 DAILY_EXTREMES_SQL = f"""
@@ -198,7 +191,7 @@ def load_stations_into(spark: SparkSession, entries: DataFrame, table_path: str,
     station ids the table lacks are appended, so a second load adds nothing.
     Returns the station table after the load.
     """
-    st.rejected_station_entries(entries).write.mode("append").parquet(rejects_path)
+    append_refusals(spark, st.rejected_station_entries(entries), rejects_path)
     append_new_rows(spark, st.station_table(entries), table_path, ["station_id"], ["station_id"],
                     schema=STATIONS)
     return spark.read.schema(STATIONS).parquet(table_path)

@@ -39,14 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage, keep streaming state or write intermediate tables
     put them here, because on a cluster it is the one location every executor
     and a restarted driver can reach. When the session names no checkpoint
-    folder, a ``_milpa_work`` folder inside the warehouse directory (the
-    cluster's shared table storage) is used instead.
+    folder, a ``_milpa_work`` folder inside the warehouse directory is used
+    instead, if all workers reach it: on a cluster it must not be a local path.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        local = sc.master.startswith("local") and not sc.master.startswith("local-cluster")
+        if not warehouse or not local and (warehouse.startswith("file:") or "://" not in warehouse):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = f"{warehouse.rstrip('/')}/_milpa_work"
     return root.rstrip("/")

@@ -35,11 +35,16 @@ def read_station_catalog(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of station objects, one entry per element, numbered in file order.
 
     Numbers are read as text so that a JSON integer coordinate survives; the
-    station load casts them. ``entry_no`` follows the order Spark reads the
-    elements, which for one file is the file order.
+    station load casts them. ``entry_no`` counts the elements of all files in
+    ``path``, file by file in path order.
     """
-    raw = spark.read.schema(STATION_JSON).option("multiLine", True).json(path)
-    numbered = raw.withColumn("entry_no", (F.monotonically_increasing_id() + 1).cast("int"))
+    raw = (spark.read.schema(STATION_JSON).option("multiLine", True).json(path)
+           .withColumns({"_file": F.col("_metadata.file_path"), "_at": F.monotonically_increasing_id()}))
+    place = F.row_number().over(Window.partitionBy("_file").orderBy("_at"))
+    sizes = raw.groupBy("_file").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")
+    numbered = (raw.withColumn("_place", place).join(sizes.select("_file", before.alias("_before")), "_file")
+                .withColumn("entry_no", (F.col("_before") + F.col("_place")).cast("int")))
     return numbered.select(
         "station_id", "entry_no", "name",
         F.col("latitude").try_cast("double").alias("latitude"),

@@ -1,10 +1,11 @@
 """The live feed as Structured Streaming jobs.
 
-``start_ingest`` reads landed messages as a file stream (arrival order is
-file order, and seq order within a file), parses them with the same function
-as the batch form, applies the freshness rule with per-station state that
-never expires, and routes each micro-batch in ``foreachBatch``:
+``start_ingest`` reads landed messages as a file stream and puts each
+micro-batch through the same parsing, freshness rule and checks as the batch
+form, in seq order within the batch. It writes:
 
+* ``marks/``       per station, the newest reading time accepted so far: the state
+  that the next batch starts from, which never expires;
 * ``passing/``     messages that passed the freshness rule (seq, station, time);
 * ``appended/``    new register rows (known station, key not stored yet);
 * ``rejected/``    refused messages with one reason;
@@ -20,91 +21,40 @@ the latest accepted reading and poll time per station.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
-)
 
 from milpa.functions.time import time_bucket, utc_month
 from milpa.operators import live
 from milpa.operators.joins import prune_to_range
 from milpa.operators.tables import first_per_key, read_if_exists
 from milpa.schemas import MEASURES, STATION_MESSAGES
-from milpa.session import ship_to_workers
-
-PARSED = StructType([
-    *[f for f in STATION_MESSAGES.fields if f.name != "body"],
-    StructField("status", StringType(), True),
-    StructField("date_time", TimestampType(), True),
-    *[StructField(m, DoubleType(), True) for m in MEASURES],
-])
-FRESH = StructType([*PARSED.fields, StructField("passed", BooleanType(), True)])
-# Per-station state: epoch microseconds of the newest reading time passed so far.
-MARK = StructType([StructField("last_time_us", LongType(), True)])
-
-
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                        glob: str | None = None) -> DataFrame:
-    """Landed message files in folder ``path`` (matching ``glob``) as a stream, oldest first."""
+
+
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed message files that the pattern or folder ``path`` names, as a stream, oldest first."""
     reader = spark.readStream.schema(STATION_MESSAGES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
 
 
-def _apply_mark(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-    """Freshness rule for one station over one micro-batch, in seq order.
-
-    All Arrow chunks of the station are gathered before sorting, because the
-    rule depends on the order across them. Empty messages take no part and
-    are not emitted.
-    """
-    batch = pd.concat(list(frames), ignore_index=True)
-    batch = batch[batch["status"] != "empty"].sort_values("seq", kind="stable")
-    if batch.empty:
-        return
-    lowest = np.iinfo(np.int64).min
-    seed = int(state.get[0]) if state.exists else lowest
-    valid = batch["time_us"].notna().to_numpy()
-    us = batch["time_us"].fillna(lowest).astype("int64").to_numpy()
-    running = np.maximum.accumulate(np.concatenate([[seed], us]))[:-1]
-    passed = np.where(valid, us > running, None)
-    newest = max(seed, int(us.max()))
-    if newest != lowest:
-        state.update((newest,))
-    out = batch.assign(passed=passed)
-    yield out[[f.name for f in FRESH.fields]]
-
-
-def fresh_messages(messages: DataFrame) -> DataFrame:
-    """Parsed stream rows (empty ones dropped) with the freshness rule applied."""
-    ship_to_workers(messages.sparkSession)
-    parsed = live.parse_messages(messages).withColumn("time_us", F.unix_micros("date_time"))
-    return parsed.groupBy("station_id").applyInPandasWithState(
-        _apply_mark, FRESH, MARK, "append", GroupStateTimeout.NoTimeout)
-
-
 def _route(stations: DataFrame, registers: DataFrame | None, out: str):
-    # The station ids are checked and cached once per stream, not per micro-batch.
-    known = live.known_stations(stations.select("station_id").distinct().persist())
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        spark = batch.sparkSession
+        # Marks of the batch before, never this one's own: a replay sees what the first attempt saw.
+        marks = read_if_exists(spark, f"{out}/marks/batch_id={batch_id - 1}")
+        scanned = live.freshness(live.parse_messages(batch), marks=marks).persist()
         try:
-            passing = batch.filter(F.col("passed"))
+            newest = scanned.groupBy("station_id").agg(F.max("date_time").alias("last_time"))
+            if marks is not None:
+                newest = newest.unionByName(marks).groupBy("station_id").agg(F.max("last_time").alias("last_time"))
+            newest.write.mode("overwrite").parquet(f"{out}/marks/batch_id={batch_id}")
+            passing = scanned.filter(F.col("passed"))
             stored = None if registers is None else prune_to_range(registers, passing, "date_time")
-            appended, refused = live.route_passing(passing, stations, stored, known)
-            untimed = (batch.filter(F.col("status").isin("unparseable", "bad_time"))
+            appended, refused = live.route_passing(passing, stations, stored)
+            untimed = (scanned.filter(F.col("status").isin("unparseable", "bad_time"))
                        .select("seq", "station_id", F.col("status").alias("reason")))
             passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
                 f"{out}/passing/batch_id={batch_id}")
@@ -113,23 +63,26 @@ def _route(stations: DataFrame, registers: DataFrame | None, out: str):
                 .partitionBy("month").parquet(f"{out}/appended/batch_id={batch_id}")
             refused.unionByName(untimed).write.mode("overwrite").parquet(
                 f"{out}/rejected/batch_id={batch_id}")
-            spark = batch.sparkSession
-            hourly = (spark.read.parquet(f"{out}/appended/batch_id={batch_id}")
-                      .groupBy("station_id", time_bucket("hour", "date_time").alias("hour"))
+            hourly = (appended.groupBy("station_id", time_bucket("hour", "date_time").alias("hour"))
                       .agg(F.sum("temperature").alias("temp_sum"),
                            F.count(F.lit(1)).alias("readings")))
             hourly.write.mode("overwrite").parquet(f"{out}/hourly/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            scanned.unpersist()
     return handle
 
 
 def start_ingest(spark: SparkSession, messages_path: str, stations: DataFrame,
                  registers: DataFrame | None, out: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 processing_time: str | None = None, glob: str | None = None) -> StreamingQuery:
-    """Start the live ingest from landed files in folder ``messages_path`` into ``out``."""
-    stream = fresh_messages(read_message_stream(spark, messages_path, max_files_per_trigger, glob))
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start the live ingest from landed files in folder ``messages_path`` into ``out``.
+
+    Keep ``out`` and ``checkpoint`` together: a restart goes on from both. Cap the
+    files per trigger only if files arrive in seq order; the part files of one
+    landing do not.
+    """
+    stream = read_message_stream(spark, messages_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(_route(stations, registers, out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -174,11 +127,9 @@ def hourly_avg_temp(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_freshness(spark: SparkSession, messages_path: str, out: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None, glob: str | None = None
-                    ) -> StreamingQuery:
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Update-mode aggregate of last_updated and last_checked per station into ``out``."""
-    parsed = live.parse_messages(read_message_stream(spark, messages_path, max_files_per_trigger,
-                                                     glob))
+    parsed = live.parse_messages(read_message_stream(spark, messages_path, max_files_per_trigger))
     polled = F.when(F.col("date_time").isNotNull(), F.col("received_at"))
     agg = parsed.groupBy("station_id").agg(F.max("date_time").alias("last_updated"),
                                            F.max(polled).alias("last_checked"))
