@@ -19,9 +19,17 @@ from milpa.llm.work import written
 from milpa.sources.tables import table_path
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of each document whose id is in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+#: Names a document by its id and text, as ids can be missing or given twice.
+KEY = "_document_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of each document whose key is in ``kept``."""
+    return keyed.join(kept.select(KEY), KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +40,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _only(docs, exact.add_to_index(docs, f"pipeline_digests_{uuid.uuid4().hex[:12]}").filter("kept"))
+    keyed = _keyed(docs)
+    rows = exact.add_to_index(keyed, f"pipeline_digests_{uuid.uuid4().hex[:12]}", id_col=KEY)
+    return _only(keyed, rows.filter("kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, distance=3)
-    return _only(docs, groups.filter("doc_id = component_id"))
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, words=3, distance=3, id_col=KEY)
+    return _only(keyed, groups.filter(F.col(KEY) == F.col("component_id")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some of them repeatedly, so that sources come near their target weights."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    keyed = _keyed(docs)
+    return mixing.mixed_documents(keyed, mixing.mix_sources(keyed, id_col=KEY), id_col=KEY).drop(KEY)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

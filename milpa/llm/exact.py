@@ -32,7 +32,8 @@ def add_to_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col:
     this text, perhaps of an earlier batch), ``group_size`` (rows of this batch
     with the text), ``kept`` and ``text_sha256``. Of equal texts in one batch the
     smallest id stays; rows that repeat both id and text are kept or dropped
-    together. A batch that is added again keeps the same documents. An empty
+    together, and a row without an id stays only where no row with one has its
+    text. A batch that is added again keeps the same documents. An empty
     batch gives an empty result. One writer at a time.
     """
     spark = docs.sparkSession
@@ -50,5 +51,5 @@ def add_to_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col:
     kept = (groups.drop("keep_id").hint("merge")
             .join(spark.table(index).select("digest", "keep_id"), "digest"))
     return rows.join(kept, "digest").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))

@@ -187,15 +187,15 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Predict the language of every document.
 
-    Learns from about TRAINING_TEXTS of the documents that have a language (and
-    meet ``learn_from``), by text alone. Returns, per input row: ``document`` (a
-    struct of the columns ``carry``), ``lang_pred`` and ``score``, the language's
-    mean probability over the whole text. Null texts, texts without a letter, and all texts where nothing can be
-    learnt get ``und`` with score 0. Ties go to the first language by name; repeated
+    Learns from about TRAINING_TEXTS of the documents that have an id and a
+    language (and meet ``learn_from``), by text alone. Returns, per input row:
+    ``document`` (a struct of the columns ``carry``), ``lang_pred`` and ``score``,
+    the language's mean probability over the whole text. Null texts, texts without
+    a letter, and all texts where nothing can be learnt get ``und`` with score 0. Ties go to the first language by name; repeated
     rows get equal results; an empty table gives an empty result.
     """
     ship_to_workers(docs.sparkSession)
-    known = docs.filter(F.col(lang_col).isNotNull())
+    known = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
     known = known if learn_from is None else known.filter(learn_from)
     sample = sorted(bounded_sample(known.select(id_col, text_col, lang_col), TRAINING_TEXTS, id_col).collect(),
                     key=lambda row: (row[id_col], row[text_col] or ""))

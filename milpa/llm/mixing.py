@@ -124,11 +124,14 @@ def mixed_documents(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", t
 
     A document at the edge of a shard's last block keeps only the words taken, with
     the white space between them. Columns stay as they are; ids of repeated
-    documents repeat.
+    documents repeat. Rows with equal ids count as one document, which is taken as
+    often as all of them together.
     """
+    plan = (taken.filter(F.col("taken") > 0).groupBy(F.col(id_col).alias("id"))
+            .agg(F.max("size").alias("size"), F.sum("taken").alias("taken")).select(F.struct("*").alias("p")))
     # Two struct columns keep the names of both sides apart.
-    plan = taken.filter(F.col("taken") > 0).select(F.struct(F.col(id_col).alias("id"), "size", "taken").alias("p"))
-    joined = docs.select(F.struct("*").alias("d")).join(plan, F.col("d")[id_col] == F.col("p.id"))
+    single = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("d")).dropDuplicates(["id"])
+    joined = single.join(plan, F.col("id").eqNullSafe(F.col("p.id")))
     whole = F.floor(F.col("p.taken") / F.col("p.size")).cast("int")
     rest = (F.col("p.taken") % F.col("p.size")).cast("int")
     copies = F.concat(F.array_repeat(F.col("p.size").cast("int"), whole),

@@ -149,7 +149,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, id_col:
     ``component_id``, the smallest id that is reachable over links, its own
     included. Texts shorter than a shingle count as one shingle; null texts and
     texts without words have fingerprint 0 and are linked like any other.
-    Repeated rows fall into one component. An empty table gives an empty result.
+    Repeated rows fall into one component; where no row of a component has an id,
+    its ``component_id`` is null. An empty table gives an empty result.
     """
     rows = written(fingerprints(docs, words, id_col, text_col), "fingerprints")
     prints = rows.groupBy("fp").agg(F.min("id").alias("least"))

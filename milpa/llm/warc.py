@@ -36,7 +36,7 @@ def _digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def format_record(page: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def format_record(page: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One WARC record as a gzip member.
 
     A response holds HTTP headers and payload. A revisit (``refers_to`` given)
@@ -44,7 +44,7 @@ def format_record(page: str, url: str | None, payload: bytes, refers_to: str | N
     """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{_PAGE}{page}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{_PAGE}{page or ''}>",
               "WARC-Date": date, "Content-Type": "application/http;msgtype=response",
               "WARC-Payload-Digest": _digest(payload), "WARC-Block-Digest": _digest(block),
               "Content-Length": str(len(block))}
@@ -96,7 +96,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES`` the one with
     the largest id is stored, the others refer to it. Null payloads count as
-    empty, null URLs are left out, repeated rows give repeated records. Only the
+    empty, null URLs are left out, pages without an id are always stored, repeated
+    rows give repeated records. Only the
     files returned belong to the result: a task that is run again writes new ones.
     """
     ship_to_workers(pages.sparkSession)
@@ -105,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), html.alias("payload"))
     # Small payloads get keys of their own, so that many equal ones do not meet in one task.
     large = F.length("payload") >= LEAST_REVISIT_BYTES
-    rows = rows.withColumn("key", F.when(large, F.sha1("payload")).otherwise(F.concat(F.lit("-"), F.col("page"))))
+    rows = rows.withColumn("key", F.when(large, F.sha1("payload")).otherwise(F.concat(F.lit("-"), F.col("page").cast("string"))))
     stored = rows.filter(large).groupBy("key").agg(F.max("page").alias("response"))
     rows = rows.join(stored, "key", "left").select(
         F.col("page").cast("string").alias("page"), "url", "payload",
@@ -156,7 +157,7 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
                         refers = fields.get("WARC-Refers-To")
                         digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                         rows.append({
-                            "page": fields["WARC-Record-ID"][len(_PAGE) + 1:-1], "url": fields.get("WARC-Target-URI"),
+                            "page": fields["WARC-Record-ID"][len(_PAGE) + 1:-1] or None, "url": fields.get("WARC-Target-URI"),
                             "record_type": fields["WARC-Type"],
                             "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]), "payload_digest": digest,
                             "refers_to": refers and refers[len(_PAGE) + 1:-1], "payload": payload if stored else None})
