@@ -45,65 +45,81 @@ MEMBERS = StructType([
 ])
 
 
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    meta = ["path", "request_id", "area_id", "product_id", "landed_at"]
-    for batch in batches:
-        out: list[dict] = []
-        for rec in batch.to_dict("records"):
-            base = {k: rec[k] for k in meta}
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(rec["content"]))) as zf:
-                    members = [(i.filename, zf.read(i)) for i in zf.infolist() if not i.is_dir()]
-            except Exception:
-                out.append({**base, "readable": False, "member": None, "member_pos": None,
-                            "content": None})
-                continue
-            if not members:
-                out.append({**base, "readable": True, "member": None, "member_pos": None,
-                            "content": None})
-            for pos, (name, data) in enumerate(members):
-                out.append({**base, "readable": True, "member": name, "member_pos": pos,
-                            "content": data})
-        yield pd.DataFrame(out, columns=[f.name for f in MEMBERS.fields])
-
-
-def explode_image_archives(archives: DataFrame) -> DataFrame:
+#: Bytes of unpacked images that a task hands on at a time.
+UNPACKED_BYTES = 16 << 20
+
+_ARCHIVE = ["path", "request_id", "area_id", "product_id", "landed_at"]
+
+
+def _unzip_one(archive: dict, with_content: bool) -> Iterator[dict]:
+    row = {**{name: archive[name] for name in _ARCHIVE}, "readable": True, "member": None, "member_pos": None,
+           "content": None}
+    try:
+        packed = zipfile.ZipFile(io.BytesIO(bytes(archive["content"])))
+        members = [info for info in packed.infolist() if not info.is_dir()]
+        # Checks every member before the first is handed on, without holding any.
+        readable = packed.testzip() is None
+    except Exception:
+        readable = False
+    if not readable:
+        yield {**row, "readable": False}
+    elif not members:
+        yield row
+    else:
+        for pos, info in enumerate(members):
+            yield {**row, "member": info.filename, "member_pos": pos,
+                   "content": packed.read(info) if with_content else None}
+
+
+def explode_image_archives(archives: DataFrame, with_content: bool = True) -> DataFrame:
     """One row per ZIP member in archive order; an unreadable archive gives one row.
 
     ``readable`` is false for content that is not a readable ZIP (its member
     is null). An archive with no members gives one readable row with a null
-    member. Archives are unpacked inside tasks, one batch of rows at a time.
+    member. Archives are unpacked inside tasks, which hold one archive and
+    ``UNPACKED_BYTES`` of its images at a time. Without ``with_content`` the
+    members' bytes are checked but left out.
     """
     ship_to_workers(archives.sparkSession)
-    cols = ["path", "request_id", "area_id", "product_id", "landed_at", "content"]
-    return archives.select(*cols).mapInPandas(_unzip, MEMBERS)
-
-
-def named_pairs(areas_df: DataFrame, area_products_df: DataFrame) -> DataFrame:
-    """(area_id, product_id, area_name, product_name) for every area product with both names.
-
-    A pair whose area or product name is null cannot form an object key, so
-    it counts as uncatalogued for storage.
-    """
+    names = [f.name for f in MEMBERS.fields]
+
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, size = [], 0
+            for archive in batch.to_dict("records"):
+                for row in _unzip_one(archive, with_content):
+                    rows.append(row)
+                    size += len(row["content"] or b"")
+                    if size >= UNPACKED_BYTES:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+
+    return archives.select(*_ARCHIVE, "content").mapInPandas(unzip, MEMBERS)
+
+
+def catalogued_pairs(areas_df: DataFrame, area_products_df: DataFrame) -> DataFrame:
+    """(area_id, product_id, area_name, product_name) for every area product; names may be null."""
     return (area_products_df.join(areas_df, on="area_id", how="inner")
-            .filter(F.col("area_name").isNotNull() & F.col("product_name").isNotNull())
             .select("area_id", "product_id", "area_name", "product_name"))
 
 
 def classified_members(archives: DataFrame, areas_df: DataFrame, area_products_df: DataFrame,
-                       year_partition: int) -> DataFrame:
+                       year_partition: int, with_content: bool = True) -> DataFrame:
     """Exploded members with names, date, key, tier and a refusal reason.
 
     Reasons: 'bad_archive' (not a readable ZIP), 'unknown_product' (the
     archive's area product is not catalogued), 'bad_name' (member name is
-    not a real YYYYMMDD date). Whole-archive refusals keep a null member.
+    not a real YYYYMMDD date). Whole-archive refusals keep a null member. An
+    image whose area or product has no name gets a null key.
     """
-    members = explode_image_archives(archives)
-    names = named_pairs(areas_df, area_products_df)
+    members = explode_image_archives(archives, with_content)
+    names = catalogued_pairs(areas_df, area_products_df).withColumn("catalogued", F.lit(True))
     tagged = members.join(names, on=["area_id", "product_id"], how="left")
     day = member_date("member")
     reason = (F.when(~F.col("readable"), F.lit("bad_archive"))
-              .when(F.col("area_name").isNull(), F.lit("unknown_product"))
+              .when(F.col("catalogued").isNull(), F.lit("unknown_product"))
               .when(F.col("member").isNotNull() & day.isNull(), F.lit("bad_name")))
     return (tagged.withColumn("image_date", day).withColumn("reason", reason)
             .withColumn("object_key", image_key("area_name", "product_name", "image_date"))
@@ -118,7 +134,7 @@ def rejected_archive_members(archives: DataFrame, areas_df: DataFrame,
     ``classified`` may pass members already unpacked by ``classified_members``.
     """
     if classified is None:
-        classified = classified_members(archives, areas_df, area_products_df, year_partition)
+        classified = classified_members(archives, areas_df, area_products_df, year_partition, with_content=False)
     refused = classified.filter(F.col("reason").isNotNull())
     whole = (refused.filter(F.col("reason") != "bad_name")
              .select("path", F.lit(None).cast("string").alias("member"), "reason").distinct())
@@ -126,30 +142,54 @@ def rejected_archive_members(archives: DataFrame, areas_df: DataFrame,
     return whole.unionByName(members)
 
 
-def new_images(archives: DataFrame, areas_df: DataFrame, area_products_df: DataFrame,
-               index: DataFrame | None, year_partition: int,
-               classified: DataFrame | None = None) -> DataFrame:
+def new_images(members: DataFrame, index: DataFrame | None) -> DataFrame:
     """Images an archive load adds: first member per (area, product, date), new dates only.
 
-    Archives are taken by landed_at then path, members in archive order.
-    Dates the index already holds are skipped. Columns: area_id, product_id,
-    image_date, object_key, tier, image_etag, size, content. ``classified``
-    may pass members already unpacked by ``classified_members``.
+    ``members`` is a written table of ``classified_members`` with a ``member_id``
+    that names each row. Archives are taken by landed_at then path, members in
+    archive order; dates the index already holds are skipped. Both are decided on
+    keys alone, and only then are the bytes of the chosen members read. Columns:
+    area_id, product_id, image_date, object_key, tier, image_etag, size, content,
+    and the place in the load order: landed_at, path, member_pos.
     """
-    if classified is None:
-        classified = classified_members(archives, areas_df, area_products_df, year_partition)
-    valid = classified.filter(F.col("reason").isNull() & F.col("member").isNotNull())
-    cols = ["area_id", "product_id", "image_date", "object_key", "tier", "content",
-            "landed_at", "path", "member_pos"]
-    first = first_per_key(valid.select(*cols), ["area_id", "product_id", "image_date"],
-                          ["landed_at", "path", "member_pos"])
+    key = ["area_id", "product_id", "image_date"]
+    valid = members.filter(F.col("reason").isNull() & F.col("member").isNotNull())
+    order = ["landed_at", "path", "member_pos", "member_id"]
+    fresh = valid.select(*key, *order)
     if index is not None:
         indexed = index.select("area_id", "product_id", utc_date("date_time").alias("image_date"))
-        first = first.join(indexed, on=["area_id", "product_id", "image_date"], how="left_anti")
-    return first.select(
-        "area_id", "product_id", "image_date", "object_key", "tier",
-        content_etag("content").alias("image_etag"), F.length("content").cast("long").alias("size"),
-        "content")
+        fresh = fresh.join(indexed, on=key, how="left_anti")
+    chosen = first_per_key(fresh, key, order).select("member_id")
+    return members.join(chosen, on="member_id", how="left_semi").select(
+        *key, "object_key", "tier", content_etag("content").alias("image_etag"),
+        F.length("content").cast("long").alias("size"), "content", "landed_at", "path", "member_pos")
+
+
+def stored_objects(images: DataFrame) -> DataFrame:
+    """Loaded images as objects of the image store: bucket, object_key, content.
+
+    Images without a key are left out. Where areas or products share their names,
+    the image that came last in the load order stays.
+    """
+    named = images.filter(F.col("object_key").isNotNull())
+    last = (named.groupBy(F.col("tier").alias("bucket"), "object_key")
+            .agg(F.max(F.struct("landed_at", "path", "member_pos")).alias("_last")))
+    place = F.struct("landed_at", "path", "member_pos")
+    return (named.withColumnRenamed("tier", "bucket").withColumn("_last", place)
+            .join(last, on=["bucket", "object_key", "_last"], how="left_semi")
+            .select("bucket", "object_key", "content"))
+
+
+def refreshed_store(store: DataFrame, images: DataFrame) -> DataFrame:
+    """The image store with loaded images in place of objects of the same bucket and key.
+
+    Columns: bucket, object_key, content, and ``loaded``, whether the object is a
+    loaded image.
+    """
+    added = stored_objects(images)
+    kept = store.select("bucket", "object_key", "content").join(
+        added.select("bucket", "object_key"), on=["bucket", "object_key"], how="left_anti")
+    return kept.withColumn("loaded", F.lit(False)).unionByName(added.withColumn("loaded", F.lit(True)))
 
 
 def index_rows(images: DataFrame) -> DataFrame:
@@ -173,29 +213,26 @@ def list_images(store: DataFrame, area_name: str | None = None, product_name: st
     return listed
 
 
-def _unique_objects(store: DataFrame, *extra: str) -> DataFrame:
-    return store.select("bucket", "object_key", *extra).dropDuplicates(["bucket", "object_key"])
-
-
 def get_images(requests: DataFrame, store: DataFrame, year_partition: int) -> DataFrame:
     """Fetch bytes for (area_name, product_name, image_date) requests from the date's tier.
 
-    ``content`` is null when that tier's bucket lacks the key.
+    ``content`` is null when that tier's bucket lacks the key, or a name is missing.
+    The store holds each key once per bucket.
     """
     keyed = requests.select(
         "area_name", "product_name", "image_date",
         download_name("area_name", "product_name", "image_date").alias("download_name"),
         image_key("area_name", "product_name", "image_date").alias("object_key"),
         storage_tier("image_date", year_partition).alias("bucket"))
-    objects = _unique_objects(store, "content")
+    objects = store.select("bucket", "object_key", "content")
     return keyed.join(objects, on=["bucket", "object_key"], how="left").select(
         "area_name", "product_name", "image_date", "download_name", "content")
 
 
 def index_requests(index: DataFrame, areas_df: DataFrame, area_products_df: DataFrame) -> DataFrame:
-    """One image request per index row that the catalog can name."""
-    names = named_pairs(areas_df, area_products_df)
-    return index.join(names, on=["area_id", "product_id"], how="inner").select(
+    """One image request per index row; names that the catalog lacks are null."""
+    names = catalogued_pairs(areas_df, area_products_df)
+    return index.join(names, on=["area_id", "product_id"], how="left").select(
         "area_name", "product_name", utc_date("date_time").alias("image_date"))
 
 
@@ -230,19 +267,27 @@ def export_image_zip(store: DataFrame, year_partition: int) -> DataFrame:
 
     Keys are listed per bucket; each listed date's image is read from the
     bucket its own date's tier names, and missing or empty images are
-    skipped. Members are 'YYYY-MM-DD.tif' with the bytes unchanged.
+    skipped. Members are 'YYYY-MM-DD.tif' with the bytes unchanged. An object in
+    its own tier goes straight to its group, so its bytes move once; only dates
+    listed in the other tier are looked up by key.
     """
-    listed = (list_images(store).filter(F.col("key_date").isNotNull())
-              .select("area_name", "product_name", F.col("bucket").alias("tier"), "key_date")
-              .distinct())
-    wanted = listed.select(
-        "area_name", "product_name", "tier",
-        F.concat(F.date_format("key_date", "yyyy-MM-dd"), F.lit(".tif")).alias("member"),
-        image_key("area_name", "product_name", "key_date").alias("object_key"),
-        storage_tier("key_date", year_partition).alias("bucket"))
-    objects = _unique_objects(store, "content")
-    fetched = wanted.join(objects, on=["bucket", "object_key"], how="left").select(
-        "area_name", "product_name", "tier", "member", "content")
+    area, product, _ = key_parts("object_key")
+    group = ["area_name", "product_name", "tier"]
+    dated = (store.select(area.alias("area_name"), product.alias("product_name"), F.col("bucket").alias("tier"),
+                          key_date("object_key").alias("day"), "object_key", "content")
+             .filter(F.col("day").isNotNull())
+             .withColumn("own_key", image_key("area_name", "product_name", "day"))
+             .withColumn("own_tier", storage_tier("day", year_partition))
+             .withColumn("member", F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit(".tif"))))
+    own = dated.filter("object_key = own_key and tier = own_tier").select(*group, "member", "content")
+    elsewhere = (dated.filter("tier <> own_tier")
+                 .select(*group, "member", F.col("own_tier").alias("bucket"), F.col("own_key").alias("object_key"))
+                 .distinct())
+    looked_up = elsewhere.join(store.select("bucket", "object_key", "content"), on=["bucket", "object_key"])
+    # Groups of which no image is left still get an empty ZIP.
+    groups = dated.select(*group).distinct().select(
+        *group, F.lit(None).cast("string").alias("member"), F.lit(None).cast("binary").alias("content"))
+    fetched = own.unionByName(looked_up.select(*own.columns)).unionByName(groups)
     ship_to_workers(store.sparkSession)
     return fetched.groupBy("area_name", "product_name", "tier").applyInPandas(_zip_group, ZIP_OUT)
 
@@ -250,7 +295,7 @@ def export_image_zip(store: DataFrame, year_partition: int) -> DataFrame:
 def audit_image_etags(index: DataFrame, store: DataFrame, areas_df: DataFrame,
                       area_products_df: DataFrame, year_partition: int) -> DataFrame:
     """Each index row checked against its stored object: match, mismatch, missing, unknown_product."""
-    names = named_pairs(areas_df, area_products_df)
+    names = catalogued_pairs(areas_df, area_products_df).filter("area_name is not null and product_name is not null")
     day = utc_date("date_time")
     keyed = (index.join(names, on=["area_id", "product_id"], how="left")
              .withColumn("object_key", image_key("area_name", "product_name", day))

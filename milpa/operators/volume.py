@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.time import utc_date
@@ -50,19 +50,19 @@ def growth_curve(registers: DataFrame) -> DataFrame:
     ).orderBy("day")
 
 
-def fit(points: DataFrame, y: str, x: str) -> DataFrame:
-    """Ordinary least squares y = slope * x + intercept: points, slope, intercept.
+def _line(y: str, x: str) -> Column:
+    """Ordinary least squares y = slope * x + intercept, as a struct of points, slope and intercept.
 
     Null slope and intercept when x does not vary (for instance a single point).
     """
-    return points.agg(F.count(F.lit(1)).alias("points"),
-                      F.regr_slope(F.col(y).cast("double"), F.col(x).cast("double")).alias("slope"),
-                      F.regr_intercept(F.col(y).cast("double"), F.col(x).cast("double")).alias("intercept"))
+    y, x = F.col(y).cast("double"), F.col(x).cast("double")
+    return F.struct(F.count(F.lit(1)).alias("points"), F.regr_slope(y, x).alias("slope"),
+                    F.regr_intercept(y, x).alias("intercept"))
 
 
 def growth_regression(curve: DataFrame) -> DataFrame:
     """Straight line of cumulative rows against the day iteration."""
-    return fit(curve, "cumulative_rows", "iteration")
+    return curve.agg(_line("cumulative_rows", "iteration").alias("line")).select("line.*")
 
 
 def growth_fits(curve: DataFrame) -> DataFrame:
@@ -70,6 +70,7 @@ def growth_fits(curve: DataFrame) -> DataFrame:
     lines = [("rows_by_iteration", "cumulative_rows", "iteration"),
              ("size_by_iteration", "cumulative_bytes", "iteration"),
              ("rows_by_size", "cumulative_rows", "cumulative_bytes")]
-    return reduce(DataFrame.unionByName,
-                  [fit(curve, y, x).select(F.lit(name).alias("fit"), "points", "slope", "intercept")
-                   for name, y, x in lines])
+    fitted = curve.agg(*[_line(y, x).alias(name) for name, y, x in lines])
+    return fitted.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("fit"), f"{name}.points", f"{name}.slope", f"{name}.intercept")
+        for name, _, _ in lines])))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milpa.functions.images import content_etag
 from milpa.operators import images as im
 from milpa.operators.tables import append_refusals, read_if_exists
 from milpa.plans.catalog import CATALOG_TABLES_SQL, catalog_tables
 from milpa.schemas import IMAGE_INDEX
 
-REQUESTS = "area_name string, product_name string, image_date date"
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 
+REQUESTS = "area_name string, product_name string, image_date date"
+
 # Images dated before 1 January of this year are kept in the cold tier.
 DEFAULT_YEAR_PARTITION = 2024
 
@@ -35,22 +37,50 @@ def load_archives_into(spark: SparkSession, archives: DataFrame, areas_df: DataF
     index = appended if base_index is None else (
         base_index if appended is None else base_index.unionByName(appended))
     load_id = new_work_dir(spark, "load").rsplit("/", 1)[-1]
-    # Archives are unpacked once; both the images and the refusals read these members.
-    classified = im.classified_members(archives, areas_df, area_products_df, year_partition).persist()
-    try:
-        images = im.new_images(archives, areas_df, area_products_df, index, year_partition, classified)
-        images.withColumn("load_id", F.lit(load_id)).write.mode("append") \
-            .partitionBy("tier").parquet(store_path)
-        batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
-        im.index_rows(batch).write.mode("append").parquet(index_path)
-        refused = im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, classified)
-        append_refusals(spark, refused, rejects_path)
-    finally:
-        classified.unpersist()
+    # Archives are unpacked once, into a work table that images and refusals read.
+    members_path = new_work_dir(spark, "archive-members")
+    (im.classified_members(archives, areas_df, area_products_df, year_partition)
+     .withColumn("member_id", F.monotonically_increasing_id()).write.parquet(members_path))
+    members = spark.read.parquet(members_path)
+    im.new_images(members, index).withColumn("load_id", F.lit(load_id)).write.mode("append") \
+        .partitionBy("tier").parquet(store_path)
+    batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
+    im.index_rows(batch).write.mode("append").parquet(index_path)
+    refused = im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, members)
+    append_refusals(spark, refused, rejects_path)
     return batch.select("area_id", "product_id", "image_date", "object_key", "tier",
                         "image_etag", "size")
 
 
+def refresh_image_store(spark: SparkSession, folder: str,
+                        year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+    """Load the landed archives and write the image store with their images beside the old ones.
+
+    Returns one row per object of the refreshed store: bucket, object_key, size,
+    etag (MD5), and whether it was loaded now.
+    """
+    work = new_work_dir(spark, "refresh")
+    refresh_store_into(spark, folder, work, year_partition)
+    return spark.read.parquet(f"{work}/refreshed").select(
+        "bucket", "object_key", F.length("content").cast("long").alias("size"),
+        content_etag("content").alias("etag"), "loaded")
+
+
+def refresh_store_into(spark: SparkSession, folder: str, target: str,
+                       year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+    """Write the refreshed image store to ``target``/refreshed and return it.
+
+    The result can be listed, fetched from and exported like the landed store.
+    """
+    areas_df, products_df = catalog_tables(spark, folder)
+    load_archives_into(spark, read_table(spark, folder, "image_archives"), areas_df, products_df,
+                       read_table(spark, folder, "image_index"), f"{target}/store", f"{target}/index",
+                       f"{target}/rejects", year_partition)
+    images = spark.read.parquet(f"{target}/store")
+    im.refreshed_store(read_table(spark, folder, "image_store"), images).write.parquet(f"{target}/refreshed")
+    return spark.read.parquet(f"{target}/refreshed")
+
+
 def load_image_archives(spark: SparkSession, folder: str,
                         year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
     """Load the landed archives into a fresh store and index beside the landed index."""
@@ -126,15 +156,15 @@ listing AS (
 LIST_IMAGES_SQL = f"WITH {LISTING_SQL} SELECT * FROM listing"
 
 NAMED_SQL = f"""{CATALOG_TABLES_SQL},
-named AS (
+pairs AS (
   SELECT p.area_id, p.product_id, a.area_name, p.product_name
-  FROM area_products p JOIN areas a ON p.area_id = a.area_id
-  WHERE a.area_name IS NOT NULL AND p.product_name IS NOT NULL)"""
+  FROM area_products p JOIN areas a ON p.area_id = a.area_id),
+named AS (SELECT * FROM pairs WHERE area_name IS NOT NULL AND product_name IS NOT NULL)"""
 
 GET_IMAGES_SQL = f"""WITH {NAMED_SQL},
 req AS (
   SELECT n.area_name, n.product_name, CAST(timezone('UTC', i.date_time) AS DATE) AS image_date
-  FROM image_index i JOIN named n ON i.area_id = n.area_id AND i.product_id = n.product_id),
+  FROM image_index i LEFT JOIN pairs n ON i.area_id = n.area_id AND i.product_id = n.product_id),
 obj AS (SELECT DISTINCT ON (bucket, object_key) bucket, object_key, content FROM image_store)
 SELECT r.area_name, r.product_name, r.image_date,
        r.area_name || '_' || r.product_name || '_' || strftime(r.image_date, '%Y-%m-%d') || '.tif'

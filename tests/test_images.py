@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duck
+from milpa.operators import images as im
 from milpa.plans import images as jobs
 from milpa.plans import maintenance
 from milpa.plans.images import NAMED_SQL
@@ -39,7 +40,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _named(folder):
-    rows = duck(folder).execute(f"WITH {NAMED_SQL} SELECT * FROM named").fetchall()
+    rows = duck(folder).execute(f"WITH {NAMED_SQL} SELECT * FROM pairs").fetchall()
     return {(a, p): (an, pn) for a, p, an, pn in rows}
 
 
@@ -80,7 +81,7 @@ def _plain_load(folder):
             if key in taken:
                 continue
             taken.add(key)
-            added[key] = (f"{names[0]}/{names[1]}/{day.isoformat()}.tif",
+            added[key] = (f"{names[0]}/{names[1]}/{day.isoformat()}.tif" if None not in names else None,
                           "cold" if day.year < YEAR else "hot", hashlib.md5(data).hexdigest(), len(data))
     return added, rejects
 
@@ -161,3 +162,36 @@ def test_get_images_from_a_list(spark, sf_mid):
     got = {r.image_date: r for r in rows}
     assert got[day].content == hot["content"] and got[day].download_name == f"{area}_{product}_{file_part}"
     assert got[dt.date(1999, 1, 1)].content is None
+
+
+def test_loaded_images_can_be_listed_fetched_and_exported(spark, sf_mid, scratch):
+    store = jobs.refresh_store_into(spark, sf_mid, scratch)
+    landed = {(r["bucket"], r["object_key"]): hashlib.md5(r["content"] or b"").hexdigest() for r in
+              pq.read_table(os.path.join(sf_mid, "image_store.parquet")).to_pylist()}
+    added = {(tier, key): etag for key, tier, etag, _ in _plain_load(sf_mid)[0].values() if key}
+    assert added
+    got = {(r.bucket, r.object_key): (r.etag, r.loaded) for r in jobs.refresh_image_store(spark, sf_mid).collect()}
+    assert set(got) == set(landed) | set(added)
+    assert {key for key, (_, loaded) in got.items() if loaded} == set(added)
+    assert all(etag == landed[key] for key, (etag, loaded) in got.items() if not loaded)
+    bucket, key = next(iter(added))
+    area, product, file_part = key.split("/")
+    assert im.list_images(store, area, product, bucket).filter(f"object_key = '{key}'").count() == 1
+    asked = spark.createDataFrame([(area, product, dt.date.fromisoformat(file_part[:10]))], jobs.REQUESTS)
+    assert hashlib.md5(im.get_images(asked, store, YEAR).first().content).hexdigest() == got[bucket, key][0]
+    zips = im.export_image_zip(store, YEAR).filter(f"area_name = '{area}' and product_name = '{product}'")
+    assert any(file_part in r.members for r in zips.collect() if r.tier == bucket)
+
+
+def test_misplaced_and_missing_images_in_exports(spark):
+    # Invented objects: a date in the wrong tier, a copy without its original, an empty image.
+    store = spark.createDataFrame([
+        ("hot", "a/p/2020-01-01.tif", b"wrong"), ("cold", "a/p/2020-01-01.tif", b"right"),
+        ("hot", "a/p/2024-05-01.copy.tif", b"copy"), ("hot", "a/q/2024-05-02.tif", b"")],
+        "bucket string, object_key string, content binary")
+    got = {}
+    for r in im.export_image_zip(store, 2024).collect():
+        with zipfile.ZipFile(io.BytesIO(r.content)) as packed:
+            got[r.product_name, r.tier] = {name: packed.read(name) for name in packed.namelist()}
+    right = {"2020-01-01.tif": b"right"}
+    assert got == {("p", "hot"): right, ("p", "cold"): right, ("q", "hot"): {}}
