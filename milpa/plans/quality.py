@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import quality
+from milpa.operators.stations import registers_in_range
 from milpa.sources.tables import read_table
 
 
@@ -18,6 +19,17 @@ def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_coverage(read_table(spark, folder, "station_registers"))
 
 
+def register_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings over three standard deviations off their station's mean for the hour of day."""
+    return quality.register_anomalies(read_table(spark, folder, "station_registers"))
+
+
+def temperature_humidity_correlation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """How air temperature and relative humidity move together at each station."""
+    rows = registers_in_range(read_table(spark, folder, "station_registers"), start, end, order=None)
+    return quality.temperature_humidity_correlation(rows)
+
+
 REGISTER_GAPS_SQL = """
 WITH t AS (SELECT DISTINCT station_id, date_time FROM station_registers WHERE date_time IS NOT NULL),
 p AS (SELECT station_id, date_time,
@@ -34,3 +46,12 @@ SELECT timezone('UTC', time_bucket(INTERVAL '1 day', timezone('UTC', date_time))
        CAST(sum(CASE WHEN epoch_us(date_time) % 900000000 <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS off_grid,
        count(DISTINCT CASE WHEN epoch_us(date_time) % 900000000 = 0 THEN date_time END) / 96.0 AS coverage
 FROM station_registers GROUP BY 1, 2"""
+
+
+TEMPERATURE_HUMIDITY_CORRELATION_SQL = """
+SELECT station_id, count(*) AS readings,
+       CASE WHEN min(temperature) < max(temperature) AND min(relative_humidity) < max(relative_humidity)
+            THEN corr(temperature, relative_humidity) END AS correlation
+FROM station_registers
+WHERE NOT isnan(temperature) AND NOT isnan(relative_humidity)
+GROUP BY station_id"""
