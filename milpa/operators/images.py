@@ -309,3 +309,30 @@ def audit_image_etags(index: DataFrame, store: DataFrame, areas_df: DataFrame,
               .when(normalized_etag("image_etag") == F.col("_md5"), F.lit("match"))
               .otherwise(F.lit("mismatch")))
     return checked.select("product_id", "area_id", "date_time", status.alias("status"))
+
+
+def retier_plan(store: DataFrame, year_partition: int) -> DataFrame:
+    """What a new boundary between hot and cold means for each stored object.
+
+    Columns: bucket, object_key, target_bucket, and action: keep, move, drop (the
+    target holds the same bytes) or conflict (it holds others). Objects without a
+    date stay. Compares digests, so no image bytes are shuffled.
+    """
+    day = key_date("object_key")
+    objects = store.select("bucket", "object_key", F.sha2("content", 256).alias("_digest"),
+                           F.when(day.isNull(), F.col("bucket")).otherwise(storage_tier(day, year_partition))
+                           .alias("target_bucket"))
+    there = objects.select(F.col("bucket").alias("target_bucket"), "object_key", F.col("_digest").alias("_other"),
+                           F.lit(True).alias("_taken"))
+    action = (F.when(F.col("bucket") == F.col("target_bucket"), "keep").when(F.col("_taken").isNull(), "move")
+              .when(F.col("_digest").eqNullSafe(F.col("_other")), "drop").otherwise("conflict"))
+    return objects.join(there, ["target_bucket", "object_key"], "left").select(
+        "bucket", "object_key", "target_bucket", action.alias("action"))
+
+
+def retiered_store(store: DataFrame, plan: DataFrame) -> DataFrame:
+    """The image store after the moves and drops of ``retier_plan``."""
+    changes = plan.filter("action in ('move', 'drop')")
+    moved = store.select("bucket", "object_key", "content").join(changes, ["bucket", "object_key"], "left")
+    return moved.filter("action is null or action = 'move'").select(
+        F.coalesce("target_bucket", "bucket").alias("bucket"), "object_key", "content")

@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milpa.functions.readings import clean_measures, nan_to_null
+from milpa.functions.json_text import only_json
+from milpa.functions.readings import clean_measures, nan_to_null, report_cell
 from milpa.functions.time import as_timestamp, check_range, month_of, time_bucket
 from milpa.operators.tables import first_per_key, mark_first, split_checked
 from milpa.schemas import MEASURES
@@ -75,6 +76,51 @@ def station_table(entries: DataFrame) -> DataFrame:
     )
 
 
+def station_list_entries(files: DataFrame) -> DataFrame:
+    """The entries of station-list files (``path``, ``content``: a JSON array in UTF-8).
+
+    One row per array element, ``entry_no`` counting from 1 in each file. ``readable``
+    is false for a file that is not a JSON array; it gives one row without an entry.
+    Coordinates may be numbers or decimal text; any other value counts as null.
+    """
+    text = F.decode("content", "UTF-8")
+    parsed = F.when(only_json(text), F.try_parse_json(text))
+    array = F.when(F.schema_of_variant(parsed).startswith("ARRAY"), F.try_variant_get(parsed, "$", "array<variant>"))
+    listed = files.select("path", array.alias("entries"))
+    rows = listed.select("path", F.col("entries").isNotNull().alias("readable"), F.posexplode_outer("entries"))
+
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get("col", f"$.{name}", kind)
+
+    def is_number(name: str) -> Column:
+        return F.schema_of_variant(field(name, "variant")).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+
+    def number(name: str) -> Column:
+        return F.when(is_number(name), field(name, "double")).otherwise(report_cell(field(name, "string")))
+
+    whole = F.schema_of_variant(field("station_id", "variant")) == "BIGINT"
+    return rows.filter(~F.col("readable") | F.col("pos").isNotNull()).select(
+        "path", "readable", (F.col("pos") + 1).alias("entry_no"),
+        F.when(whole, field("station_id", "int")).alias("station_id"), field("name", "string").alias("name"),
+        *[number(name).alias(name) for name in ("latitude", "longitude", "altitude")],
+        field("stratum", "string").alias("stratum"))
+
+
+def station_table_from_lists(entries: DataFrame) -> DataFrame:
+    """The first accepted entry of each station, by path and place in the file."""
+    accepted, _ = _checked_entries(entries.filter("readable").drop("readable"))
+    return first_per_key(accepted, ["station_id"], ["path", "entry_no"]).select(
+        "station_id", "name", "latitude", "longitude", F.col("altitude").try_cast("int").alias("altitude"),
+        "stratum", "path", "entry_no")
+
+
+def refused_list_entries(entries: DataFrame) -> DataFrame:
+    """Files and entries that a station-list load refuses: path, entry_no, reason."""
+    _, refused = _checked_entries(entries.filter("readable"))
+    files = entries.filter("not readable").withColumn("reason", F.lit("bad_file"))
+    return files.unionByName(refused).select("path", "entry_no", "reason")
+
+
 def rejected_station_entries(entries: DataFrame) -> DataFrame:
     """Entries the station load refuses or drops: entry_no, station_id, reason."""
     checked = station_entries_checked(entries)

@@ -92,6 +92,23 @@ def load_image_archives(spark: SparkSession, folder: str,
         f"{work}/rejects", year_partition)
 
 
+def retier_store_into(spark: SparkSession, store: DataFrame, target: str, year_partition: int) -> DataFrame:
+    """Write the store with every image in the bucket its date calls for to ``target``/store.
+
+    Returns the plan that was followed, written beside it.
+    """
+    im.retier_plan(store, year_partition).write.parquet(f"{target}/plan")
+    plan = spark.read.parquet(f"{target}/plan")
+    im.retiered_store(store, plan).write.parquet(f"{target}/store")
+    return plan
+
+
+def retier_image_store(spark: SparkSession, folder: str, year_partition: int = DEFAULT_YEAR_PARTITION + 1) -> DataFrame:
+    """Move stored images to the bucket their date calls for once the hot tier begins a year later."""
+    return retier_store_into(spark, read_table(spark, folder, "image_store"), new_work_dir(spark, "retier"),
+                             year_partition)
+
+
 def rejected_archive_members(spark: SparkSession, folder: str,
                              year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
     """Archives and ZIP members the image load refuses, with a reason."""

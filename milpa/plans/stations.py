@@ -204,6 +204,25 @@ def load_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
                               f"{work}/stations", f"{work}/rejected_stations")
 
 
+def load_station_lists_into(spark: SparkSession, files: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
+    """Load station-list files into the station table at ``table_path`` and return it.
+
+    Refused files and entries go to ``rejects_path``. Only station ids the table
+    lacks are appended, so loading the same files again changes nothing.
+    """
+    entries = st.station_list_entries(files)
+    append_refusals(spark, st.refused_list_entries(entries), rejects_path)
+    append_new_rows(spark, st.station_table_from_lists(entries), table_path, ["station_id"], ["station_id"])
+    return spark.read.parquet(table_path)
+
+
+def station_list_json_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the station table from landed JSON station lists, in a fresh folder."""
+    work = new_work_dir(spark, "station-lists")
+    return load_station_lists_into(spark, read_table(spark, folder, "station_list_files"),
+                                   f"{work}/stations", f"{work}/rejected")
+
+
 def register_table(spark: SparkSession, folder: str, added: list[str] = ()) -> DataFrame:
     """The register table: landed rows plus rows appended later under ``added`` folders.
 

@@ -195,3 +195,20 @@ def test_misplaced_and_missing_images_in_exports(spark):
             got[r.product_name, r.tier] = {name: packed.read(name) for name in packed.namelist()}
     right = {"2020-01-01.tif": b"right"}
     assert got == {("p", "hot"): right, ("p", "cold"): right, ("q", "hot"): {}}
+
+
+def test_retiering_loses_no_bytes(spark, scratch):
+    rows = [("hot", "a/p/2024-01-01.tif", b"1"), ("hot", "a/p/2024-01-02.tif", b"2"), ("cold", "a/p/2024-01-02.tif", b"2"),
+            ("hot", "a/p/2024-01-03.tif", b"3"), ("cold", "a/p/2024-01-03.tif", b"x"), ("hot", "a/p/notes.txt", b""),
+            ("cold", "a/p/2025-01-01.tif", None)]
+    store = spark.createDataFrame(rows, "bucket string, object_key string, content binary")
+    plan = jobs.retier_store_into(spark, store, f"{scratch}/first", 2025)
+    assert {(r.bucket, r.object_key[4:]): r.action for r in plan.collect()} == {
+        ("hot", "2024-01-01.tif"): "move", ("hot", "2024-01-02.tif"): "drop", ("cold", "2024-01-02.tif"): "keep",
+        ("hot", "2024-01-03.tif"): "conflict", ("cold", "2024-01-03.tif"): "keep", ("hot", "notes.txt"): "keep",
+        ("cold", "2025-01-01.tif"): "move"}
+    after = spark.read.parquet(f"{scratch}/first/store")
+    moved = {("cold", *rows[0][1:]), *rows[2:6], ("hot", *rows[6][1:])}
+    assert {(r.bucket, r.object_key, r.content if r.content is None else bytes(r.content)) for r in after.collect()} == moved
+    again = jobs.retier_store_into(spark, after, f"{scratch}/second", 2025)
+    assert {r.action for r in again.collect()} == {"keep", "conflict"}

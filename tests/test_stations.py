@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,23 @@ def test_month_partitions_are_pruned(spark, scratch):
     assert [r.avg_temp for r in query.collect()] == [2.0]
     in_range = st.registers_in_range(table, "2024-01-01 00:00:00", "2024-03-31 00:00:00")
     assert in_range.columns == REGISTERS.fieldNames() and in_range.count() == 3
+
+
+def test_station_lists_load_once(spark, scratch):
+    # Invented lists: text numbers, a repeated station, refused entries, and files that are no arrays.
+    files = {"b.json": [{"station_id": 1, "latitude": 9, "longitude": 9, "altitude": 9},
+                        {"station_id": 4, "name": "n" * 257, "latitude": 1, "longitude": 1, "altitude": 1}],
+             "a.json": [{"station_id": "1", "latitude": 1, "longitude": 1, "altitude": 1},
+                        {"station_id": 1, "name": " Ñandú ", "latitude": "14.5", "longitude": -90, "altitude": -7.9},
+                        {"station_id": 2, "latitude": "s/d", "longitude": 1, "altitude": 1}, 5],
+             "c.json": [], "d.json": {"station_id": 3}}
+    rows = [(path, json.dumps(content).encode()) for path, content in files.items()]
+    rows += [("e.json", b'[{"station_id": 5'), ("f.json", None)]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    for _ in range(2):
+        table = jobs.load_station_lists_into(spark, df, f"{scratch}/stations", f"{scratch}/rejected")
+        assert [tuple(r) for r in table.collect()] == [(1, " Ñandú ", 14.5, -90.0, -7, None, "a.json", 2)]
+        refused = sorted(map(tuple, spark.read.parquet(f"{scratch}/rejected").collect()), key=str)
+        assert refused == [("a.json", 1, "null_field"), ("a.json", 3, "null_field"), ("a.json", 4, "null_field"),
+                           ("b.json", 2, "too_long"), ("d.json", None, "bad_file"), ("e.json", None, "bad_file"),
+                           ("f.json", None, "bad_file")]
