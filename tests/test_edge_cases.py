@@ -9,6 +9,7 @@ import zipfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from milpa.functions.images import member_date, storage_tier
 from milpa.operators import images as im
@@ -119,7 +120,7 @@ def _zip(members):
     return buf.getvalue()
 
 
-def test_bad_member_refused_alone(spark):
+def test_bad_member_refused_alone(spark, scratch):
     good = _zip([("20241001.tif", b"uno"), ("notes.txt", b"texto"), ("20241002.tif", b"")])
     archives = spark.createDataFrame([
         ("a.zip", 1, 1, 10, _t(2024, 10, 3), len(good), good),
@@ -128,7 +129,9 @@ def test_bad_member_refused_alone(spark):
     ], IMAGE_ARCHIVES)
     areas = spark.createDataFrame([(1, "Norte")], AREAS)
     products = spark.createDataFrame([(1, 10, "ndvi")], AREA_PRODUCTS)
-    images = im.new_images(archives, areas, products, None, 2024).collect()
+    (im.classified_members(archives, areas, products, 2024)
+     .withColumn("member_id", F.monotonically_increasing_id()).write.parquet(f"{scratch}/members"))
+    images = im.new_images(spark.read.parquet(f"{scratch}/members"), None).collect()
     assert sorted((r.image_date, r.size, r.object_key) for r in images) == [
         (dt.date(2024, 10, 1), 3, "Norte/ndvi/2024-10-01.tif"),
         (dt.date(2024, 10, 2), 0, "Norte/ndvi/2024-10-02.tif")]
