@@ -191,8 +191,9 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
     language (and meet ``learn_from``), by text alone. Returns, per input row:
     ``document`` (a struct of the columns ``carry``), ``lang_pred`` and ``score``,
     the language's mean probability over the whole text. Null texts, texts without
-    a letter, and all texts where nothing can be learnt get ``und`` with score 0. Ties go to the first language by name; repeated
-    rows get equal results; an empty table gives an empty result.
+    a letter, and all texts where nothing can be learnt get ``und`` with score 0.
+    Ties go to the first language by name; repeated rows get equal results; an
+    empty table gives an empty result.
     """
     ship_to_workers(docs.sparkSession)
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())

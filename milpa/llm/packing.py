@@ -8,6 +8,7 @@ free space finds it in one step. When too many are open, the fullest closes.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,11 @@ from milpa.session import ship_to_workers
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space from this length on are encoded apart, as the splitter's stack would overflow.
+LONG_SPACE = 10_000
+_SPACE = r"[\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(f"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}")
+
 #: Open sequences of a task.
 OPEN_SEQUENCES = 1024
 
@@ -45,6 +51,22 @@ def byte_bpe(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text of any length, special tokens included.
+
+    A run of white space is one piece up to its last character, which belongs to what
+    follows, unless that is a special token or the end of the text.
+    """
+    ids, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        whole = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - (not whole)
+        ids += encoding.encode(text[done:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 class OpenBins:
     """Best fit over a bounded number of open bins, found by a bit set over free space."""
 
@@ -103,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     end = np.array([end_id], dtype="<u4")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(definition).encode
+        encoding = byte_bpe(definition)
         bins = OpenBins(length, OPEN_SEQUENCES)
         base = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -113,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
                 pieces = []
                 for at in range(row, stop):
                     text = raw[offsets[at]:offsets[at + 1]].decode("utf-8", "replace")
-                    ids = np.append(np.array(encode(text, allowed_special="all"), dtype="<u4"), end)
+                    ids = np.append(np.array(token_ids(encoding, text), dtype="<u4"), end)
                     first = len(ids) % length or length
                     begins = [0, *range(first, len(ids), length)]
                     for number, begin in enumerate(begins):

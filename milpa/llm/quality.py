@@ -75,6 +75,23 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> Lines:
     return Lines(np.concatenate([own, before, after, edge], axis=1), sizes + 1.0, first)
 
 
+def _products(steps: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Product of each text's 2 x 2 matrices up to every line, up to a factor.
+
+    ``steps`` is 2 x 2 x lines; ``place`` counts the lines before each in its text.
+    Every pass doubles the stretch that a product covers, so a text of a million
+    lines takes twenty passes.
+    """
+    reach, at = 1, np.flatnonzero(place >= 1)
+    while len(at):
+        left, right = steps.take(at - reach, axis=2), steps.take(at, axis=2)
+        product = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
+        steps[:, :, at] = product / product.max(axis=(0, 1))
+        reach *= 2
+        at = at[place[at] >= reach]
+    return steps
+
+
 def marginals(pull: np.ndarray, first: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over all texts at once.
 
@@ -83,26 +100,20 @@ def marginals(pull: np.ndarray, first: np.ndarray, chain: np.ndarray) -> tuple[n
     of transitions.
     """
     counts = np.diff(first)
-    order = np.argsort(-counts, kind="stable")
-    heads, longest = first[:-1][order], int(counts.max(initial=0))
-    # Texts with more than t lines come first in this order.
-    alive = np.searchsorted(-counts[order], -np.arange(longest), side="left")
-    local = np.stack([np.zeros_like(pull), pull], axis=1)
-    ahead, back = np.zeros_like(local), np.zeros_like(local)
-    ahead[heads] = local[heads]
-    for t in range(1, longest):
-        at = heads[:alive[t]] + t
-        ahead[at] = local[at] + np.logaddexp.reduce(ahead[at - 1][:, :, None] + chain, axis=1)
-    for t in range(longest - 1, 0, -1):
-        at = heads[:alive[t]] + t
-        back[at - 1] = np.logaddexp.reduce(chain + (local[at] + back[at])[:, None, :], axis=2)
-    both = ahead + back
-    whole = np.logaddexp(both[:, 0], both[:, 1])
-    later = np.ones(len(pull), dtype=bool)
-    later[first[:-1]] = False
-    at = np.flatnonzero(later)
-    pairs = np.exp(ahead[at - 1][:, :, None] + chain + (local[at] + back[at])[:, None, :] - whole[at][:, None, None])
-    return np.exp(both[:, 1] - whole), pairs.sum(axis=0)
+    before = np.arange(len(pull)) - np.repeat(first[:-1], counts)
+    after = np.repeat(counts, counts) - 1 - before
+    pull = np.clip(pull, -50, 50)
+    local = np.exp(np.stack([-np.maximum(pull, 0), np.minimum(pull, 0)]))
+    moves = np.exp(chain - chain.max())[:, :, None]
+    onward = np.where(before > 0, moves, 1) * local
+    ahead = _products(onward, before)[0]
+    at = np.flatnonzero(before > 0)
+    inward = np.ones_like(onward)
+    inward[:, :, at - 1] = local[:, None, at] * moves.transpose(1, 0, 2)
+    back = _products(inward[:, :, ::-1].copy(), after[::-1])[0, :, ::-1]
+    both = ahead * back
+    pairs = ahead[:, None, at - 1] * moves * (local * back)[:, at]
+    return both[1] / both.sum(axis=0), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
 class LineModel(NamedTuple):
