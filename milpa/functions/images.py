@@ -43,10 +43,14 @@ def key_parts(key: Column | str) -> tuple[Column, Column, Column]:
 def key_date(key: Column | str) -> Column:
     """The file part of a key up to its first dot read as YYYY-MM-DD, or null."""
     _, _, file_part = key_parts(key)
-    stem = F.substring_index(file_part, ".", 1)
+    return stem_date(F.substring_index(file_part, ".", 1))
+
+
+def stem_date(stem: Column) -> Column:
+    """Text that is exactly YYYY-MM-DD and a real date, as that date, or null."""
     parts = [F.split_part(stem, F.lit("-"), F.lit(i)).cast("int") for i in (1, 2, 3)]
     ts = F.try_make_timestamp(*parts, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(stem.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), utc_date(ts))
+    return F.when(stem.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), utc_date(ts))
 
 
 def storage_tier(day: Column | str, year_partition: int) -> Column:

@@ -17,7 +17,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField,
@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from milpa.functions.images import (
     content_etag, download_name, image_key, key_date, key_parts, member_date,
-    normalized_etag, storage_tier,
+    normalized_etag, stem_date, storage_tier,
 )
 from milpa.functions.time import utc_date, utc_midnight
 from milpa.operators.tables import first_per_key
@@ -213,6 +213,41 @@ def list_images(store: DataFrame, area_name: str | None = None, product_name: st
     return listed
 
 
+#: Folder below which loose image files land, as bucket/object key.
+LOOSE_IMAGES = "landing/imagenes_sueltas/"
+
+
+def list_image_files(files: DataFrame, bucket: str | None = None, area_name: str | None = None,
+                     product_name: str | None = None, root: str = LOOSE_IMAGES) -> DataFrame:
+    """Loose image files (``path``, ``length``) with bucket, key and what the key tells; never the bytes.
+
+    Every file below ``root`` is listed, whatever its kind. Area and product are the
+    key's first two folders, null where it has fewer. The longest path prefix that
+    the given names fix is pushed to the scan.
+    """
+    prefix = root
+    for name in (bucket, area_name, product_name):
+        if name is None:
+            break
+        prefix += name + "/"
+    place = F.substring(F.col("path"), len(root) + 1, 1 << 30)
+    parts = F.split("object_key", "/")
+
+    def part(number: int, least: int) -> Column:
+        return F.when(F.size(parts) > least, F.get(parts, F.lit(number)))
+
+    listed = (files.filter(F.col("path").startswith(prefix))
+              .select(F.substring_index(place, "/", 1).alias("bucket"),
+                      F.regexp_replace(place, r"\A[^/]*/", "").alias("object_key"), F.col("length").alias("size"))
+              .select("bucket", "object_key", part(0, 1).alias("area_name"), part(1, 2).alias("product_name"),
+                      stem_date(F.substring_index(part(2, 2), ".", 1)).alias("key_date"), "size"))
+    wanted = {"bucket": bucket, "area_name": area_name, "product_name": product_name}
+    for column, name in wanted.items():
+        if name is not None:
+            listed = listed.filter(F.col(column) == F.lit(name))
+    return listed
+
+
 def get_images(requests: DataFrame, store: DataFrame, year_partition: int) -> DataFrame:
     """Fetch bytes for (area_name, product_name, image_date) requests from the date's tier.
 

@@ -10,6 +10,8 @@ row_no) is kept. Keys the register table already has are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,14 @@ def rejected_report_rows(reports: DataFrame, entries: DataFrame,
 
 
 def backfill_rows(reports: DataFrame, entries: DataFrame, registers: DataFrame | None,
-                  zone: str = REPORT_TIME_ZONE) -> DataFrame:
-    """The register rows a backfill appends: first per key, new keys only."""
+                  zone: str = REPORT_TIME_ZONE, carry: Sequence[str] = ()) -> DataFrame:
+    """The register rows a backfill appends: first per key, new keys only.
+
+    ``carry`` names columns of the place a row comes from, ``file_name`` and
+    ``row_no``, to return beside the register columns.
+    """
     accepted, _ = checked_report_rows(reports, entries, zone)
     first = first_per_key(accepted, ["station_id", "date_time"], ["file_name", "row_no"])
     if registers is not None:
         registers = prune_to_range(registers, accepted, "date_time")
-    return new_rows(first.select(*REGISTER_COLUMNS), registers, ["station_id", "date_time"])
+    return new_rows(first.select(*REGISTER_COLUMNS, *carry), registers, ["station_id", "date_time"])

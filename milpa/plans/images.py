@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milpa.functions.images import content_etag
 from milpa.operators import images as im
+from milpa.operators import refetch
 from milpa.operators.tables import append_refusals, read_if_exists
 from milpa.plans.catalog import CATALOG_TABLES_SQL, catalog_tables
 from milpa.schemas import IMAGE_INDEX
@@ -123,6 +124,21 @@ def list_images(spark: SparkSession, folder: str, area_name: str | None = None,
     return im.list_images(read_table(spark, folder, "image_store"), area_name, product_name, bucket)
 
 
+def image_store_listing_by_prefix(spark: SparkSession, folder: str, bucket: str | None = None,
+                                  area_name: str | None = None, product_name: str | None = None) -> DataFrame:
+    """Loose image files landed as a folder tree, with bucket and key taken from their paths."""
+    return im.list_image_files(read_table(spark, folder, "image_files"), bucket, area_name, product_name)
+
+
+def plan_image_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """New requests for the dates whose requested images never arrived."""
+    areas_df, products_df = catalog_tables(spark, folder)
+    members = im.classified_members(read_table(spark, folder, "image_archives"), areas_df, products_df,
+                                    DEFAULT_YEAR_PARTITION, with_content=False)
+    return refetch.plan_refetch(read_table(spark, folder, "image_responses"), products_df,
+                                read_table(spark, folder, "image_index"), members)
+
+
 def get_images(spark: SparkSession, folder: str, requests: DataFrame | list | None = None,
                year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
     """Image bytes for the given requests, by default one per image-index row.
@@ -170,6 +186,17 @@ listing AS (
          {_key_date_sql("regexp_extract(object_key, '^[^/]*/[^/]*/(.*)$', 1)")} AS key_date
   FROM image_store)"""
 
+IMAGE_STORE_LISTING_BY_PREFIX_SQL = r"""
+WITH named AS (
+  SELECT split_part(path, '/', 3) AS bucket, length AS size,
+         regexp_extract(path, '^[^/]*/[^/]*/[^/]*/(.*)$', 1, 's') AS object_key FROM image_files),
+parts AS (SELECT *, string_split(object_key, '/') AS p FROM named)
+SELECT bucket, object_key, CASE WHEN len(p) > 1 THEN p[1] END AS area_name,
+       CASE WHEN len(p) > 2 THEN p[2] END AS product_name,
+       CASE WHEN regexp_full_match(split_part(p[3], '.', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN try_cast(split_part(p[3], '.', 1) AS DATE) END AS key_date, size
+FROM parts"""
+
 LIST_IMAGES_SQL = f"WITH {LISTING_SQL} SELECT * FROM listing"
 
 NAMED_SQL = f"""{CATALOG_TABLES_SQL},

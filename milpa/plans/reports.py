@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milpa.operators import reports as rp
 from milpa.operators.tables import append_refusals, merge_registers, read_if_exists
-from milpa.schemas import REGISTERS
+from milpa.schemas import REGISTERS, STATION_REPORTS
 from milpa.session import new_work_dir
+from milpa.sources.files import csv_report, report_file_rows
 from milpa.sources.tables import read_table
 
 
@@ -44,13 +49,15 @@ def backfill_station_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
-                  registers_path: str, rejects_path: str, landed: DataFrame | None = None) -> DataFrame:
+                  registers_path: str, rejects_path: str, landed: DataFrame | None = None,
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Append a report batch to the register table at ``registers_path``.
 
     ``landed`` holds further register rows whose keys are taken. The rows to add
     are first written to a fresh folder under the checkpoint root (cutting lineage
     and fixing the batch), then appended; refused rows go to ``rejects_path`` with
-    their reason. Returns the rows appended. Running it again with the same
+    their reason. Returns the rows appended, with the columns ``carry`` of the report
+    row each comes from. Running it again with the same
     reports appends nothing to either table.
     """
     existing = read_if_exists(spark, registers_path)
@@ -58,15 +65,43 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
         existing = existing.select(*REGISTERS.fieldNames())
     if landed is not None:
         existing = landed if existing is None else landed.unionByName(existing)
-    rows = rp.backfill_rows(reports, entries, existing)
+    rows = rp.backfill_rows(reports, entries, existing, carry=carry)
     staged = new_work_dir(spark, "backfill")
     rows.write.parquet(staged)
     append_refusals(spark, rp.rejected_report_rows(reports, entries), rejects_path)
-    batch = spark.read.schema(REGISTERS).parquet(staged)
-    merge_registers(spark, batch, registers_path, ["date_time"])
+    batch = spark.read.schema(rows.schema).parquet(staged)
+    merge_registers(spark, batch.select(*REGISTERS.fieldNames()), registers_path, ["date_time"])
     return batch
 
 
+def backfill_files_into(spark: SparkSession, files: DataFrame, entries: DataFrame, registers_path: str,
+                        rejects_path: str, landed: DataFrame | None = None,
+                        decoder: Callable[[bytes], pd.DataFrame | None] = csv_report) -> DataFrame:
+    """Append the rows of landed report files (``path``, ``content``) to the register table at ``registers_path``.
+
+    Files are taken in path order. Refused rows go to ``rejects_path`` with their
+    reason; a file without the report columns is refused whole, as ``bad_file``
+    without a row number. Returns the rows appended with the ``path`` and ``row_no``
+    they come from. A second run appends nothing.
+    """
+    staged = new_work_dir(spark, "report-rows")
+    report_file_rows(files, decoder).write.parquet(staged)
+    rows = spark.read.schema(STATION_REPORTS).parquet(staged)
+    refused = rows.filter("row_no is null").select("file_name", "row_no", F.lit("bad_file").alias("reason"))
+    append_refusals(spark, refused, rejects_path)
+    added = backfill_into(spark, rows.filter("row_no is not null"), entries, registers_path, rejects_path, landed,
+                          carry=["file_name", "row_no"])
+    return added.withColumnRenamed("file_name", "path")
+
+
+def report_file_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the landed report files to the register table, in a fresh folder beside the landed rows."""
+    work = new_work_dir(spark, "registers")
+    return backfill_files_into(spark, read_table(spark, folder, "report_files"),
+                               read_table(spark, folder, "weather_stations"), f"{work}/registers", f"{work}/rejected",
+                               landed=read_table(spark, folder, "station_registers"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over views named after the tables.
 # ---------------------------------------------------------------------------

@@ -91,6 +91,10 @@ STORED_IMAGES = _struct(
     ("size", LongType()), ("content", BinaryType()),
 )
 
+LANDED_FILES = _struct(
+    ("path", StringType()), ("modified_at", TimestampType()), ("length", LongType()), ("content", BinaryType()),
+)
+
 LEAF_PHOTOS = _struct(
     ("photo_id", LongType()), ("uploaded_at", TimestampType()), ("file_name", StringType()),
     ("content_type", StringType()), ("content", BinaryType()),
@@ -113,5 +117,7 @@ LANDED = {
     "image_store": IMAGE_STORE,
     "image_index": IMAGE_INDEX,
     "leaf_photos": LEAF_PHOTOS,
+    "report_files": LANDED_FILES,
+    "image_files": LANDED_FILES,
     "embeddings": EMBEDDINGS,
 }

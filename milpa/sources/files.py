@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -72,6 +74,46 @@ def read_report_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         *[f.name for f in schemas.STATION_REPORTS.fields])
 
 
+def csv_report(content: bytes) -> pd.DataFrame | None:
+    """Cells of one report file in CSV, under its column names; None if the first line lacks a report column.
+
+    UTF-8, perhaps with a byte-order mark. Blank lines are no rows, and cells that a
+    line lacks at its end are empty.
+    """
+    csv.field_size_limit(max(len(content), 1 << 17))
+    lines = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace"), newline=""))
+    header = next(lines, [])
+    if not set(REPORT_HEADERS) <= set(header):
+        return None
+    rows = [(line + [""] * len(header))[:len(header)] for line in lines if "".join(line).strip() or len(line) > 1]
+    return pd.DataFrame(rows, columns=header, dtype=object)
+
+
+def report_file_rows(files: DataFrame, decoder: Callable[[bytes], pd.DataFrame | None] = csv_report) -> DataFrame:
+    """Rows of landed report files (``path``, ``content``) in the landed report layout.
+
+    ``file_name`` is the path and ``row_no`` counts a file's rows from 1. A file that
+    ``decoder`` gives None for, or that lacks a report column, gives a single row
+    without ``row_no``. For spreadsheets pass a decoder that returns the first sheet,
+    with an Excel engine on the workers. Tasks hold one file at a time.
+    """
+    names = schemas.STATION_REPORTS.fieldNames()
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                frame = decoder(bytes(content))
+                if frame is None or not set(REPORT_HEADERS) <= set(frame.columns):
+                    yield pd.DataFrame([{"file_name": path}], columns=names, dtype=object)
+                    continue
+                cells = frame.loc[:, ~frame.columns.duplicated()][list(REPORT_HEADERS)].rename(columns=REPORT_HEADERS)
+                cells = cells.astype(object).where(cells.notna(), None).map(lambda v: v if v is None else str(v))
+                yield cells.assign(file_name=path, row_no=range(1, len(cells) + 1))[names].astype(object)
+
+    ship_to_workers(files.sparkSession)
+    return files.select("path", "content").mapInPandas(decode, schemas.STATION_REPORTS)
+
+
 def read_report_xls(spark: SparkSession, path: str,
                       decoder: Callable[[bytes], pd.DataFrame],
                       glob: str = "*.xls") -> DataFrame:
