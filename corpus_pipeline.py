@@ -53,9 +53,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents, some of them repeatedly, so that sources come near their target weights."""
+    """Take whole documents, some of them repeatedly, so that sources come near their target weights."""
     keyed = _keyed(docs)
-    return mixing.mixed_documents(keyed, mixing.mix_sources(keyed, id_col=KEY), id_col=KEY).drop(KEY)
+    return mixing.mixed_documents(keyed, mixing.mix_sources(keyed, id_col=KEY, whole=True), id_col=KEY).drop(KEY)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

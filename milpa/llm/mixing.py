@@ -4,7 +4,9 @@ The mix is counted in equal blocks of words. Sainte-Laguë apportionment gives
 each source a whole number of blocks by its target, and then splits a source's
 blocks over its shards by their size. A shard's documents stand in one line, in
 an order that a seed fixes; the first blocks of that line are taken, going
-round again where more is asked for than the line holds.
+round again where more is asked for than the line holds. A mix of whole documents
+fills a source's shards one after the other instead, so that only one document of the
+source stands where its words run out.
 """
 
 from __future__ import annotations
@@ -81,7 +83,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+                text_col: str = "text", source_col: str = "source", whole: bool = False) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     Returns, per input row: ``id_col``, ``size`` (words), ``source_size``,
@@ -90,6 +92,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     taken 0 times; documents without a source form one of their own. Rows with
     equal id and size are interchangeable. The same input and seed give the same
     mix. An empty table gives an empty result.
+
+    With ``whole``, documents are only taken whole: ``taken`` is a multiple of the
+    size, and a source's words miss its blocks by at most half a document.
     """
     sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                                 word_count(F.col(text_col)).alias("size")), "sizes")
@@ -105,16 +110,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
               .select("source", "source_size", "target", F.col("quota").alias("source_blocks")))
     parts = (by_shard.alias("s").join(quotas.alias("q"), F.col("s.source").eqNullSafe(F.col("q.source")))
              .select("s.*", "source_size", "target", "source_blocks"))
-    parts = apportion(parts, ["source"], ["shard"], "shard_size", "source_blocks")
+    if whole:
+        words = F.least(F.col("source_blocks") * BLOCK_WORDS, F.col("source_size") * MOST_PASSES)
+        rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
+        before = F.sum("shard_size").over(Window.partitionBy("source").orderBy("shard")) - F.col("shard_size")
+        left = F.greatest(words - rounds * F.col("source_size") - before, F.lit(0))
+        parts = parts.withColumn("asked", rounds * F.col("shard_size") + F.least(left, F.col("shard_size")))
+    else:
+        parts = apportion(parts, ["source"], ["shard"], "shard_size", "source_blocks")
+        parts = parts.withColumn("asked", F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MOST_PASSES))
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.col("id")), "id", "size")
     stood = sized.withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    asked = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MOST_PASSES)
-    passes = F.when(F.col("shard_size") > 0, F.floor(asked / F.col("shard_size"))).otherwise(0).cast("long")
+    passes = F.when(F.col("shard_size") > 0, F.floor(F.col("asked") / F.col("shard_size"))).otherwise(0).cast("long")
     joined = (stood.alias("d").join(parts.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))
                                     & (F.col("d.shard") == F.col("p.shard")))
               .withColumn("_passes", passes)
-              .withColumn("_rest", asked - F.col("_passes") * F.col("shard_size")))
+              .withColumn("_rest", F.col("asked") - F.col("_passes") * F.col("shard_size")))
     part = F.greatest(F.least(F.col("end"), F.col("_rest")) - (F.col("end") - F.col("size")), F.lit(0))
+    if whole:
+        part = F.when(part * 2 >= F.col("size"), F.col("size")).otherwise(0)
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target",
                          (F.col("_passes") * F.col("size") + part).cast("long").alias("taken"))
 

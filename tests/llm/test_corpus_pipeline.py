@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import corpus_pipeline
+from milpa.llm import mixing
 from milpa.llm.work import written
-from rows import SCHEMA, documents
+from rows import SCHEMA, documents, words
 
 
 def test_stages_on_odd_rows(spark):
@@ -21,6 +23,20 @@ def test_stages_on_odd_rows(spark):
         assert stage(spark, none, "").count() == 0
 
 
+def test_mixing_takes_documents_whole(spark):
+    docs, texts = documents(spark)
+    got, sizes, targets = defaultdict(int), defaultdict(list), {}
+    for r in corpus_pipeline.mixed_sources(spark, docs, "").collect():
+        assert r.text == texts[r.doc_id]
+        got[r.source] += len(words(r.text))
+    for r in mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect():
+        sizes[r.source].append(r.size)
+        targets[r.source] = r.target
+    assert len(targets) == 4
+    for source, target in targets.items():
+        assert abs(got[source] - target) <= max(sizes[source]) / 2 + mixing.BLOCK_WORDS
+
+
 def test_run(spark, sf_small):
     out = corpus_pipeline.run(spark, os.path.join(sf_small))
     rows = out.select("doc_id", "sequence_id", "offset", "length").collect()
