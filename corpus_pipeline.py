@@ -33,9 +33,13 @@ def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents that are in no language: without a text or without a letter in it.
+
+    Where labels are missing and no language can be learnt, all others stay.
+    """
     found = language.identify_languages(docs, carry=docs.columns)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select("document.*")
+    named = F.col("lang_pred") != language.UNKNOWN
+    return found.filter(named | language.lettered(F.col("document.text"))).select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

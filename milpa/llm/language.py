@@ -183,6 +183,11 @@ class WordLabels:
         return sums[back]
 
 
+def lettered(text: Column) -> Column:
+    """Whether a text has a letter; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry: Sequence[str] = ("doc_id",),
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Predict the language of every document.
@@ -218,7 +223,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
                     batch["document"].slice(row, end - row), pa.array(names[np.where(found, best, -1)], pa.string()),
                     pa.array(np.clip(score, 0, 1))], ["document", "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    chosen = docs.select(F.struct(*carry).alias("document"), F.col(text_col).alias("text"), lettered.alias("lettered"))
+    chosen = docs.select(F.struct(*carry).alias("document"), F.col(text_col).alias("text"),
+                         lettered(F.col(text_col)).alias("lettered"))
     return chosen.mapInArrow(predict, StructType([
         chosen.schema["document"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from milpa.llm import mixing
 from milpa.llm.work import written
@@ -23,6 +25,14 @@ def test_stages_on_odd_rows(spark):
         assert stage(spark, none, "").count() == 0
 
 
+def test_documents_without_usable_labels_stay(spark):
+    docs, texts = documents(spark)
+    lettered = sorted(t for t in texts.values() if t and any(map(str.isalpha, t)))
+    for unlabelled in (docs.withColumn("lang", F.lit(None).cast("string")),
+                       docs.withColumn("doc_id", F.when(F.col("lang").isNull(), F.col("doc_id")))):
+        assert sorted(r.text for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()) == lettered
+
+
 def test_mixing_takes_documents_whole(spark):
     docs, texts = documents(spark)
     got, sizes, targets = defaultdict(int), defaultdict(list), {}
