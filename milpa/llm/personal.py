@@ -25,7 +25,8 @@ KINDS = ("email", "ip", "card", "phone", "iban", "login", "secret")
 
 SCHEMES = ("http://", "https://", "ftp://")
 IBAN_CUES = ("IBAN", "Iban", "iban")
-SECRET_CUES = ("token", "Token", "password", "Password", "api_key", "secret_key")
+SECRET_CUES = ("token", "Token", "TOKEN", "api_key", "API_KEY", "secret_key", "SECRET_KEY")
+PASSWORD_CUES = ("password", "Password", "PASSWORD")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,14 +36,15 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:#-]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
 _LOGIN = re.compile(r"([^\s/?#@:]+:[^\s/?#@]+)@[A-Za-z0-9.-]+")
-_SECRET = re.compile(r"\s{0,3}[=:]\s{0,3}([\"'])([^\s\"']{16,200})\1")
+# Generated keys are long; people choose passwords of a few characters.
+_SECRET, _PASSWORD = (re.compile(r"\s{0,3}[=:]\s{0,3}([\"'])([^\s\"']{%d,}+)\1" % least) for least in (16, 4))
 
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for kind, words in (("@", "@"), ("+", "+"), ("0", "0123456789"), ("scheme", SCHEMES), ("iban", IBAN_CUES),
-                        ("secret", SECRET_CUES)):
+                        ("secret", SECRET_CUES), ("password", PASSWORD_CUES)):
         for word in words:
             automaton.add_word(word, kind)
     automaton.make_automaton()
@@ -113,7 +115,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                     number = number.rpartition(" ")[0]
                 if len(number) >= 15:
                     found["iban"].append((match.start(1), match.start(1) + len(number)))
-        elif match := _SECRET.match(text, last + 1):
+        elif match := (_PASSWORD if kind == "password" else _SECRET).match(text, last + 1):
             found["secret"].append(match.span(2))
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 

@@ -73,8 +73,17 @@ def test_further_identifiers():
     assert found == {"iban": "GB82 WEST 1234 5698 7654 32", "login": "ann:pw1", "secret": "0123456789abcdef0123"}
 
 
+def test_secrets_of_any_length_and_case():
+    # All of these are made up for the test.
+    secrets = {"token": "e" * 5000, "TOKEN": "9233A8EC" * 5, "API_KEY": "k1" * 8, "SECRET_KEY": "s2" * 100 + "x",
+               "password": "hunter2", "PASSWORD": "pw-1"}
+    text = " ".join(f"{cue} = '{secret}'" for cue, secret in secrets.items()) + " token = 'short'"
+    assert [text[a:b] for kind, a, b in personal.find_spans(text) if kind == "secret"] == list(secrets.values())
+
+
 def test_very_long_runs_take_linear_time():
-    for run in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "@" * 100_000, "+1" * 100_000, "1 " * 150_000):
+    for run in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "@" * 100_000, "+1" * 100_000, "1 " * 150_000,
+                "token='" * 50_000, "token='" + "token=" * 50_000):
         personal.find_spans(run)
 
 
