@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from milpa.llm.text import Words, word_chunks
-from milpa.llm.training import Adam, bounded_sample
+from milpa.llm.training import Adam, label_sample
 from milpa.session import ship_to_workers
 
-#: Labelled documents to learn from, about.
-TRAINING_TEXTS = 2000
+#: Labelled documents to learn from, about, and how many of each language at least, if there are.
+TRAINING_TEXTS, LANGUAGE_TEXTS = 2000, 100
 STATES, STEPS, BATCH = 12, 900, 512
 PIECE_BYTES = 32
 #: Distinct words whose labels a task remembers.
@@ -193,7 +193,8 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
     """Predict the language of every document.
 
     Learns from about TRAINING_TEXTS of the documents that have an id and a
-    language (and meet ``learn_from``), by text alone. Returns, per input row:
+    language (and meet ``learn_from``), by text alone; of a rare language, from
+    about LANGUAGE_TEXTS or all there are. Returns, per input row:
     ``document`` (a struct of the columns ``carry``), ``lang_pred`` and ``score``,
     the language's mean probability over the whole text. Null texts, texts without
     a letter, and all texts where nothing can be learnt get ``und`` with score 0.
@@ -203,8 +204,8 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, carry:
     ship_to_workers(docs.sparkSession)
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
     known = known if learn_from is None else known.filter(learn_from)
-    sample = sorted(bounded_sample(known.select(id_col, text_col, lang_col), TRAINING_TEXTS, id_col).collect(),
-                    key=lambda row: (row[id_col], row[text_col] or ""))
+    sample = label_sample(known.select(id_col, text_col, lang_col), TRAINING_TEXTS, LANGUAGE_TEXTS, id_col, lang_col)
+    sample = sorted(sample.collect(), key=lambda row: (row[id_col], row[text_col] or ""))
     network = train_network([row[text_col] or "" for row in sample], [row[lang_col] for row in sample])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

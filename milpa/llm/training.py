@@ -19,6 +19,24 @@ def bounded_sample(labelled: DataFrame, rows: int, id_col: str) -> DataFrame:
     return labelled.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 32)) < int(rows / total * (1 << 32)))
 
 
+def label_sample(labelled: DataFrame, rows: int, least: int, id_col: str, label_col: str) -> DataFrame:
+    """About ``rows`` labelled rows for training, and of every label about ``least`` (all, if fewer).
+
+    Each label is drawn at a rate of its own, never below the common one, so a rare
+    label is learnt in a table of any size. Up to ``least`` rows a label come on top
+    of ``rows``. Otherwise like ``bounded_sample``.
+    """
+    counts = labelled.groupBy(F.col(label_col).alias("_label")).agg(F.count("*").alias("_count")).collect()
+    total = sum(count for _, count in counts)
+    if total <= rows:
+        return labelled
+    rates = labelled.sparkSession.createDataFrame(
+        [(label, int(min(max(rows / total, least / count), 1) * (1 << 32))) for label, count in counts],
+        f"_label {labelled.schema[label_col].dataType.simpleString()}, _rate long")
+    return (labelled.join(F.broadcast(rates), F.col(label_col) == F.col("_label"))
+            .filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 32)) < F.col("_rate")).select(*labelled.columns))
+
+
 class Adam:
     """Adam over a list of arrays that are changed in place."""
 

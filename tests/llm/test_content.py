@@ -108,6 +108,16 @@ def test_languages_of_held_out_words(spark):
     assert language.identify_languages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rare_languages_are_learnt_in_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 20)
+    random = np.random.default_rng(3)
+    parts = {"en": ["th", "ing", "er", "ou", "sh"], "nah": ["tl", "huitz", "xoch", "cua", "tzin"]}
+    rows = [(i, " ".join("".join(random.choice(parts[lang], 3)) for _ in range(30)), lang, *[None] * 6)
+            for i in range(4000) for lang in ("nah" if i % 800 == 7 else "en",)]
+    found = language.identify_languages(spark.createDataFrame(rows, SCHEMA)).filter("document.doc_id % 800 < 9")
+    assert all(r.lang_pred == rows[r.document.doc_id][2] for r in found.collect())
+
+
 def test_gradients_of_the_network():
     layer = language.Direction(np.random.default_rng(0))
     layer.inputs, layer.inner = layer.inputs.astype(np.float64), layer.inner.astype(np.float64)
