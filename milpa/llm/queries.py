@@ -8,19 +8,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.llm import exact, language, mixing, packing, personal, quality, repeats, simhash, topk, warc
+from milpa.llm import (
+    alignment, exact, language, lines, mixing, packing, personal, phrases, quality, repeats, simhash, topk, warc,
+)
 from milpa.sources.tables import table_path
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE definition in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer, by default the byte-level BPE definition, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +105,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     own = F.filter("spans", lambda s: s["kind"].isin(*basic))
     return found.select("doc_id", *counts, F.sha2(listed(own), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.mine_phrases(_read(spark, folder, "documents"), least=10, absorbed=50, top=2000)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how usual their pairs are."""
+    found = alignment.align_tokenizers(_read(spark, folder, "documents"), tokenizer_path(), tokenizer_path(PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the long lines that five documents or more share."""
+    kept = lines.drop_common_lines(_read(spark, folder, "documents"), least_chars=40, least_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
