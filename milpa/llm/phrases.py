@@ -10,7 +10,7 @@ The tree is too large for one machine, so it is partitioned by prefix:
    phrases' counts.
 
 Tasks merge equal suffixes before they send them, so the commonest phrase costs one
-entry for each few megabytes of text.
+entry for each million words of text.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from milpa.session import ship_to_workers
 
 #: Suffixes in a group, and groups at most: beyond that many, groups grow with the corpus.
 GROUP_SUFFIXES, MOST_GROUPS = 2_000_000, 1 << 20
-#: Bytes of text whose suffixes are merged before they are sent.
-CHUNK_BYTES = 8 << 20
+#: Suffixes that a task merges before it sends them.
+LOT_SUFFIXES = 1 << 20
 UNKNOWN = "und"
 
 #: Lower case for A-Z, and a line feed for every character that ends a piece.
@@ -60,7 +60,7 @@ def _folded(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, list[str
     """Chunk by chunk: the words of the folded texts, the text each word is in, and the texts' languages."""
     data, offsets = binary_parts(batch["text"])
     langs = batch["lang"].to_pylist()
-    for row, end in chunks(offsets, CHUNK_BYTES):
+    for row, end in chunks(offsets):
         own = offsets[row:end + 1]
         words = split_words(_FOLD[data[own[0]:own[-1]]], own - own[0])
         yield words, np.repeat(np.arange(end - row), np.diff(words.first)), langs[row:end]
@@ -85,6 +85,21 @@ def _suffixes(words: Words, texts: np.ndarray, langs: list[str]) -> Suffixes:
     return Suffixes(keys, second, third)
 
 
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+    """The suffixes of two words or more, LOT_SUFFIXES or a little more at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for chunk in _folded(batch):
+            own = _suffixes(*chunk)
+            held.append([keys[own.second > 0] for keys in own])
+            size += len(held[-1][0])
+            if size >= LOT_SUFFIXES:
+                yield Suffixes(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if size:
+        yield Suffixes(*map(np.concatenate, zip(*held)))
+
+
 def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), dtype=bool)
@@ -129,13 +144,11 @@ _PAIRS = "a long, b long, key long, f long"
 def _count_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Occurrences ``f`` and joined ``key`` of all two-word prefixes that begin with one of the ``frequent`` words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _folded(batch):
-                first, second, _ = _suffixes(*chunk)
-                chosen = _member(first, frequent) & (second > 0)
-                (first, second), counts = _merged([first[chosen], second[chosen]], np.ones(chosen.sum(), np.int64))
-                yield pa.RecordBatch.from_arrays([_signed(first), _signed(second), _signed(_joined(first, second)),
-                                                  pa.array(counts)], ["a", "b", "key", "f"])
+        for own in _lots(batches):
+            chosen = _member(own.first, frequent)
+            (first, second), counts = _merged([own.first[chosen], own.second[chosen]], np.ones(chosen.sum(), np.int64))
+            yield pa.RecordBatch.from_arrays([_signed(first), _signed(second), _signed(_joined(first, second)),
+                                              pa.array(counts)], ["a", "b", "key", "f"])
 
     return texts.mapInArrow(count, _PAIRS).groupBy("a", "b", "key").agg(F.sum("f").alias("f"))
 
@@ -196,16 +209,13 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int, budget: int |
     partition, extended = partition_prefixes(texts, words, budget)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _folded(batch):
-                own = _suffixes(*chunk)
-                own = Suffixes(*(keys[own.second > 0] for keys in own))
-                (group, *nodes), counts = _merged([partition.group(own), *own], np.ones(len(own.first), np.int64))
-                starts = np.flatnonzero(np.diff(group, prepend=-1))
-                bounds = np.append(starts, len(group))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[starts], pa.int32()), *(binary_array(keys, bounds) for keys in nodes),
-                     binary_array(counts.astype(np.uint32), bounds)], ["group", "a", "b", "c", "n"])
+        for own in _lots(batches):
+            (group, *nodes), counts = _merged([partition.group(own), *own], np.ones(len(own.first), np.int64))
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            bounds = np.append(starts, len(group))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[starts], pa.int32()), *(binary_array(keys, bounds) for keys in nodes),
+                 binary_array(counts.astype(np.uint32), bounds)], ["group", "a", "b", "c", "n"])
 
     def build(table: pa.Table) -> pa.Table:
         nodes = [unpacked(table[name], np.uint64)[0] for name in "abc"]
