@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from milpa.llm.work import written
 
+#: A line on more than 1 / SHARED of all rows is looked up in a broadcast table, which has at most SHARED lines.
+SHARED = 1000
 WHITE_SPACE = " \t\n\v\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,9 +58,13 @@ def drop_common_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
                                 F.xxhash64(F.lit(1), "line").alias("g")), "lines")
     # Structs make a missing id countable.
     own = F.struct("id")
-    common = (found.groupBy("h", "g").agg(F.count_distinct(own).alias("holders"), F.max(own).alias("last"))
-              .filter(F.col("holders") >= least_docs).select("h", "g", "last"))
-    gone = (found.join(common, ["h", "g"]).filter(~F.col("id").eqNullSafe(F.col("last.id")))
+    common = written(found.groupBy("h", "g").agg(F.count_distinct(own).alias("holders"), F.max(own).alias("last"))
+                     .filter(F.col("holders") >= least_docs), "common-lines")
+    # The rows of a line that most documents hold would otherwise all meet in one task.
+    hot = F.col("holders") > found.count() / SHARED
+    marked = found.join(F.broadcast(common.filter(hot).drop("holders")), ["h", "g"], "left")
+    rest = marked.filter("last is null").drop("last").join(common.filter(~hot).drop("holders"), ["h", "g"])
+    gone = (marked.filter("last is not null").unionByName(rest).filter(~F.col("id").eqNullSafe(F.col("last.id")))
             .groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("gone")))
     joined = rows.alias("d").join(gone.alias("g"), F.col("d.id").eqNullSafe(F.col("g.id"))
                                   & (F.col("d.text_hash") == F.col("g.text_hash")), "left")
