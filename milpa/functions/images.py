@@ -18,7 +18,7 @@ def member_date(name: Column | str) -> Column:
     y, m, d = (F.substring(stem, 1, 4).cast("int"), F.substring(stem, 5, 2).cast("int"),
                F.substring(stem, 7, 2).cast("int"))
     ts = F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(stem.rlike(r"^[0-9]{8}$"), utc_date(ts))
+    return F.when(stem.rlike(r"^[0-9]{8}\z"), utc_date(ts))
 
 
 def image_key(area_name: Column | str, product_name: Column | str, day: Column | str) -> Column:

@@ -83,8 +83,8 @@ def check_range(start, end) -> None:
         raise ValueError(f"start {start} is after end {end}")
 
 
-_ISO_REPORT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
-_DMY_REPORT = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{1,2})$"
+_ISO_REPORT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
+_DMY_REPORT = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{1,2})\z"
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
@@ -112,7 +112,7 @@ def parse_report_time(text: Column | str, zone: str = REPORT_TIME_ZONE) -> Colum
             .when(t.rlike(_DMY_REPORT), dmy))
 
 
-_LIVE_FECHA = r"^(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+_LIVE_FECHA = r"^(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2})\z"
 
 
 def fecha_parts(fecha: Column | str) -> Column:

@@ -55,17 +55,14 @@ def list_areas(areas_df: DataFrame) -> DataFrame:
     return areas_df.select("area_id", "area_name")
 
 
-class EmptySnapshotError(ValueError):
-    """A landed snapshot lists no active area."""
+class EmptyCatalogError(ValueError):
+    """Nothing has landed at all, not even inactive areas."""
 
 
-def check_snapshots(catalog: DataFrame) -> None:
-    """Raise if any snapshot (UTC landing day of ``snapshot_at``) has no active area."""
-    days = catalog.groupBy(utc_date("snapshot_at").alias("day")).agg(
-        F.max(F.col("activo").cast("int")).alias("any_active"))
-    empty = days.filter(F.coalesce(F.col("any_active"), F.lit(0)) == 0).limit(1).collect()
-    if empty:
-        raise EmptySnapshotError(f"snapshot of {empty[0]['day']} has no active area")
+def check_landed(catalog: DataFrame) -> None:
+    """Raise if the landed catalog has no row."""
+    if catalog.isEmpty():
+        raise EmptyCatalogError("no area payload has landed")
 
 
 def _active(catalog: DataFrame) -> DataFrame:

@@ -186,9 +186,10 @@ def refreshed_store(store: DataFrame, images: DataFrame) -> DataFrame:
     Columns: bucket, object_key, content, and ``loaded``, whether the object is a
     loaded image.
     """
-    added = stored_objects(images)
-    kept = store.select("bucket", "object_key", "content").join(
-        added.select("bucket", "object_key"), on=["bucket", "object_key"], how="left_anti")
+    added, place = stored_objects(images), ["bucket", "object_key"]
+    # Found on keys alone: the few objects replaced rather than all new ones meet the stored bytes.
+    replaced = store.select(*place).join(added.select(*place), on=place, how="left_semi")
+    kept = store.select(*place, "content").join(replaced, on=place, how="left_anti")
     return kept.withColumn("loaded", F.lit(False)).unionByName(added.withColumn("loaded", F.lit(True)))
 
 
@@ -248,20 +249,40 @@ def list_image_files(files: DataFrame, bucket: str | None = None, area_name: str
     return listed
 
 
+#: How image stores are written: row groups of a few images, each with a Bloom filter of its keys.
+#: Without the row checks, a group would hold a hundred images, however large they are.
+KEYED_FILES = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "4",
+               "parquet.page.size.row.check.min": "4", "parquet.bloom.filter.enabled#object_key": "true",
+               "parquet.bloom.filter.expected.ndv#object_key": "4096"}
+
+#: Up to so many requests are looked up by key in the scan, without moving any stored bytes.
+FEW_REQUESTS = 1000
+
+
 def get_images(requests: DataFrame, store: DataFrame, year_partition: int) -> DataFrame:
     """Fetch bytes for (area_name, product_name, image_date) requests from the date's tier.
 
     ``content`` is null when that tier's bucket lacks the key, or a name is missing.
-    The store holds each key once per bucket.
+    The store holds each key once per bucket. A few requests are pushed to the scan
+    as a list of keys, which skips all row groups that hold none of them; many are
+    joined with the store.
     """
     keyed = requests.select(
         "area_name", "product_name", "image_date",
         download_name("area_name", "product_name", "image_date").alias("download_name"),
         image_key("area_name", "product_name", "image_date").alias("object_key"),
         storage_tier("image_date", year_partition).alias("bucket"))
-    objects = store.select("bucket", "object_key", "content")
-    return keyed.join(objects, on=["bucket", "object_key"], how="left").select(
-        "area_name", "product_name", "image_date", "download_name", "content")
+    objects, place = store.select("bucket", "object_key", "content"), ["bucket", "object_key"]
+    few = keyed.select(*place).limit(FEW_REQUESTS + 1).collect()
+    if len(few) > FEW_REQUESTS:
+        answered = keyed.join(objects, on=place, how="left")
+    else:
+        buckets, keys = ({row[i] for row in few if row.object_key is not None} for i in (0, 1))
+        wanted = objects.filter(F.col("bucket").isin(buckets) & F.col("object_key").isin(keys))
+        found = wanted.join(F.broadcast(keyed), on=place)
+        missing = keyed.join(F.broadcast(wanted.select(*place)), on=place, how="left_anti")
+        answered = found.unionByName(missing.withColumn("content", F.lit(None).cast("binary")))
+    return answered.select("area_name", "product_name", "image_date", "download_name", "content")
 
 
 def index_requests(index: DataFrame, areas_df: DataFrame, area_products_df: DataFrame) -> DataFrame:
@@ -346,6 +367,11 @@ def audit_image_etags(index: DataFrame, store: DataFrame, areas_df: DataFrame,
     return checked.select("product_id", "area_id", "date_time", status.alias("status"))
 
 
+def _target_bucket(year_partition: int) -> Column:
+    day = key_date("object_key")
+    return F.when(day.isNull(), F.col("bucket")).otherwise(storage_tier(day, year_partition))
+
+
 def retier_plan(store: DataFrame, year_partition: int) -> DataFrame:
     """What a new boundary between hot and cold means for each stored object.
 
@@ -353,10 +379,8 @@ def retier_plan(store: DataFrame, year_partition: int) -> DataFrame:
     target holds the same bytes) or conflict (it holds others). Objects without a
     date stay. Compares digests, so no image bytes are shuffled.
     """
-    day = key_date("object_key")
     objects = store.select("bucket", "object_key", F.sha2("content", 256).alias("_digest"),
-                           F.when(day.isNull(), F.col("bucket")).otherwise(storage_tier(day, year_partition))
-                           .alias("target_bucket"))
+                           _target_bucket(year_partition).alias("target_bucket"))
     there = objects.select(F.col("bucket").alias("target_bucket"), "object_key", F.col("_digest").alias("_other"),
                            F.lit(True).alias("_taken"))
     action = (F.when(F.col("bucket") == F.col("target_bucket"), "keep").when(F.col("_taken").isNull(), "move")
@@ -365,9 +389,15 @@ def retier_plan(store: DataFrame, year_partition: int) -> DataFrame:
         "bucket", "object_key", "target_bucket", action.alias("action"))
 
 
-def retiered_store(store: DataFrame, plan: DataFrame) -> DataFrame:
-    """The image store after the moves and drops of ``retier_plan``."""
+def retiered_store(store: DataFrame, plan: DataFrame, year_partition: int) -> DataFrame:
+    """The image store after the moves and drops of ``retier_plan``.
+
+    Objects in their own bucket pass straight through; only the others meet the plan.
+    """
+    objects = store.select("bucket", "object_key", "content")
+    stays = F.col("bucket") == _target_bucket(year_partition)
     changes = plan.filter("action in ('move', 'drop')")
-    moved = store.select("bucket", "object_key", "content").join(changes, ["bucket", "object_key"], "left")
-    return moved.filter("action is null or action = 'move'").select(
-        F.coalesce("target_bucket", "bucket").alias("bucket"), "object_key", "content")
+    moved = objects.filter(~stays).join(changes, ["bucket", "object_key"], "left")
+    return objects.filter(stays).unionByName(
+        moved.filter("action is null or action = 'move'").select(
+            F.coalesce("target_bucket", "bucket").alias("bucket"), "object_key", "content"))

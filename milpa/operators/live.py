@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milpa.functions.json_text import STRICT_JSON, beside_nothing, only_json
+from milpa.functions.json_text import STRICT_JSON, beside_nothing, valid_json
 from milpa.functions.readings import reading_value
 from milpa.functions.time import fecha_at_year, fecha_parts, received_year, time_bucket
 from milpa.schemas import MEASURES
@@ -60,7 +60,7 @@ def parse_messages(messages: DataFrame, missing: float | None = 0.0) -> DataFram
     frames alike.
 
     The body is read as the first of two elements of a JSON array, so text after
-    it cannot pass. Where that finds no fields, ``only_json`` judges validity.
+    it cannot pass. Where that finds no fields, ``valid_json`` judges validity.
     ``from_json`` reads a JSON number in ``lecturas`` as its text,
     keeps a JSON null as a null entry (unlike an absent key), and gives a null
     map for ``[]``, ``null`` or any non-object. Each stage is its own
@@ -75,7 +75,7 @@ def parse_messages(messages: DataFrame, missing: float | None = 0.0) -> DataFram
     fields = decoded.select(
         "seq", "station_id", "received_at",
         # The second, validating parse runs only where from_json found no field.
-        F.coalesce(F.when(nothing & F.col("body").isNotNull(), ~only_json("body")),
+        F.coalesce(F.when(nothing & F.col("body").isNotNull(), ~valid_json("body")),
                    F.lit(False)).alias("_bad_json"),
         F.col("_j.lecturas").alias("_r"), fecha_parts(F.col("_j.fecha")).alias("_p"))
     candidate = fields.select(

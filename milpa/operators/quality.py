@@ -83,7 +83,7 @@ def temperature_humidity_correlation(registers: DataFrame) -> DataFrame:
     """Pearson correlation of air temperature and relative humidity per station.
 
     Counts readings that have both measures; ``correlation`` is null where either
-    never changes.
+    never changes or is infinite.
     """
     t, h = F.col("temperature"), F.col("relative_humidity")
     both = registers.filter(t.isNotNull() & h.isNotNull() & ~F.isnan(t) & ~F.isnan(h))
@@ -92,4 +92,4 @@ def temperature_humidity_correlation(registers: DataFrame) -> DataFrame:
     ratio = F.try_divide(F.covar_pop(t, h), F.stddev_pop(t) * F.stddev_pop(h))
     within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     return both.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"),
-                                          F.when(varied, within).alias("correlation"))
+                                          F.when(varied & ~F.isnan(ratio), within).alias("correlation"))

@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from milpa.functions.time import utc_date
 
 
-def table_volume(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: table_name, row_count (copies included), size_in_bytes of its files."""
+def table_volume(tables: dict[str, DataFrame], paths: dict[str, str]) -> DataFrame:
+    """One row per table: table_name, row_count (copies included), size_in_bytes of its Parquet files.
+
+    Counts come from the files' footers and sizes from their listing, so no data page
+    is read. ``paths`` tells where each table lies; an empty one has the size of its
+    footers.
+    """
     parts = []
     for name, df in tables.items():
-        per_file = (df.select(F.col("_metadata.file_path").alias("f"),
-                              F.col("_metadata.file_size").alias("s"))
-                    .groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s")))
-        parts.append(per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
-                                  F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("size_in_bytes"))
-                     .select(F.lit(name).alias("table_name"), "row_count", "size_in_bytes"))
-    return reduce(DataFrame.unionByName, parts)
+        files = (df.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(paths[name]))
+        none = F.lit(0).cast("long")
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows",
+                                                                    none.alias("bytes")))
+        parts.append(files.select(F.lit(name).alias("table_name"), none.alias("rows"), F.col("length").alias("bytes")))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"), F.sum("bytes").alias("size_in_bytes"))
 
 
 def growth_curve(registers: DataFrame) -> DataFrame:

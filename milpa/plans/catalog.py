@@ -28,9 +28,10 @@ def load_catalog_into(spark: SparkSession, catalog: DataFrame, areas_path: str,
 
     Areas are written before their products. Existing names are never
     updated, so a rename in a later payload, or loading the same payloads
-    again, changes nothing. Returns both tables after the load.
+    again, changes nothing. A catalog without any row is an error. Returns both
+    tables after the load.
     """
-    cat.check_snapshots(catalog)
+    cat.check_landed(catalog)
     active = catalog.filter(F.col("activo"))
     append_new_rows(spark, active.select("area_id", F.col("nombre").alias("area_name"), "snapshot_at"),
                     areas_path, ["area_id"], ["snapshot_at"], schema=None)

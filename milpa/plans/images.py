@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from milpa.functions.images import content_etag
 from milpa.operators import images as im
 from milpa.operators import refetch
-from milpa.operators.tables import append_refusals, read_if_exists
+from milpa.operators.loads import Load, finished_rows
 from milpa.plans.catalog import CATALOG_TABLES_SQL, catalog_tables
-from milpa.schemas import IMAGE_INDEX
-
+from milpa.schemas import IMAGE_INDEX, IMAGE_REFUSALS, STORED_IMAGES
 from milpa.session import new_work_dir
 from milpa.sources.tables import read_table
 
@@ -21,34 +20,43 @@ REQUESTS = "area_name string, product_name string, image_date date"
 DEFAULT_YEAR_PARTITION = 2024
 
 
+def loads_beside(store_path: str) -> str:
+    """Where the list of finished loads of an image store lies unless told otherwise."""
+    return f"{store_path.rstrip('/')}_loads"
+
+
 def load_archives_into(spark: SparkSession, archives: DataFrame, areas_df: DataFrame,
                        area_products_df: DataFrame, base_index: DataFrame | None,
                        store_path: str, index_path: str, rejects_path: str,
-                       year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
+                       year_partition: int = DEFAULT_YEAR_PARTITION, loads_path: str | None = None) -> DataFrame:
     """Unpack archives into the tiered image store and append their index rows.
 
-    Images are appended to ``store_path`` partitioned by ``tier`` and tagged
-    with this load's id; only then are their index rows (midnight UTC,
-    unquoted MD5) appended to ``index_path``. Refused archives and members go
-    to ``rejects_path``. Dates already indexed (in ``base_index`` or in
-    ``index_path``) are skipped, so a rerun adds nothing. Returns the images
-    added, without their bytes.
+    Images are appended to ``store_path`` partitioned by ``tier``; only then are
+    their index rows (midnight UTC, unquoted MD5) appended to ``index_path``, and
+    refused archives and members to ``rejects_path``. All of it counts once the load
+    is on the list of finished loads at ``loads_path`` (by default beside the store);
+    ``finished_rows`` reads the tables accordingly. Dates already indexed (in
+    ``base_index`` or by a finished load) are skipped. So a rerun adds nothing, and
+    a load that stopped at any point can be run again. Returns the images added,
+    without their bytes.
     """
-    appended = read_if_exists(spark, index_path, IMAGE_INDEX)
-    index = appended if base_index is None else (
-        base_index if appended is None else base_index.unionByName(appended))
-    load_id = new_work_dir(spark, "load").rsplit("/", 1)[-1]
+    loads_path = loads_path or loads_beside(store_path)
+    load = Load(spark, loads_path)
+    index = finished_rows(spark, index_path, loads_path, IMAGE_INDEX)
+    if base_index is not None:
+        index = index.unionByName(base_index.select(*index.columns))
     # Archives are unpacked once, into a work table that images and refusals read.
     members_path = new_work_dir(spark, "archive-members")
     (im.classified_members(archives, areas_df, area_products_df, year_partition)
      .withColumn("member_id", F.monotonically_increasing_id()).write.parquet(members_path))
     members = spark.read.parquet(members_path)
-    im.new_images(members, index).withColumn("load_id", F.lit(load_id)).write.mode("append") \
-        .partitionBy("tier").parquet(store_path)
-    batch = spark.read.parquet(store_path).filter(F.col("load_id") == load_id)
-    im.index_rows(batch).write.mode("append").parquet(index_path)
+    images = im.new_images(members, index).sortWithinPartitions("tier", "object_key")
+    load.append(images, store_path, ["tier"], im.KEYED_FILES)
+    batch = load.written(store_path, STORED_IMAGES)
+    load.append(im.index_rows(batch), index_path)
     refused = im.rejected_archive_members(archives, areas_df, area_products_df, year_partition, members)
-    append_refusals(spark, refused, rejects_path)
+    load.append(refused.exceptAll(finished_rows(spark, rejects_path, loads_path, IMAGE_REFUSALS)), rejects_path)
+    load.finish()
     return batch.select("area_id", "product_id", "image_date", "object_key", "tier",
                         "image_etag", "size")
 
@@ -71,14 +79,16 @@ def refresh_store_into(spark: SparkSession, folder: str, target: str,
                        year_partition: int = DEFAULT_YEAR_PARTITION) -> DataFrame:
     """Write the refreshed image store to ``target``/refreshed and return it.
 
-    The result can be listed, fetched from and exported like the landed store.
+    The result can be listed, fetched from and exported like the landed store. Its
+    files are sorted by key, so that fetching a few images reads little else.
     """
     areas_df, products_df = catalog_tables(spark, folder)
     load_archives_into(spark, read_table(spark, folder, "image_archives"), areas_df, products_df,
                        read_table(spark, folder, "image_index"), f"{target}/store", f"{target}/index",
                        f"{target}/rejects", year_partition)
-    images = spark.read.parquet(f"{target}/store")
-    im.refreshed_store(read_table(spark, folder, "image_store"), images).write.parquet(f"{target}/refreshed")
+    images = finished_rows(spark, f"{target}/store", loads_beside(f"{target}/store"), STORED_IMAGES)
+    (im.refreshed_store(read_table(spark, folder, "image_store"), images)
+     .sortWithinPartitions("bucket", "object_key").write.options(**im.KEYED_FILES).parquet(f"{target}/refreshed"))
     return spark.read.parquet(f"{target}/refreshed")
 
 
@@ -100,7 +110,8 @@ def retier_store_into(spark: SparkSession, store: DataFrame, target: str, year_p
     """
     im.retier_plan(store, year_partition).write.parquet(f"{target}/plan")
     plan = spark.read.parquet(f"{target}/plan")
-    im.retiered_store(store, plan).write.parquet(f"{target}/store")
+    (im.retiered_store(store, plan, year_partition).sortWithinPartitions("bucket", "object_key")
+     .write.options(**im.KEYED_FILES).parquet(f"{target}/store"))
     return plan
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import volume as vol
-from milpa.sources.tables import read_table
+from milpa.sources.tables import read_table, table_path
 
 VOLUME_TABLES = [
     "weather_stations", "station_registers", "station_messages", "station_reports",
@@ -16,7 +16,8 @@ VOLUME_TABLES = [
 
 def table_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and stored bytes of each landed table."""
-    return vol.table_volume({name: read_table(spark, folder, name) for name in VOLUME_TABLES})
+    return vol.table_volume({name: read_table(spark, folder, name) for name in VOLUME_TABLES},
+                            {name: table_path(folder, name) for name in VOLUME_TABLES})
 
 
 def growth_curve(spark: SparkSession, folder: str) -> DataFrame:

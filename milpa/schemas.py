@@ -88,9 +88,12 @@ IMAGE_INDEX = _struct(
 STORED_IMAGES = _struct(
     ("area_id", IntegerType()), ("product_id", IntegerType()), ("image_date", DateType()),
     ("object_key", StringType()), ("tier", StringType()), ("image_etag", StringType()),
-    ("size", LongType()), ("content", BinaryType()),
+    ("size", LongType()), ("content", BinaryType()), ("landed_at", TimestampType()), ("path", StringType()),
+    ("member_pos", IntegerType()),
 )
 
+IMAGE_REFUSALS = _struct(("path", StringType()), ("member", StringType()), ("reason", StringType()))
+
 LANDED_FILES = _struct(
     ("path", StringType()), ("modified_at", TimestampType()), ("length", LongType()), ("content", BinaryType()),
 )

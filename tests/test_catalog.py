@@ -67,10 +67,19 @@ def test_insert_if_absent_rules(spark, scratch):
     assert cat.area_by_name(areas_df, "norte").count() == 0
 
 
-def test_empty_snapshot_is_an_error(spark):
-    rows = [(_t(2024, 9, 1), 1, "Norte", "T", False, None)]
-    with pytest.raises(cat.EmptySnapshotError):
-        cat.check_snapshots(spark.createDataFrame(rows, IMAGERY_CATALOG))
+def test_only_a_catalog_without_rows_is_an_error(spark, scratch):
+    """A landing of inactive areas alone adds nothing, also next to one with active areas."""
+    def load(rows, name):
+        landed = spark.createDataFrame(rows, IMAGERY_CATALOG)
+        tables = jobs.load_catalog_into(spark, landed, f"{scratch}/{name}/areas", f"{scratch}/{name}/products")
+        return [sorted(map(tuple, t.collect())) for t in tables]
+
+    inactive = (_t(2024, 9, 1), 1, "Norte", "T", False, [(7, "NDVI", "T")])
+    active = (_t(2024, 9, 2), 2, "Sur", "T", True, [(8, "NDVI", "T")])
+    assert load([inactive], "inactive") == [[], []]
+    assert load([inactive, active], "both") == [[(2, "Sur")], [(2, 8, "NDVI")]]
+    with pytest.raises(cat.EmptyCatalogError):
+        load([], "none")
 
 
 def test_request_window_rules(spark):

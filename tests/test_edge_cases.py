@@ -107,9 +107,9 @@ def test_tiers_and_member_dates(spark):
     df = spark.createDataFrame([(dt.date(2023, 12, 31),), (dt.date(2024, 1, 1),)], "d date")
     assert [r.t for r in df.select(storage_tier("d", 2024).alias("t")).collect()] == ["cold", "hot"]
     names = spark.createDataFrame([("20241001.tif",), ("20241301.tif",), ("LEEME.txt",),
-                                   ("20240230.tif",), ("2024100.tif",)], "n string")
+                                   ("20240230.tif",), ("2024100.tif",), ("20241001\n.tif",)], "n string")
     got = [r.d for r in names.select(member_date("n").alias("d")).collect()]
-    assert got == [dt.date(2024, 10, 1), None, None, None, None]
+    assert got == [dt.date(2024, 10, 1), None, None, None, None, None]
 
 
 def _zip(members):

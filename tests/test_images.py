@@ -10,6 +10,7 @@ import datetime as dt
 import hashlib
 import io
 import os
+import random
 import zipfile
 
 import pyarrow.parquet as pq
@@ -17,9 +18,13 @@ import pytest
 
 from compare import assert_same_rows, duck
 from milpa.operators import images as im
+from milpa.operators.loads import Load, finished_rows
 from milpa.plans import images as jobs
 from milpa.plans import maintenance
+from milpa.plans.catalog import catalog_tables
 from milpa.plans.images import NAMED_SQL
+from milpa.schemas import IMAGE_INDEX, IMAGE_REFUSALS, STORED_IMAGES
+from milpa.sources.tables import read_table
 
 YEAR = jobs.DEFAULT_YEAR_PARTITION
 
@@ -98,20 +103,113 @@ def test_archive_load_matches_plain_python(spark, request, which):
     assert got_rejects == sorted(rejects, key=str)
 
 
-def test_archive_rerun_adds_nothing(spark, sf_mid, scratch):
-    from milpa.plans.catalog import catalog_tables
-    from milpa.sources.tables import read_table
-    areas_df, products_df = catalog_tables(spark, sf_mid)
-    args = (read_table(spark, sf_mid, "image_archives"), areas_df, products_df, None,
+def _load_arguments(spark, folder, scratch):
+    areas_df, products_df = catalog_tables(spark, folder)
+    return (read_table(spark, folder, "image_archives"), areas_df, products_df, None,
             f"{scratch}/store", f"{scratch}/index", f"{scratch}/rejects")
+
+
+def _finished(spark, scratch, name, schema):
+    return finished_rows(spark, f"{scratch}/{name}", jobs.loads_beside(f"{scratch}/store"), schema)
+
+
+def test_archive_rerun_adds_nothing(spark, sf_mid, scratch):
+    args = _load_arguments(spark, sf_mid, scratch)
     first = jobs.load_archives_into(spark, *args).count()
     assert first > 0
     assert jobs.load_archives_into(spark, *args).count() == 0
-    index = spark.read.parquet(f"{scratch}/index")
+    index = _finished(spark, scratch, "index", IMAGE_INDEX)
     assert index.count() == first
     assert index.select("area_id", "product_id", "date_time").distinct().count() == first
-    tiers = {r.tier for r in spark.read.parquet(f"{scratch}/store").select("tier").distinct().collect()}
-    assert tiers <= {"hot", "cold"}
+    tiers = {r.tier for r in _finished(spark, scratch, "store", STORED_IMAGES).select("tier").distinct().collect()}
+    assert tiers <= {"hot", "cold"} and tiers
+
+
+class Stopped(Exception):
+    """Stands for a crash of the load."""
+
+
+@pytest.mark.parametrize("steps", range(4))
+def test_a_load_that_stopped_can_run_again(spark, odd_dir, scratch, monkeypatch, steps):
+    """Stopped after none, one, two or all three of its tables are written, but before it is finished."""
+    args = _load_arguments(spark, odd_dir, scratch)
+    written = []
+
+    def append(self, rows, path, *more):
+        if len(written) == steps:
+            raise Stopped
+        written.append(path)
+        original(self, rows, path, *more)
+
+    def finish(self):
+        raise Stopped
+
+    original = Load.append
+    with monkeypatch.context() as crash, pytest.raises(Stopped):
+        crash.setattr(Load, "append", append)
+        crash.setattr(Load, "finish", finish)
+        jobs.load_archives_into(spark, *args)
+    assert len(written) == steps
+    assert all(_finished(spark, scratch, name, schema).isEmpty() for name, schema in TABLES.items())
+    added = {tuple(r) for r in jobs.load_archives_into(spark, *args).select("area_id", "product_id", "image_date").collect()}
+    assert added
+    assert jobs.load_archives_into(spark, *args).isEmpty()
+    stored = _finished(spark, scratch, "store", STORED_IMAGES).select("area_id", "product_id", "image_date").collect()
+    indexed = _finished(spark, scratch, "index", IMAGE_INDEX).selectExpr(
+        "area_id", "product_id", "cast(date_time as date)").collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, indexed)) == sorted(added)
+    refused = _finished(spark, scratch, "rejects", IMAGE_REFUSALS).collect()
+    assert sorted(map(str, refused)) == sorted(map(str, im.rejected_archive_members(*args[:3]).collect()))
+
+
+TABLES = {"store": STORED_IMAGES, "index": IMAGE_INDEX, "rejects": IMAGE_REFUSALS}
+
+
+def _keyed_store(spark, scratch):
+    """Images of 20 kB of noise, made up for the test, in row groups of a few each."""
+    rows = [("hot", f"a/p/2024-{m:02}-{d:02}.tif", random.Random(f"{m} {d}").randbytes(20_000))
+            for m in range(1, 13) for d in range(1, 29)]
+    store = spark.createDataFrame(rows, "bucket string, object_key string, content binary").coalesce(1)
+    options = {**im.KEYED_FILES, "parquet.block.size": str(200_000)}
+    store.sortWithinPartitions("bucket", "object_key").write.options(**options).parquet(f"{scratch}/keyed")
+    return spark.read.parquet(f"{scratch}/keyed"), {key: content for _, key, content in rows}
+
+
+def _scanned_rows(plan) -> int:
+    """Most rows that a scan with contents of an executed plan has handed on."""
+    if plan.nodeName().startswith("AdaptiveSparkPlan"):
+        return _scanned_rows(plan.executedPlan())
+    if "QueryStage" in plan.nodeName():
+        return _scanned_rows(plan.plan())
+    if plan.nodeName().startswith("Scan parquet"):
+        return plan.metrics().get("numOutputRows").get().value() if "content" in plan.toString() else 0
+    children = plan.children()
+    return max((_scanned_rows(children.apply(i)) for i in range(children.size())), default=0)
+
+
+def test_a_few_images_are_fetched_without_moving_stored_bytes(spark, scratch, monkeypatch):
+    store, contents = _keyed_store(spark, scratch)
+    day = dt.date(2024, 7, 9)
+    asked = spark.createDataFrame([("a", "p", day), ("a", "p", day), ("a", "p", dt.date(2024, 7, 30)), ("a", None, day)],
+                                  jobs.REQUESTS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fetched = im.get_images(asked, store, YEAR)
+        rows = fetched.collect()
+        plan = fetched._jdf.queryExecution().executedPlan()
+        monkeypatch.setattr(im, "FEW_REQUESTS", 2)
+        joined = im.get_images(asked, store, YEAR).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    got = [None if r.content is None else bytes(r.content) for r in rows]
+    assert len(rows) == 4 and got.count(contents["a/p/2024-07-09.tif"]) == 2 and got.count(None) == 2
+    assert sorted(map(str, rows)) == sorted(map(str, joined))
+    steps = fetched._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    moved = [step for step in steps if "Exchange" in step.split("\n")[0] and "Input" in step]
+    assert moved and not any("content" in step for step in moved)
+    assert 0 < _scanned_rows(plan) < len(contents) / 10
 
 
 def test_export_round_trip(spark, sf_mid):

@@ -35,6 +35,7 @@ def _registers(spark, rows):
     ("{'fecha': '01-10 00:00', 'lecturas': {'temperatura': 1}}", "unparseable"),
     ('{"fecha": "01-10 00:00", "lecturas": {"temperatura": NaN}}', "unparseable"),
     ('{"fecha": "01-10 00:00"}, {"fecha": "01-10 00:00"}', "unparseable"),
+    ('{"x": 1, "x": 2}', "empty"), ('{"fecha": "01-10 00:00\\n", "lecturas": {"temperatura": 1}}', "bad_time"),
     ("", "unparseable"), ("null", "empty"), ("5", "empty"), ("[1, 2]", "empty"), ("{}", "empty"), (None, "empty"),
 ])
 def test_only_whole_json_counts(spark, body, status):
@@ -83,12 +84,6 @@ def test_last_day_starts_a_day_before_the_reference(spark):
     assert stations.hourly_avg_temp_last_day(rows).count() == 0
 
 
-def test_volume_of_an_empty_table(spark, scratch):
-    path = os.path.join(scratch, "none")
-    spark.range(0).write.parquet(path)
-    assert volume.table_volume({"none": spark.read.parquet(path)}).first().row_count == 0
-
-
 def test_entries_are_numbered_over_files(spark, scratch):
     for name, ids in (("b", [3, 4]), ("a", [1, 2])):
         with open(os.path.join(scratch, f"{name}.json"), "w") as file:

@@ -23,6 +23,12 @@ def test_table_volume(spark, sf_mid):
         assert r.size_in_bytes == os.path.getsize(path) > 0
 
 
+def test_empty_table_has_the_size_of_its_footer(spark, scratch):
+    spark.range(0).coalesce(1).write.parquet(f"{scratch}/none")
+    (row,) = vol.table_volume({"none": spark.read.parquet(f"{scratch}/none")}, {"none": f"{scratch}/none"}).collect()
+    assert row.row_count == 0 and row.size_in_bytes > 0
+
+
 def test_growth_curve_matches_plain_count(spark, sf_mid):
     path = os.path.join(sf_mid, "station_registers.parquet")
     times = pq.read_table(path, columns=["date_time"]).column(0).to_pylist()
