@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def test_documents_without_usable_labels_stay(spark):
         assert sorted(r.text for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()) == lettered
 
 
+def test_found_languages_fill_labels_and_choose_documents(spark):
+    """Two made-up languages; a third of the documents has no label, and one has a wrong one."""
+    pick = random.Random(3)
+    stock = {"aa": ["tolo", "moto", "lomo", "oto"], "bb": ["risk", "sirk", "krisi", "iski"]}
+    truth = {i: ("aa", "bb")[i % 2] for i in range(120)}
+    rows = [(i, " ".join(pick.choices(stock[lang], k=30)), None if i % 3 == 0 else "bb" if i == 4 else lang)
+            for i, lang in truth.items()] + [(500, "42", None), (501, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert found == {**truth, 4: "bb"}
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "", keep=["aa"]).collect()}
+    assert kept == {i for i, lang in truth.items() if lang == "aa"}
+
+
 def test_mixing_takes_documents_whole(spark):
     docs, texts = documents(spark)
     got, sizes, targets = defaultdict(int), defaultdict(list), {}
