@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from milpa.functions.time import as_timestamp
-from milpa.operators import live, quality, stations, volume
+from milpa.operators import live, quality, stations
 from milpa.operators.catalog import image_download_urls
 from milpa.plans import live as live_jobs
 from milpa.plans import registers as register_jobs
