@@ -103,6 +103,10 @@ LEAF_PHOTOS = _struct(
     ("content_type", StringType()), ("content", BinaryType()),
 )
 
+LEAF_SAMPLES = _struct(
+    ("sample_id", LongType()), ("labelled_at", TimestampType()), ("label", StringType()), ("content", BinaryType()),
+)
+
 EMBEDDINGS = StructType([
     StructField("vec_id", LongType(), True),
     StructField("embedding", ArrayType(FloatType(), True), True),
@@ -120,6 +124,7 @@ LANDED = {
     "image_store": IMAGE_STORE,
     "image_index": IMAGE_INDEX,
     "leaf_photos": LEAF_PHOTOS,
+    "leaf_samples": LEAF_SAMPLES,
     "report_files": LANDED_FILES,
     "image_files": LANDED_FILES,
     "embeddings": EMBEDDINGS,
