@@ -42,10 +42,15 @@ class Load:
          .coalesce(1).write.mode("append").parquet(self.loads_path))
 
 
+def finished_loads(spark: SparkSession, loads_path: str) -> list[str]:
+    """The ids of all finished loads; none if the list does not exist yet."""
+    loads = read_if_exists(spark, loads_path, LOADS)
+    return [] if loads is None else sorted(row.load_id for row in loads.select("load_id").distinct().collect())
+
+
 def finished_rows(spark: SparkSession, path: str, loads_path: str, schema: StructType) -> DataFrame:
     """Rows that finished loads added to the table at ``path``; none if there are none yet."""
-    loads = read_if_exists(spark, loads_path, LOADS)
-    finished = [] if loads is None else [row.load_id for row in loads.select("load_id").distinct().collect()]
+    finished = finished_loads(spark, loads_path)
     if not finished:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/load_id={load}" for load in sorted(finished)])
+    return spark.read.schema(schema).parquet(*[f"{path}/load_id={load}" for load in finished])

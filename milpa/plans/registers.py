@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milpa.functions.readings import clean_measures
 from milpa.functions.time import utc_month
+from milpa.operators.register_table import RegisterTable
 from milpa.plans.live import run_live_ingest
 from milpa.plans.reports import backfill_station_reports
 from milpa.session import new_work_dir
@@ -31,3 +32,16 @@ def combined_registers(spark: SparkSession, folder: str) -> DataFrame:
     (combined.withColumn("month", utc_month("date_time")).repartition("month", F.pmod("station_id", F.lit(16)))
      .sortWithinPartitions("month", "station_id", "date_time").write.partitionBy("month").parquet(path))
     return spark.read.schema(combined.schema).parquet(path).select(*combined.columns)
+
+
+def refresh_station_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly, daily and weekly rollups after the landed, the reported and the live readings have been loaded.
+
+    The reported readings arrive twice, as report files do; the second time changes nothing.
+    """
+    readings = combined_registers(spark, folder)
+    table = RegisterTable(spark, new_work_dir(spark, "register-table"))
+    for source in ("table", "report", "live", "report"):
+        table.append(readings.filter(F.col("source") == source))
+    table.close()
+    return table.rollups()
