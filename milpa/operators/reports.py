@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from milpa.functions.readings import report_cell
 from milpa.functions.time import REPORT_TIME_ZONE, parse_report_time
-from milpa.operators.joins import prune_to_range
-from milpa.operators.tables import first_per_key, new_rows, split_checked
+from milpa.operators.joins import prune_to_months
+from milpa.operators.tables import first_per_key, new_rows
 
 # Report cell and the register measure it fills; eto has no register column.
 CELL_TO_MEASURE = {
@@ -63,32 +63,27 @@ def normalize_report(resolved: DataFrame, zone: str = REPORT_TIME_ZONE) -> DataF
     return shaped
 
 
-def checked_report_rows(reports: DataFrame, entries: DataFrame,
-                        zone: str = REPORT_TIME_ZONE) -> tuple[DataFrame, DataFrame]:
-    """(accepted register-shaped rows, refused rows with reason)."""
+def checked_report_rows(reports: DataFrame, entries: DataFrame, zone: str = REPORT_TIME_ZONE) -> DataFrame:
+    """Every report row in register shape, with the ``reason`` it is refused for, or null."""
     shaped = normalize_report(resolve_report_stations(reports, entries), zone)
-    return split_checked(shaped, [
-        ("unknown_station", F.col("station_id").isNull()),
-        ("bad_time", F.col("date_time").isNull()),
-    ])
+    return shaped.withColumn("reason", F.when(F.col("station_id").isNull(), "unknown_station")
+                             .when(F.col("date_time").isNull(), "bad_time"))
 
 
-def rejected_report_rows(reports: DataFrame, entries: DataFrame,
-                         zone: str = REPORT_TIME_ZONE) -> DataFrame:
-    """Report rows refused for an unknown station name or an unreadable time."""
-    _, rejected = checked_report_rows(reports, entries, zone)
-    return rejected.select("file_name", "row_no", "reason")
+def refused_rows(checked: DataFrame) -> DataFrame:
+    """Refused rows of ``checked_report_rows`` with their reason."""
+    return checked.filter("reason is not null").select("file_name", "row_no", "reason")
 
 
-def backfill_rows(reports: DataFrame, entries: DataFrame, registers: DataFrame | None,
-                  zone: str = REPORT_TIME_ZONE, carry: Sequence[str] = ()) -> DataFrame:
+def backfill_rows(checked: DataFrame, registers: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame:
     """The register rows a backfill appends: first per key, new keys only.
 
-    ``carry`` names columns of the place a row comes from, ``file_name`` and
-    ``row_no``, to return beside the register columns.
+    ``checked`` holds the written result of ``checked_report_rows``, as it is read
+    several times. ``carry`` names columns of the place a row comes from,
+    ``file_name`` and ``row_no``, to return beside the register columns.
     """
-    accepted, _ = checked_report_rows(reports, entries, zone)
+    accepted = checked.filter("reason is null")
     first = first_per_key(accepted, ["station_id", "date_time"], ["file_name", "row_no"])
     if registers is not None:
-        registers = prune_to_range(registers, accepted, "date_time")
+        registers = prune_to_months(registers, accepted, "date_time")
     return new_rows(first.select(*REGISTER_COLUMNS, *carry), registers, ["station_id", "date_time"])

@@ -34,7 +34,7 @@ def parse_report_times(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows refused for an unknown station or an unreadable time."""
     reports, entries = _inputs(spark, folder)
-    return rp.rejected_report_rows(reports, entries)
+    return rp.refused_rows(rp.checked_report_rows(reports, entries))
 
 
 def backfill_station_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +65,13 @@ def backfill_into(spark: SparkSession, reports: DataFrame, entries: DataFrame,
         existing = existing.select(*REGISTERS.fieldNames())
     if landed is not None:
         existing = landed if existing is None else landed.unionByName(existing)
-    rows = rp.backfill_rows(reports, entries, existing, carry=carry)
+    checked_path = new_work_dir(spark, "checked-reports")
+    rp.checked_report_rows(reports, entries).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    rows = rp.backfill_rows(checked, existing, carry=carry)
     staged = new_work_dir(spark, "backfill")
     rows.write.parquet(staged)
-    append_refusals(spark, rp.rejected_report_rows(reports, entries), rejects_path)
+    append_refusals(spark, rp.refused_rows(checked), rejects_path)
     batch = spark.read.schema(rows.schema).parquet(staged)
     merge_registers(spark, batch.select(*REGISTERS.fieldNames()), registers_path, ["date_time"])
     return batch

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milpa.functions.time import time_bucket, utc_month
 from milpa.operators import live
-from milpa.operators.joins import prune_to_range
+from milpa.operators.joins import prune_to_months
 from milpa.operators.tables import first_per_key, read_if_exists
 from milpa.schemas import MEASURES, STATION_MESSAGES
 
@@ -52,7 +52,7 @@ def _route(stations: DataFrame, registers: DataFrame | None, out: str):
                 newest = newest.unionByName(marks).groupBy("station_id").agg(F.max("last_time").alias("last_time"))
             newest.write.mode("overwrite").parquet(f"{out}/marks/batch_id={batch_id}")
             passing = scanned.filter(F.col("passed"))
-            stored = None if registers is None else prune_to_range(registers, passing, "date_time")
+            stored = None if registers is None else prune_to_months(registers, passing, "date_time")
             appended, refused = live.route_passing(passing, stations, stored)
             untimed = (scanned.filter(F.col("status").isin("unparseable", "bad_time"))
                        .select("seq", "station_id", F.col("status").alias("reason")))

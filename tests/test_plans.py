@@ -41,7 +41,9 @@ def test_no_python_stage(spark, sf_small, job):
 def test_python_stages_where_expected(spark, sf_small):
     assert "MapInPandas" in _plan(images.rejected_archive_members(spark, sf_small))
     assert "FlatMapGroupsInPandas" in _plan(images.export_image_zip(spark, sf_small))
-    assert "ArrowEvalPython" in _plan(leaf.leaf_photo_validation(spark, sf_small))
+    assert "MapInPandas" in _plan(leaf.prepare_leaf_images(spark, sf_small))
+    decoded = _plan(leaf.leaf_photo_validation(spark, sf_small))
+    assert "Python" not in decoded and "InPandas" not in decoded
 
 
 def test_range_and_station_reach_the_scan(spark, sf_small):
