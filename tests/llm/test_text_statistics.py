@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -15,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from milpa.llm import alignment, lines, phrases
+from milpa.llm import alignment, lines, phrases, queries
 from milpa.llm.queries import tokenizer_path
 from rows import SCHEMA, documents
 
@@ -208,6 +209,22 @@ def test_pair_hash_numbers_its_keys_and_no_others():
         assert (numbers.find(random_.integers(2**41, 2**42, 500)) == -1).all()
 
 
+def test_jobs_return_digests_of_their_results(spark, scratch):
+    docs, texts = _lined(spark)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    kept = {r.doc_id: tuple(r)[1:] for r in queries.common_lines(spark, scratch).collect()}
+    assert kept == {k: (n, gone, digest(text)) for k, (text, n, gone) in _without_common_lines(texts, 40, 5).items()}
+    aligned = {r.doc_id: tuple(r)[1:] for r in queries.tokenizer_alignment(spark, scratch).collect()}
+    assert aligned == {k: (*sizes, best, total, digest(groups) if groups else "")
+                       for k, (*sizes, groups, best, total) in _aligned(texts).items()}
+    found = sorted(tuple(r) for r in queries.collocations(spark, scratch).collect())
+    assert found == _phrases([(r.text, r.lang) for r in docs.collect()], 10, 50, 2000)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert lines.drop_common_lines(none).count() == 0
