@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milpa.llm.packing import SPLIT_PATTERN, byte_bpe, token_ids
-from milpa.llm.text import binary_array, binary_parts, mix, unpacked
+from milpa.llm.text import binary_parts, mix, unpacked
 from milpa.llm.work import written
 from milpa.session import ship_to_workers
 
