@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milpa.functions.json_text import only_json
-from milpa.functions.time import as_timestamp, request_window, utc_date
+from milpa.functions.time import as_timestamp, request_window
 from milpa.operators.tables import first_per_key
 
 # Direct-download address for a shared-drive file id: prefix, file id, suffix.
