@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milpa.operators import live
@@ -22,7 +24,7 @@ def parse_live_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_newer_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that pass the per-station freshness rule in the streaming ingest."""
-    return streaming.passing_rows(spark, run_live_ingest(spark, folder))
+    return streaming.passing_rows(spark, run_live_ingest(spark, folder, outputs=["passing"]))
 
 
 def station_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,35 +38,35 @@ def ingest_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
                              read_table(spark, folder, "station_registers"))
 
 
-def run_live_ingest(spark: SparkSession, folder: str, registers: DataFrame | None = None) -> str:
+def run_live_ingest(spark: SparkSession, folder: str, registers: DataFrame | None = None,
+                    outputs: Collection[str] = streaming.OUTPUTS) -> str:
     """Run the streaming ingest over all landed messages into a fresh work folder; return its output folder.
 
     ``registers`` is the table whose keys are taken, by default the landed one.
-    For a feed that goes on, call ``start_ingest`` with a checkpoint that is kept.
+    ``outputs`` names what to write. For a feed that goes on, call ``start_ingest``
+    with a checkpoint that is kept.
     """
     work = new_work_dir(spark, "live")
-    # As a pattern, the path names the table whether it is one file or a folder of part files.
-    messages = table_path(folder, "station_messages")
     if registers is None:
         registers = read_table(spark, folder, "station_registers")
-    streaming.start_ingest(spark, f"{messages[:-1]}[{messages[-1]}]", station_table(spark, folder), registers,
-                           f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    streaming.ingest_landed(spark, table_path(folder, "station_messages"), station_table(spark, folder), registers,
+                            f"{work}/out", f"{work}/checkpoint", outputs=outputs)
     return f"{work}/out"
 
 
 def ingest_live_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows the streaming ingest appends from the landed messages."""
-    return streaming.appended_rows(spark, run_live_ingest(spark, folder))
+    return streaming.appended_rows(spark, run_live_ingest(spark, folder, outputs=["appended"]))
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the streaming ingest refuses, one row per seq with its reason."""
-    return streaming.rejected_rows(spark, run_live_ingest(spark, folder))
+    return streaming.rejected_rows(spark, run_live_ingest(spark, folder, outputs=["rejected"]))
 
 
 def live_hourly_avg_temp(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly average temperature over the rows the streaming ingest appended."""
-    return streaming.hourly_avg_temp(spark, run_live_ingest(spark, folder))
+    return streaming.hourly_avg_temp(spark, run_live_ingest(spark, folder, outputs=["hourly"]))
 
 
 # ---------------------------------------------------------------------------

@@ -24,7 +24,7 @@ def combined_registers(spark: SparkSession, folder: str) -> DataFrame:
     """
     landed = read_table(spark, folder, "station_registers")
     reported = backfill_station_reports(spark, folder)
-    live = appended_rows(spark, run_live_ingest(spark, folder, landed.unionByName(reported)))
+    live = appended_rows(spark, run_live_ingest(spark, folder, landed.unionByName(reported), outputs=["appended"]))
     parts = [rows.withColumn("source", F.lit(name))
              for rows, name in ((landed, "table"), (reported, "report"), (live, "live"))]
     combined = clean_measures(parts[0].unionByName(parts[1]).unionByName(parts[2]))

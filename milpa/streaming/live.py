@@ -15,14 +15,21 @@ form, in seq order within the batch. It writes:
 Every micro-batch writes into folders named by its batch id with overwrite
 mode, so a batch replayed after a failure replaces its own output instead of
 adding to it; together with the checkpoint this makes restarts lossless and
-duplicate-free. ``start_freshness`` is an update-mode streaming aggregate of
-the latest accepted reading and poll time per station.
+duplicate-free. ``ingest_landed`` does the same for a table whose files hold
+messages in any order: its micro-batches are ranges of seq.
+``start_freshness`` is an update-mode streaming aggregate of the latest accepted
+reading and poll time per station.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
+from collections.abc import Collection, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
 from milpa.functions.time import time_bucket, utc_month
@@ -31,6 +38,10 @@ from milpa.operators.joins import prune_to_months
 from milpa.operators.tables import first_per_key, read_if_exists
 from milpa.schemas import MEASURES, STATION_MESSAGES
 
+#: Messages of a landed table in one micro-batch, about.
+MESSAGES_PER_BATCH = 20_000_000
+OUTPUTS = ("passing", "appended", "rejected", "hourly")
+
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed message files that the pattern or folder ``path`` names, as a stream, oldest first."""
@@ -40,7 +51,7 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _route(stations: DataFrame, registers: DataFrame | None, out: str):
+def _route(stations: DataFrame, registers: DataFrame | None, out: str, outputs: Collection[str] = OUTPUTS):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Marks of the batch before, never this one's own: a replay sees what the first attempt saw.
@@ -52,21 +63,27 @@ def _route(stations: DataFrame, registers: DataFrame | None, out: str):
                 newest = newest.unionByName(marks).groupBy("station_id").agg(F.max("last_time").alias("last_time"))
             newest.write.mode("overwrite").parquet(f"{out}/marks/batch_id={batch_id}")
             passing = scanned.filter(F.col("passed"))
+            if "passing" in outputs:
+                passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
+                    f"{out}/passing/batch_id={batch_id}")
+            if not {"appended", "rejected", "hourly"} & set(outputs):
+                return
             stored = None if registers is None else prune_to_months(registers, passing, "date_time")
             appended, refused = live.route_passing(passing, stations, stored)
-            untimed = (scanned.filter(F.col("status").isin("unparseable", "bad_time"))
-                       .select("seq", "station_id", F.col("status").alias("reason")))
-            passing.select("seq", "station_id", "date_time").write.mode("overwrite").parquet(
-                f"{out}/passing/batch_id={batch_id}")
-            appended.withColumn("month", utc_month("date_time")) \
-                .sortWithinPartitions("station_id", "date_time").write.mode("overwrite") \
-                .partitionBy("month").parquet(f"{out}/appended/batch_id={batch_id}")
-            refused.unionByName(untimed).write.mode("overwrite").parquet(
-                f"{out}/rejected/batch_id={batch_id}")
-            hourly = (appended.groupBy("station_id", time_bucket("hour", "date_time").alias("hour"))
-                      .agg(F.sum("temperature").alias("temp_sum"),
-                           F.count(F.lit(1)).alias("readings")))
-            hourly.write.mode("overwrite").parquet(f"{out}/hourly/batch_id={batch_id}")
+            if "appended" in outputs:
+                appended.withColumn("month", utc_month("date_time")) \
+                    .sortWithinPartitions("station_id", "date_time").write.mode("overwrite") \
+                    .partitionBy("month").parquet(f"{out}/appended/batch_id={batch_id}")
+            if "rejected" in outputs:
+                untimed = (scanned.filter(F.col("status").isin("unparseable", "bad_time"))
+                           .select("seq", "station_id", F.col("status").alias("reason")))
+                refused.unionByName(untimed).write.mode("overwrite").parquet(
+                    f"{out}/rejected/batch_id={batch_id}")
+            if "hourly" in outputs:
+                hourly = (appended.groupBy("station_id", time_bucket("hour", "date_time").alias("hour"))
+                          .agg(F.sum("temperature").alias("temp_sum"),
+                               F.count(F.lit(1)).alias("readings")))
+                hourly.write.mode("overwrite").parquet(f"{out}/hourly/batch_id={batch_id}")
         finally:
             scanned.unpersist()
     return handle
@@ -90,6 +107,90 @@ def start_ingest(spark: SparkSession, messages_path: str, stations: DataFrame,
     return writer.start()
 
 
+def seq_borders(messages: DataFrame, rows_per_batch: int) -> list[int]:
+    """Borders that cut the messages into ranges of seq with about ``rows_per_batch`` rows each.
+
+    The first border lies before all messages, the last is the highest seq; an empty table has none.
+    """
+    rows, first, last = messages.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
+    if not rows:
+        return []
+    ranges = math.ceil(rows / rows_per_batch)
+    inner = messages.approxQuantile("seq", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    return sorted({first - 1, last} | {int(border) for border in inner})
+
+
+def _range_source(borders: list[int]) -> type[DataSource]:
+    """A streaming source with one row a micro-batch: the next range of seq, ``after`` < seq <= ``upto``.
+
+    Its offset is the last seq that was read. A restarted query goes on from there, also
+    with other borders. The classes are local so that they reach Python workers by value.
+    """
+    class Ranges(DataSourceStreamReader):
+        def __init__(self) -> None:
+            self.read_upto = borders[0]
+
+        def initialOffset(self) -> dict:
+            return {"seq": borders[0]}
+
+        def latestOffset(self) -> dict:
+            return {"seq": next((border for border in borders if border > self.read_upto), self.read_upto)}
+
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            # Spark also calls this with an empty range, to tell a restarted source where it stopped.
+            self.read_upto = end["seq"]
+            return [InputPartition((start["seq"], end["seq"]))] if start != end else []
+
+        def read(self, partition: InputPartition) -> Iterator[tuple]:
+            yield partition.value
+
+    name = f"seq_ranges_{uuid.uuid4().hex[:12]}"
+
+    class Source(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self) -> str:
+            return "after bigint, upto bigint"
+
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return Ranges()
+
+    return Source
+
+
+def ingest_landed(spark: SparkSession, messages_path: str, stations: DataFrame, registers: DataFrame | None,
+                  out: str, checkpoint: str, rows_per_batch: int = MESSAGES_PER_BATCH,
+                  outputs: Collection[str] = OUTPUTS) -> None:
+    """Ingest a landed message table into ``out``, in seq order and in micro-batches of bounded size.
+
+    The order of the table's files doesn't matter: each micro-batch reads its range of seq
+    through a filter that skips row groups outside it. Returns when all messages present
+    at the start are read. A later call with the same ``out`` and ``checkpoint`` goes on after the
+    highest seq read so far, so messages that land late, below it, are not seen; use
+    ``start_ingest`` for such a feed. ``outputs`` names the outputs to write.
+    """
+    messages = spark.read.schema(STATION_MESSAGES).parquet(messages_path)
+    borders = seq_borders(messages, rows_per_batch)
+    if not borders:
+        return
+    source = _range_source(borders)
+    spark.dataSource.register(source)
+    handle = _route(stations, registers, out, outputs)
+
+    def read_range(batch: DataFrame, batch_id: int) -> None:
+        for after, upto in batch.collect():
+            handle(messages.filter((F.col("seq") > after) & (F.col("seq") <= upto)), batch_id)
+
+    query = (spark.readStream.format(source.name()).load().writeStream.foreachBatch(read_range)
+             .option("checkpointLocation", checkpoint).start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def appended_rows(spark: SparkSession, out: str) -> DataFrame:
     """Register rows the ingest has appended so far."""
     rows = read_if_exists(spark, f"{out}/appended")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from milpa.operators import live
@@ -76,6 +77,46 @@ def test_stream_restart_equals_batch(spark, request, which, scratch):
     assert len(batches) >= 6
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_files_in_any_order_are_read_in_bounded_batches_by_seq(spark, request, which, scratch):
+    folder = request.getfixturevalue(which)
+    table = pq.read_table(os.path.join(folder, "station_messages.parquet"))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def land(part: pa.Table, name: str) -> None:
+        """Three files, each with every third message, so that all span the same seq range."""
+        for i in range(3):
+            pq.write_table(part.take(list(range(2 - i, part.num_rows, 3))), os.path.join(landing, f"{name}-{i}.parquet"))
+
+    seqs = sorted(table["seq"].to_pylist())
+    middle = seqs[len(seqs) // 2]
+    early = [seq <= middle for seq in table["seq"].to_pylist()]
+    stations, registers = station_table(spark, folder), read_table(spark, folder, "station_registers")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for name, rows in (("a", early), ("b", [not e for e in early])):
+        land(table.filter(pa.array(rows)), name)
+        streaming.ingest_landed(spark, landing, stations, registers, out, ck, rows_per_batch=-(-len(seqs) // 4))
+
+    messages = spark.read.parquet(landing)
+    appended, refused = live.ingest_batch(messages, stations, registers)
+    assert _sorted(streaming.appended_rows(spark, out)) == _sorted(appended)
+    assert _sorted(streaming.rejected_rows(spark, out)) == _sorted(refused)
+    passing = spark.read.parquet(os.path.join(out, "passing")).groupBy("batch_id").agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("batch_id").collect()
+    assert len(os.listdir(os.path.join(out, "marks"))) >= 4
+    assert all(a.last < b.first for a, b in zip(passing, passing[1:]))
+
+
+def test_ranges_hold_about_the_rows_asked_for(spark):
+    # Consecutive numbers, a stray one far away, and one message delivered 50 times.
+    messages = spark.createDataFrame([(i,) for i in [*range(1000), 10**12, *[7] * 50]], "seq bigint")
+    borders = streaming.seq_borders(messages, 100)
+    sizes = [messages.filter(f"seq > {a} AND seq <= {b}").count() for a, b in zip(borders, borders[1:])]
+    assert sum(sizes) == 1051 and max(sizes) <= 150
+    assert streaming.seq_borders(messages.limit(0), 100) == []
+
+
 def test_rerun_adds_nothing(spark, sf_mid, scratch):
     landing = os.path.join(scratch, "landing")
     _land(sf_mid, landing, 2)
