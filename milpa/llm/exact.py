@@ -8,6 +8,8 @@ that moves the batch only.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,37 @@ def add_to_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col:
     text. A batch that is added again keeps the same documents. An empty
     batch gives an empty result. One writer at a time.
     """
-    spark = docs.sparkSession
     rows = written(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")), "digests")
-    groups = rows.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    fresh = groups.select("digest", "keep_id")
+    _append(rows, index, buckets)
+    return _looked_up(rows, index, id_col)
+
+
+def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None,
+                buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """Deduplicate a whole corpus through an index of its own, which is dropped in the end.
+
+    The half of the documents with the smaller ids is indexed first; the other half then
+    brings only texts that the index lacks. ``order_col`` is a numeric column in whose order
+    the ids are, by default the id itself; rows without a value there come last. The result
+    is that of ``add_to_index`` with all documents in one batch.
+    """
+    spark = docs.sparkSession
+    index = f"text_digests_{uuid.uuid4().hex[:12]}"
+    rows = written(docs.select(F.col(id_col).alias("id"), F.col(order_col or id_col).alias("place"),
+                               text_digest(F.col(text_col)).alias("digest")), "digests")
+    middle = rows.approxQuantile("place", [0.5], 0.01)
+    early = F.coalesce(F.col("place") <= F.lit(middle[0] if middle else None), F.lit(False))
+    _append(rows.filter(early), index, buckets)
+    _append(rows.filter(~early), index, buckets)
+    found = written(_looked_up(rows, index, id_col), "duplicates")
+    spark.sql(f"DROP TABLE {index}")
+    return found
+
+
+def _append(rows: DataFrame, index: str, buckets: int) -> None:
+    """Add the digests that ``index`` lacks, each with the smallest id of its rows."""
+    spark = rows.sparkSession
+    fresh = rows.groupBy("digest").agg(F.min("id").alias("keep_id"))
     known = spark.catalog.tableExists(index)
     if known:
         fresh = fresh.join(spark.table(index).select("digest").hint("merge"), "digest", "left_anti")
@@ -48,8 +77,12 @@ def add_to_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col:
     if not known:
         writer = writer.option("path", new_work_dir(spark, "digest-index"))
     writer.saveAsTable(index)
-    kept = (groups.drop("keep_id").hint("merge")
-            .join(spark.table(index).select("digest", "keep_id"), "digest"))
+
+
+def _looked_up(rows: DataFrame, index: str, id_col: str) -> DataFrame:
+    """Each row with the document that the index keeps for its text."""
+    kept = (rows.groupBy("digest").agg(F.count("*").alias("group_size")).hint("merge")
+            .join(rows.sparkSession.table(index).select("digest", "keep_id"), "digest"))
     return rows.join(kept, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the one that stays for its text, through a fresh digest index."""
-    return exact.add_to_index(_read(spark, folder, "documents"), f"text_digests_{uuid.uuid4().hex[:12]}")
+    """Every document with the one that stays for its text, through a digest index of their own."""
+    return exact.deduplicate(_read(spark, folder, "documents"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints.
 
-Two fingerprints that differ in at most ``d`` bits agree in at least ``8 - d``
-of their eight byte positions. The inverted index therefore has one posting per
-choice of that many positions and their values: a pair that meets in a posting
-has reached the guaranteed number of shared positional bytes, and its bit
-distance is verified there. Equal fingerprints are collapsed before the index
-is built. For the default distance a posting fixes five bytes, so it can never
-hold more than 2**24 fingerprints, whatever the size of the corpus.
+Fingerprints are collapsed to distinct ones and posted in an inverted index under
+four of their eight byte positions at a time. Fourteen such sets of positions are
+enough for distances of up to three bits: they cover every choice of three positions,
+so for the bytes that a pair differs in there is always a set that avoids them. Within
+a posting the shared positional bytes of each pair are counted, pairs that reach the
+guaranteed minimum of ``8 - distance`` are kept, and their bit distance is verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from milpa.session import ship_to_workers
 HASH_SEED = 42
 #: Fingerprints in a bucket of postings, on average at most, and buckets per choice of positions at least.
 BUCKET_ROWS, LEAST_BUCKETS = 200_000, 8
+#: Fingerprints dealt into buckets at a time.
+DEALT_ROWS = 1 << 20
 #: Groups above this size look up changed fingerprints instead of comparing pairs.
 PAIRWISE_ROWS = 4096
 
@@ -62,8 +65,26 @@ def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_c
 
 
 def _masks(distance: int) -> list[int]:
-    """A bit mask for every choice of the byte positions that a linked pair must share."""
-    return [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), 8 - distance)]
+    """Bit masks of byte positions, one of which any linked pair shares in full.
+
+    Up to three bits apart these are the sets of four positions whose numbers cancel out
+    under XOR. Any three positions lie in exactly one of them, and the other four positions
+    form such a set too. Beyond that, every choice of the positions that a pair must share.
+    """
+    if distance <= 3:
+        chosen = [four for four in combinations(range(8), 4) if reduce(xor, four) == 0]
+    else:
+        chosen = combinations(range(8), 8 - distance)
+    return [sum(0xFF << 8 * p for p in positions) for positions in chosen]
+
+
+def _linked(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+    """Whether each pair shares the guaranteed number of positional bytes and lies within ``distance`` bits."""
+    differing = a ^ b
+    shared = np.count_nonzero(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1)
+    found = shared >= 8 - distance
+    found[found] = np.bitwise_count(differing[found]) <= distance
+    return found
 
 
 class _Forest:
@@ -96,7 +117,7 @@ def _near(prints: np.ndarray, mask: int, distance: int) -> tuple[np.ndarray, np.
     stop = np.repeat(np.where(sizes > PAIRWISE_ROWS, starts, ends), sizes)
     left, step = np.arange(len(prints)), 1
     while len(left := left[left + step < stop[left]]):
-        near = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= distance]
+        near = left[_linked(prints[left], prints[left + step], distance)]
         forest.link(near, near + step)
         step += 1
     free = [1 << b for b in range(64) if not mask >> b & 1]
@@ -112,33 +133,49 @@ def _near(prints: np.ndarray, mask: int, distance: int) -> tuple[np.ndarray, np.
     return prints[linked], prints[forest.root[linked]]
 
 
+def postings(prints: DataFrame, masks: list[int], buckets: int) -> DataFrame:
+    """Fingerprints ``fp`` posted under each mask: ``choice`` (of the mask), ``bucket`` and the packed ``prints``.
+
+    Fingerprints with the same bytes under a mask share its bucket. Buckets without any have no row.
+    """
+    def deal(values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for number, mask in enumerate(masks):
+            keys = (values & np.uint64(mask)) * np.uint64(0x9E3779B97F4A7C15)
+            bucket = ((keys >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            filled, starts = np.unique(bucket[order], return_index=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(filled), number, dtype=np.int32)), pa.array(filled),
+                binary_array(values[order], np.append(starts, len(values)))], ["choice", "bucket", "prints"])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append(batch["fp"].to_numpy().view(np.uint64))
+            rows += batch.num_rows
+            if rows >= DEALT_ROWS:
+                yield from deal(np.concatenate(waiting))
+                waiting, rows = [], 0
+        if rows:
+            yield from deal(np.concatenate(waiting))
+
+    return prints.select("fp").mapInArrow(post, "choice int, bucket int, prints binary")
+
+
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints ``fp`` within ``distance`` bits of each other.
 
     Within a posting only a spanning set of links is returned, never all pairs.
     """
     masks = _masks(distance)
-    buckets = max(LEAST_BUCKETS, prints.count() // BUCKET_ROWS)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch["fp"].to_numpy().view(np.uint64)
-            for number, mask in enumerate(masks):
-                keys = (values & np.uint64(mask)) * np.uint64(0x9E3779B97F4A7C15)
-                bucket = ((keys >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(buckets, number, dtype=np.int32)), pa.array(np.arange(buckets, dtype=np.int32)),
-                    binary_array(values[order], bounds)], ["choice", "bucket", "prints"])
 
     def link(table: pa.Table) -> pa.Table:
         values, _ = unpacked(table["prints"], np.uint64)
         a, b = _near(values, masks[table["choice"][0].as_py()], distance)
         return pa.table({"a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))})
 
-    return (prints.select("fp").mapInArrow(post, "choice int, bucket int, prints binary")
-            .groupBy("choice", "bucket").applyInArrow(link, "a long, b long"))
+    buckets = max(LEAST_BUCKETS, prints.count() // BUCKET_ROWS)
+    return postings(prints, masks, buckets).groupBy("choice", "bucket").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, id_col: str = "doc_id",
