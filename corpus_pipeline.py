@@ -8,7 +8,6 @@ fails costs no more than that stage.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +58,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     repeat both id and text one stays; an empty table stays empty.
     """
     keyed = _keyed(docs)
-    rows = exact.add_to_index(keyed, f"pipeline_digests_{uuid.uuid4().hex[:12]}", id_col=KEY)
+    rows = exact.deduplicate(keyed, id_col=KEY, order_col="doc_id")
     return _only(keyed, rows.filter("kept"))
 
 
