@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from milpa.session import ship_to_workers
 
-BLOCK_ROWS, GROUP_ROWS = 4096, 16384
+#: Data rows from which another core gets a block of its own.
+BLOCK_ROWS = 4096
+#: Components in a block of data rows or a group of queries at most: 16 MB.
+MOST_COMPONENTS = 1 << 21
 #: Sets of at most this size are not split further.
 LEAF_ROWS = 64
+#: Scores held at once: 8 MB.
+TILE_SCORES = 1 << 20
 
 
 class Node(NamedTuple):
@@ -61,16 +66,20 @@ class _Best:
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the ``scores`` of ``rows`` (queries) with the data rows ``ids``; -inf stands for none."""
         k = self.scores.shape[1]
-        if scores.shape[1] > 4 * k:
-            # Keep what reaches the kth score, ties included, before ordering fully.
-            worst = np.partition(scores, -k, axis=1)[:, -k]
-            busy = (scores >= worst[:, None]).any(axis=0)
-            scores, ids = scores[:, busy], ids[busy]
-        scores = np.concatenate([self.scores[rows], scores], axis=1)
-        ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
-        order = np.lexsort((ids, -scores.astype(np.float64)), axis=1)[:, :k]
-        self.scores[rows], self.ids[rows] = (np.take_along_axis(x, order, axis=1) for x in (scores, ids))
+        worst = self.scores[rows, -1].astype(np.float64)
+        if scores.shape[1] > k:
+            worst = np.maximum(worst, np.partition(scores, -k, axis=1)[:, -k])
+        # What reaches the kth score, ties included, is ordered with the best so far.
+        row, place = np.nonzero((scores >= worst[:, None]) & (scores > -np.inf))
+        own = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
+        values = np.concatenate([self.scores[rows].ravel(), scores[row, place].astype(np.int64)])
+        found = np.concatenate([self.ids[rows].ravel(), ids[place]])
+        order = np.lexsort((found, -values.astype(np.float64), own))
+        first = np.searchsorted(own[order], np.arange(len(rows)))
+        chosen = order[first[:, None] + np.arange(k)]
+        self.scores[rows], self.ids[rows] = values[chosen], found[chosen]
 
 
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int) -> _Best:
@@ -85,10 +94,13 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
         if reach + 1 < best.scores[q.points, -1].min():
             continue
         if not q.children and not d.children:
-            scores = np.rint(queries[q.points] @ data[d.points].T).astype(np.int64)
-            own = query_ids[q.points][:, None] == ids[d.points][None, :]
-            scores[own] = np.iinfo(np.int64).min
-            best.add(q.points, scores, ids[d.points])
+            near, near_ids = data[d.points].T, ids[d.points]
+            step = max(1, TILE_SCORES // len(near_ids))
+            for at in range(0, len(q.points), step):
+                rows = q.points[at:at + step]
+                scores = np.rint(queries[rows] @ near)
+                scores[query_ids[rows][:, None] == near_ids] = -np.inf
+                best.add(rows, scores, near_ids)
         elif d.children and (d.radius >= q.radius or not q.children):
             # The most promising child is taken from the stack first.
             stack += [(q, child) for child in sorted(d.children, key=lambda n: float(q.centre @ n.centre))]
@@ -105,21 +117,28 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 5) -> DataFrame:
     ``id`` and ``score``; ties go to the smaller id, and fewer than ``k`` rows come
     back if there are fewer. Null vectors take no part, shorter vectors are filled up
     with zeros. Exact while inner products stay below 2**53.
+
+    A task holds one block, one group and a tile of their scores, whatever the number of rows.
     """
     ship_to_workers(data.sparkSession)
     queries, data = (df.filter("id is not null and vector is not null") for df in (queries, data))
-    blocks, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = max(width or 1, 1)
-    blocks, groups = -(-blocks // BLOCK_ROWS) or 1, -(-queries.count() // GROUP_ROWS) or 1
+    rows, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(width or 1, queries.agg(F.max(F.size("vector"))).first()[0] or 1, 1)
+    most = max(1, MOST_COMPONENTS // width)
+    # Few rows still make work for every core.
+    blocks = max(-(-rows // most), min(-(-rows // BLOCK_ROWS), data.sparkSession.sparkContext.defaultParallelism), 1)
+    groups = -(-queries.count() // most) or 1
 
     def spread(df: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
         return df.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other))
 
     def dense(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        vectors = np.zeros((table.num_rows, width))
-        for row, vector in enumerate(table["vector"].to_pylist()):
-            vectors[row, :len(vector)] = vector
+        vectors, at = np.zeros((table.num_rows, width)), 0
+        for part in table["vector"].chunks:
+            sizes = part.value_lengths().to_numpy(zero_copy_only=False)
+            vectors[at:at + len(part)][np.arange(width) < sizes[:, None]] = part.flatten().to_numpy()
+            at += len(part)
         return vectors, table["id"].to_numpy()
 
     def meet(group: pa.Table, block: pa.Table) -> pa.Table:

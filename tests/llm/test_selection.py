@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -38,6 +39,21 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert topk.top_k(few.limit(0), few.limit(0), 5).count() == 0
 
 
+def test_search_holds_a_tile_of_scores():
+    """All scores of these queries would take 128 MB at once."""
+    random = np.random.default_rng(8)
+    data, ids = random.integers(-99, 99, (4096, 8)).astype(float), np.arange(4096)
+    tracemalloc.start()
+    try:
+        best = topk.search(data, ids, data, ids, 3)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+    for q in (0, 77, 4095):
+        scores = data[ids != q] @ data[q]
+        assert best.scores[q].tolist() == sorted(scores.tolist(), reverse=True)[:3]
+
+
 def test_cover_tree_covers_its_points():
     vectors = np.repeat(np.random.default_rng(1).normal(0, 1, (12, 4)), 40, axis=0)
     vectors += np.random.default_rng(2).normal(0, 0.01, vectors.shape)
