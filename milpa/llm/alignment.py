@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milpa.llm.packing import SPLIT_PATTERN, byte_bpe, token_ids
-from milpa.llm.text import binary_parts, mix, unpacked
+from milpa.llm.text import binary_parts, chunks, mix, unpacked
 from milpa.llm.work import written
 from milpa.session import ship_to_workers
 
@@ -33,7 +33,7 @@ PAIRS_AT_ONCE = 1 << 22
 #: Counts in a row of a summed vector, and vectors summed in a task of the tree's first level.
 BLOCK_COUNTS, FAN_IN = 8192, 256
 #: Tokens aligned at once; a single longer text makes a chunk of its own.
-CHUNK_TOKENS = 1 << 19
+CHUNK_TOKENS = 1 << 16
 
 
 class Vocabulary(NamedTuple):
@@ -188,16 +188,19 @@ def _stored(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
         (byte, own), (piece, other) = byte_vocabulary(definition), piece_vocabulary(model)
         kinds = [np.dtype("<u2") if len(v.tokens) <= 1 << 16 else np.dtype("<u4") for v in (own, other)]
         for batch in batches:
-            cells = [[], []]
-            for text in batch["text"].to_pylist():
-                whole = f" {text}" if text else ""
-                ids = [token_ids(byte, whole), piece.encode(text)] if text else [[], []]
-                raw = whole.encode()
-                if any(b"".join(map(v.tokens.__getitem__, i)) != raw for v, i in zip((own, other), ids)):
-                    ids = [[], []]
-                for cell, kind, i in zip(cells, kinds, ids):
-                    cell.append(np.array(i, dtype=kind).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(c, pa.binary()) for c in cells)], ["id", "a", "b"])
+            # A batch may hold 10,000 texts; their ids are handed on after every 2 MB of text.
+            for start, end in chunks(binary_parts(batch["text"])[1]):
+                rows, cells = batch.slice(start, end - start), [[], []]
+                for text in rows["text"].to_pylist():
+                    whole = f" {text}" if text else ""
+                    ids = [token_ids(byte, whole), piece.encode(text)] if text else [[], []]
+                    raw = whole.encode()
+                    if any(b"".join(map(v.tokens.__getitem__, i)) != raw for v, i in zip((own, other), ids)):
+                        ids = [[], []]
+                    for cell, kind, i in zip(cells, kinds, ids):
+                        cell.append(np.array(i, dtype=kind).tobytes())
+                yield pa.RecordBatch.from_arrays([rows["id"], *(pa.array(c, pa.binary()) for c in cells)],
+                                                 ["id", "a", "b"])
 
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(encode, f"id {id_type}, a binary, b binary").withColumn(
@@ -248,7 +251,7 @@ def document_counts(tokens: DataFrame, reader: _Reader, numbers: PairHash) -> np
             place = numbers.find(found.pair)
             known = place >= 0
             once = np.unique(found.text[known] * width + place[known]) % width
-            own += np.bincount(once, minlength=width)
+            np.add.at(own, once, 1)
         cells = own.reshape(-1, BLOCK_COUNTS)
         used = np.flatnonzero(cells.any(axis=1))
         yield pa.RecordBatch.from_arrays(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import lru_cache
 from itertools import product
@@ -230,3 +231,23 @@ def test_empty_tables(spark):
     assert lines.drop_common_lines(none).count() == 0
     assert phrases.mine_phrases(none).count() == 0
     assert alignment.align_tokenizers(none, tokenizer_path(), tokenizer_path("piece_bpe_32k.model")).count() == 0
+
+
+def _peak(work) -> int:
+    """Bytes held at most while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_alignment_holds_few_tokens_at_once():
+    ids = np.random.default_rng(2).integers(0, 500, (600, 1000)).astype("<u2")
+    cells = pa.array([row.tobytes() for row in ids], pa.binary())
+    reader = alignment._Reader((np.ones(500, np.int64), np.ones(500, np.int64)))
+    batch = pa.RecordBatch.from_arrays([cells, cells], ["a", "b"])
+    links = []
+    assert _peak(lambda: links.extend(int(found.times.sum()) for _, found in reader.chunks(iter([batch])))) < 32 << 20
+    assert sum(links) == ids.size
