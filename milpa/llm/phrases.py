@@ -10,7 +10,7 @@ The tree is too large for one machine, so it is partitioned by prefix:
    phrases' counts.
 
 Tasks merge equal suffixes before they send them, so the commonest phrase costs one
-entry for each million words of text.
+entry for each quarter of a million words of text.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from milpa.session import ship_to_workers
 #: Suffixes in a group, and groups at most: beyond that many, groups grow with the corpus.
 GROUP_SUFFIXES, MOST_GROUPS = 2_000_000, 1 << 20
 #: Suffixes that a task merges before it sends them.
-LOT_SUFFIXES = 1 << 20
+LOT_SUFFIXES = 1 << 18
 UNKNOWN = "und"
 
 #: Lower case for A-Z, and a line feed for every character that ends a piece.

@@ -251,3 +251,10 @@ def test_alignment_holds_few_tokens_at_once():
     links = []
     assert _peak(lambda: links.extend(int(found.times.sum()) for _, found in reader.chunks(iter([batch])))) < 32 << 20
     assert sum(links) == ids.size
+
+
+def test_phrases_are_merged_in_small_lots():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(1000)) for i in range(1, 1201)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(["es"] * 1200)], ["text", "lang"])
+    sizes = [len(lot.first) for lot in phrases._lots(iter([batch]))]
+    assert sum(sizes) == 1200 * 999 and max(sizes) < 800_000
